@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 # The list separator used by the catalogue sheets.
 SEP = "|~|"
 
-# Leading or trailing runs of Unicode whitespace and of the separator
-# controls U+001C-U+001F, which text editors treat as whitespace too.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Characters treated as whitespace when trimming cells: the same set as
+# Python's str.isspace(), i.e. Unicode White_Space plus the separator
+# controls U+001C-U+001F that spreadsheet exports leave behind.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same set as a quoted SQL literal, for SQL written against the tables.
+WHITESPACE_SQL = "'" + WHITESPACE + "'"
 
 
 def col_of(c: Column | str) -> Column:
@@ -26,7 +34,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind (not only spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -94,7 +102,7 @@ def as_int(c: Column | str) -> Column:
 
 def longest(*arrays: Column) -> Column:
     """Length of the longest of several arrays (nulls count as empty)."""
-    return F.greatest(*[F.size(F.coalesce(a, F.array().cast("array<string>"))) for a in arrays])
+    return F.greatest(F.lit(0), *[F.coalesce(F.size(a), F.lit(0)) for a in arrays])
 
 
 def member(arr: Column, idx: Column) -> Column:

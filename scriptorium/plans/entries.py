@@ -24,6 +24,7 @@ from scriptorium.functions.lists import (
 from scriptorium.functions.text import iso_bounds, normalize_whitespace
 from scriptorium.operators.nesting import explode_slots
 from scriptorium.operators.vocabulary import term_lookup
+from scriptorium.plans.sqltext import as_int, item, items, kept, nested, trimmed
 from scriptorium.sources.catalogue import read_table
 
 # Default rights statements; blank unless a deployment configures one.
@@ -142,7 +143,7 @@ def layer_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inline writing entry of layers: scripts with writing system, plus locus and note."""
     layers = read_table(spark, data_dir, "layers").select(
         "record_id", "script_ids", "script_labels", "writing_system",
-        blank_to_null("locus").alias("w_locus"),
+        strip("locus").alias("w_locus"),
         kept_or_null(split_items("writing_note", SEP)).alias("w_note"),
     )
     ids = split_items("script_ids")
@@ -283,18 +284,13 @@ MANUSCRIPT_NOTES = (
 )
 
 
+def _typed(tid: str, tlabel: str):
+    return lambda v: F.struct(F.lit(tid).alias("type_id"), F.lit(tlabel).alias("type_label"), v.alias("value"))
+
+
 def typed_note_list(mapping=MANUSCRIPT_NOTES) -> Column:
     """One array of (type_id, type_label, value) notes, mapping order then cell order."""
-    parts = [
-        F.transform(
-            split_kept(col, SEP),
-            lambda v, tid=tid, tlabel=tlabel: F.struct(
-                F.lit(tid).alias("type_id"), F.lit(tlabel).alias("type_label"), v.alias("value")
-            ),
-        )
-        for col, tid, tlabel in mapping
-    ]
-    return F.concat(*parts)
+    return F.concat(*[F.transform(split_kept(col, SEP), _typed(tid, tlabel)) for col, tid, tlabel in mapping])
 
 
 def typed_notes(spark: SparkSession, data_dir: str, mapping=MANUSCRIPT_NOTES) -> DataFrame:
@@ -408,3 +404,203 @@ def normalize_whitespace_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     ms = read_table(spark, data_dir, "ms_objs")
     cols = ("shelfmark", "summary", "binding_notes", "condition_notes")
     return ms.select("record_id", *[normalize_whitespace(c).alias(c) for c in cols])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the same results over the raw tables.
+# ---------------------------------------------------------------------------
+
+
+def _slots(select: str, n: str, keep_empty: bool = False) -> str:
+    """Rows of ``select`` repeated once per slot ``i`` in 1..n (0 once when n is 0 and kept)."""
+    series = f"generate_series(1, {n})"
+    if keep_empty:
+        series = f"CASE WHEN {n} = 0 THEN [0] ELSE {series} END"
+    return f"SELECT *, unnest({series}) AS i FROM ({select})"
+
+
+def _at(lst: str) -> str:
+    return f"(CASE WHEN i > 0 THEN {lst}[i] END)"
+
+
+TEXT_UNIT_LANGUAGES_SQL = f"""
+SELECT record_id, i::INTEGER AS position, ids[i] AS id, labels[i] AS label
+FROM ({_slots(f"SELECT record_id, {items('language_ids')} AS ids, {items('language_labels')} AS labels FROM text_units", "len(ids)")})
+"""
+
+_NAMES_BASE = """SELECT '{t}' AS table_name, record_id,
+  {role} AS roles, {arks} AS arks, {vals} AS vals, {aw} AS aw, {notes} AS notes FROM {t}"""
+
+_ROLE_TERMS = f"""
+SELECT term_id, label FROM (
+  SELECT {item('term_id')} AS term_id, {item('label')} AS label,
+         row_number() OVER (PARTITION BY {item('term_id')} ORDER BY position, {item('label')}) AS rn
+  FROM terms WHERE vocabulary = 'role' AND {item('term_id')} IS NOT NULL) WHERE rn = 1
+"""
+
+ASSOCIATED_NAMES_SQL = "SELECT n.table_name, n.record_id, n.i::INTEGER AS position, n.arks[n.i] AS id, " \
+    "n.vals[n.i] AS value, n.aw[n.i] AS as_written, n.roles[n.i] AS role_id, r.label AS role_label, " \
+    "n.notes[n.i] AS note FROM (" + " UNION ALL ".join(
+        _slots(_NAMES_BASE.format(
+            t=t, role=items("assoc_name_role_ids"), arks=items("assoc_name_arks"),
+            vals=items("assoc_name_values", "|~|"), aw=items("assoc_name_as_written", "|~|"),
+            notes=nested("assoc_name_notes")), "len(roles)")
+        for t in ("ms_objs", "layers", "paracontents")
+    ) + f") n LEFT JOIN ({_ROLE_TERMS}) r ON r.term_id = n.roles[n.i]"
+
+
+def _pad_sql(x: str) -> str:
+    digits = f"(CASE WHEN starts_with({x}, '-') THEN substr({x}, 2) ELSE {x} END)"
+    padded = f"(CASE WHEN length({digits}) < 4 THEN lpad({digits}, 4, '0') ELSE {digits} END)"
+    return f"(CASE WHEN {x} IS NOT NULL THEN (CASE WHEN starts_with({x}, '-') THEN '-' ELSE '' END) || {padded} END)"
+
+
+_ISO = "isos[i]"
+_BEFORE = f"split_part({_ISO}, '/', 1)"
+_AFTER = f"(CASE WHEN contains({_ISO}, '/') THEN substr({_ISO}, strpos({_ISO}, '/') + 1) END)"
+
+ASSOCIATED_DATES_SQL = " UNION ALL ".join(
+    f"""SELECT table_name, record_id, i::INTEGER AS position, types[i] AS type_id, vals[i] AS value,
+  {_ISO} AS iso, {_pad_sql(_BEFORE)} AS not_before, {_pad_sql(_AFTER)} AS not_after
+FROM ({_slots(f"SELECT '{t}' AS table_name, record_id, {items('assoc_date_type_ids')} AS types, "
+              f"{items('assoc_date_isos')} AS isos, {items('assoc_date_values', '|~|')} AS vals FROM {t}",
+              "len(types)")})"""
+    for t in ("ms_objs", "layers")
+)
+
+LAYER_INK_ENTRIES_SQL = f"""
+SELECT record_id, i::INTEGER AS slot, loc[i] AS locus, col[i] AS color, note[i] AS note
+FROM ({_slots(f"SELECT record_id, {items('ink_locus', '|~|')} AS loc, {nested('ink_color')} AS col, "
+              f"{nested('ink_note')} AS note FROM layers", "greatest(len(loc), len(col), len(note))")})
+"""
+
+LAYER_LAYOUT_ENTRIES_SQL = f"""
+SELECT record_id, i::INTEGER AS slot, a[i] AS locus, b[i] AS columns, c[i] AS lines, d[i] AS dim
+FROM ({_slots(f"SELECT record_id, {items('layout_locus', '|~|')} AS a, {items('layout_columns', '|~|')} AS b, "
+              f"{items('layout_lines', '|~|')} AS c, {items('layout_dimensions', '|~|')} AS d FROM layers",
+              "greatest(len(a), len(b), len(c), len(d))")})
+"""
+
+_NOTE_LIST = kept("writing_note", "|~|")
+
+LAYER_SCRIPTS_SQL = f"""
+SELECT record_id, i::INTEGER AS position, ids[i] AS id, labels[i] AS label, ws[i] AS writing_system,
+  loc AS locus, CASE WHEN len(note) > 0 THEN note END AS note
+FROM ({_slots(f"SELECT record_id, {items('script_ids')} AS ids, {items('script_labels')} AS labels, "
+              f"{items('writing_system')} AS ws, {trimmed('locus')} AS loc, {_NOTE_LIST} AS note FROM layers",
+              "len(ids)")})
+"""
+
+MANUSCRIPT_LOCATIONS_SQL = f"""
+SELECT record_id, i::INTEGER AS position, ids[i] AS id, reps[i] AS repository, cols[i] AS collection
+FROM ({_slots(f"SELECT record_id, {items('location_ids')} AS ids, {items('repository')} AS reps, "
+              f"{items('collection')} AS cols FROM ms_objs", "len(ids)")})
+"""
+
+IMAGE_MANIFEST_ENTRIES_SQL = f"""
+SELECT record_id, i::INTEGER AS position, m[i] AS manifest, t[i] AS thumbnail, 'main' AS type_id
+FROM ({_slots(f"SELECT record_id, {items('iiif_manifest_urls', '|~|')} AS m, "
+              f"{items('iiif_thumbnail_urls', '|~|')} AS t FROM ms_objs", "len(m)")})
+"""
+
+
+def image_provenance_sql(default_rights: str = DEFAULT_IMAGE_RIGHTS) -> str:
+    return f"""
+SELECT record_id, i::INTEGER AS position, {_at('l')} AS label, {_at('d')} AS imaging_date,
+  {_at('o')} AS camera_operator, rights
+FROM ({_slots(f"SELECT record_id, {items('image_program_labels', '|~|')} AS l, "
+              f"{items('image_program_imaging_dates', '|~|')} AS d, {nested('image_program_camera_operators')} AS o, "
+              f"coalesce({item('image_rights')}, '{default_rights}') AS rights FROM ms_objs", "len(l)", True)})
+"""
+
+
+IMAGE_PROVENANCE_SQL = image_provenance_sql()
+
+
+def description_provenance_sql(default_rights: str = DEFAULT_METADATA_RIGHTS) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT table_name, record_id, i::INTEGER AS position, {_at('l')} AS label, {_at('s')} AS description, rights
+FROM ({_slots(f"SELECT '{t}' AS table_name, record_id, {items('desc_program_labels', '|~|')} AS l, "
+              f"{items('desc_program_statements', '|~|')} AS s, "
+              f"coalesce({item('metadata_rights')}, '{default_rights}') AS rights FROM {t}", "len(l)", True)})"""
+        for t in ("ms_objs", "layers", "text_units")
+    )
+
+
+DESCRIPTION_PROVENANCE_SQL = description_provenance_sql()
+
+
+def change_log_entries_sql(run_time: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT table_name, record_id, i::INTEGER AS position, m[i] AS message, c[i] AS contributor,
+  a[i] AS added_by, coalesce(t[i], '{run_time}') AS timestamp
+FROM ({_slots(f"SELECT '{t}' AS table_name, record_id, {items('message', '|~|')} AS m, "
+              f"{items('contributor', '|~|')} AS c, {items('added_by', '|~|')} AS a, "
+              f"{items('changed_at', '|~|')} AS t FROM {t}", "greatest(len(m), len(c), len(a), len(t))")})"""
+        for t in ("ms_objs", "layers", "text_units")
+    )
+
+
+COLLATION_LINKS_SQL = f"""
+SELECT record_id, i::INTEGER AS position, u[i] AS url, 'manuscript' AS type_id
+FROM ({_slots(f"SELECT record_id, {kept('viscodex_urls', '|~|')} AS u FROM ms_objs", "len(u)")})
+"""
+
+TYPED_NOTES_SQL = f"""
+SELECT record_id, i::INTEGER AS position, n[i].type_id AS type_id, n[i].type_label AS type_label, n[i].value AS value
+FROM ({_slots("SELECT record_id, list_concat(" + ", ".join(
+    f"list_transform({kept(c, '|~|')}, lambda v: {{'type_id': '{tid}', 'type_label': '{tl}', 'value': v}})"
+    for c, tid, tl in MANUSCRIPT_NOTES) + ") AS n FROM ms_objs", "len(n)")})
+"""
+
+
+def _terms_sql(ids: str, labels: str) -> str:
+    return (f"list_transform({items(ids)}, lambda x, j: {{'id': x, 'label': {items(labels)}[j]}})")
+
+
+def _kept_or_null_sql(lst: str) -> str:
+    return f"(CASE WHEN len({lst}) > 0 THEN {lst} END)"
+
+
+PARACONTENT_ENTRIES_SQL = f"""
+SELECT record_id, {item('type_id')} AS type_id, {item('type_label')} AS type_label,
+  {_terms_sql('subtype_ids', 'subtype_labels')} AS subtype,
+  {_terms_sql('language_ids', 'language_labels')} AS lang,
+  {_terms_sql('script_ids', 'script_labels')} AS script,
+  {item('label')} AS label, {item('locus')} AS locus, {item('as_written')} AS as_written,
+  {_kept_or_null_sql(kept('translation', '|~|'))} AS translation,
+  {_kept_or_null_sql(kept('notes', '|~|'))} AS note
+FROM paracontents
+"""
+
+WITNESS_CONTENTS_SQL = f"""
+SELECT record_id, i::INTEGER AS position, l[i] AS label
+FROM ({_slots(f"SELECT record_id, {kept('contents_labels', '|~|')} AS l FROM work_witnesses", "len(l)")})
+"""
+
+PARSE_FLAGS_SQL = """
+SELECT record_id, coalesce(reconstruction = 'true', false) AS reconstruction,
+  coalesce(published = 'true', false) AS published,
+  CASE WHEN has_binding IS NULL OR has_binding = '' THEN NULL ELSE has_binding = 'true' END AS has_bind
+FROM ms_objs
+"""
+
+SELECT_RELEASE_SQL = "SELECT record_id, shelfmark, delivery FROM ms_objs WHERE published = 'true'"
+
+IDENTIFIER_SUFFIXES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, record_id, string_split(a, '/')[3] AS record_suffix,
+  string_split(a, '/')[-1] AS last_suffix
+FROM (SELECT record_id, {item('item_ark')} AS a FROM {t}) WHERE a IS NOT NULL"""
+    for t in ("ms_objs", "layers", "text_units")
+)
+
+_WS_RUN = "[\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+"
+
+
+def _collapse_sql(c: str) -> str:
+    return f"trim(regexp_replace({c}, '{_WS_RUN}', ' ', 'g'), ' ')"
+
+
+NORMALIZE_WHITESPACE_SQL = "SELECT record_id, " + ", ".join(
+    f"{_collapse_sql(c)} AS {c}" for c in ("shelfmark", "summary", "binding_notes", "condition_notes")
+) + " FROM ms_objs"
