@@ -8,16 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
+    return root or None
+
+
+def checkpoint_available(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` is read from the session; when only the
+    configuration is set, the SparkContext is pointed at it so that
+    ``DataFrame.checkpoint`` writes there.
+    """
+    root = _checkpoint_dir(spark)
+    if not root:
+        return False
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        return False
+    return True
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that write tables, sheets or streaming checkpoints put them under this
-    folder, which every executor can reach. It is read from the session and
-    never invented here.
+    Jobs that write tables, sheets or streaming checkpoints put them under
+    this folder, which every executor can reach. It is read from the session
+    and never invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = _checkpoint_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
