@@ -6,10 +6,12 @@ with the catalogue), so lookups against it are broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.functions.lists import blank_to_null
+from scriptorium.functions.lists import SEP, blank_to_null, split_kept, strip
 from scriptorium.session import broadcast_if_small
 
 
@@ -60,3 +62,84 @@ def build_vocabulary(terms: DataFrame) -> DataFrame:
     grouped = keyed.groupBy("vocabulary").agg(F.array_sort(F.collect_list("t")).alias("sorted"))
     items = F.transform("sorted", lambda t: F.struct(t["id"].alias("id"), t["label"].alias("label")))
     return grouped.select("vocabulary", items.alias("terms"), F.size(items).cast("int").alias("term_count"))
+
+
+def first_labels(terms: DataFrame) -> DataFrame:
+    """``(vocabulary, term_id, label)``: for an id listed twice, the row with the smallest position wins.
+
+    Ids are trimmed and blank ids skipped; labels are trimmed (a blank label stays ``""``).
+    """
+    rows = terms.select(
+        "vocabulary", blank_to_null("term_id").alias("term_id"), strip("label").alias("label"), "position"
+    ).where(F.col("term_id").isNotNull())
+    return rows.groupBy("vocabulary", "term_id").agg(
+        F.min(F.struct("position", "label")).getField("label").alias("label")
+    )
+
+
+# Largest term list inlined into the plan as a literal map; larger lists are joined.
+MAX_INLINE_TERMS = 20_000
+
+
+def _label_maps(terms: DataFrame, vocabularies: Sequence[str]) -> dict[str, Column] | None:
+    """One literal ``id -> label`` map per vocabulary, or None when the term list is too large to inline."""
+    first = first_labels(terms).where(F.col("vocabulary").isin(list(vocabularies)))
+    if first.limit(MAX_INLINE_TERMS + 1).count() > MAX_INLINE_TERMS:
+        return None
+    entries: dict[str, list] = {v: [] for v in vocabularies}
+    for r in first.collect():
+        entries[r.vocabulary].append((r.term_id, r.label))
+    maps = {}
+    for voc, pairs in entries.items():
+        if pairs:
+            maps[voc] = F.map_from_arrays(
+                F.array(*[F.lit(k) for k, _ in pairs]), F.array(*[F.lit(v).cast("string") for _, v in pairs])
+            )
+        else:
+            maps[voc] = F.create_map().cast("map<string,string>")
+    return maps
+
+
+def _lookup(m: Column):
+    return lambda x: F.try_element_at(m, x)
+
+
+def term_labels(
+    df: DataFrame, terms: DataFrame, keys: Sequence[str], columns: Sequence[tuple[str, str, str]], sep: str = SEP
+) -> DataFrame:
+    """Replace comma id lists by ``sep``-joined labels in list order.
+
+    ``columns`` holds ``(id column, vocabulary, output column)``. Ids are
+    trimmed, blanks dropped; unknown ids are skipped; repeats are kept; an
+    empty result is ``""``. The term list is a small fixed table, so it is
+    normally inlined as literal maps and the job needs no shuffle at all;
+    a term list too large for that is joined instead (one broadcast or
+    shuffle join and one ordered regroup).
+    """
+    maps = _label_maps(terms, [v for _, v, _ in columns])
+    if maps is not None:
+        out = [
+            F.array_join(
+                F.filter(F.transform(split_kept(c), _lookup(maps[voc])), lambda x: x.isNotNull()),
+                sep,
+            ).alias(name)
+            for c, voc, name in columns
+        ]
+        return df.select(*keys, *out)
+    labels = first_labels(terms)
+    parts = None
+    for c, voc, name in columns:
+        part = df.select(
+            *keys, F.lit(name).alias("__out"), F.lit(voc).alias("vocabulary"),
+            F.posexplode(split_kept(c)).alias("__i", "term_id"),
+        )
+        parts = part if parts is None else parts.unionByName(part)
+    joined = parts.join(broadcast_if_small(labels), ["vocabulary", "term_id"]).where(F.col("label").isNotNull())
+    grouped = joined.groupBy(*keys, "__out").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("__i", "label"))), lambda s: s["label"]), sep).alias("__v")
+    )
+    wide = grouped.groupBy(*keys).pivot("__out", [n for _, _, n in columns]).agg(F.first("__v"))
+    base = df.select(*keys)
+    return base.join(wide, list(keys), "left").select(
+        *keys, *[F.coalesce(F.col(n), F.lit("")).alias(n) for _, _, n in columns]
+    )
