@@ -55,7 +55,7 @@ def build_vocabulary(terms: DataFrame) -> DataFrame:
             F.struct(
                 F.col("position").alias("position"),
                 blank_to_null("term_id").alias("id"),
-                blank_to_null("label").alias("label"),
+                strip("label").alias("label"),
             ),
         ).alias("t"),
     )
