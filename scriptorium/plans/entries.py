@@ -31,6 +31,9 @@ from scriptorium.sources.catalogue import read_table
 DEFAULT_METADATA_RIGHTS = ""
 DEFAULT_IMAGE_RIGHTS = ""
 
+# Stamp given to change-log entries that carry none, unless the caller passes the run time.
+DEFAULT_RUN_TIME = "1970-01-01T00:00:00Z"
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -249,16 +252,13 @@ def change_entries(df: DataFrame, run_time: str) -> DataFrame:
     )
 
 
-def change_log_entries(spark: SparkSession, data_dir: str, run_time: str | None = None) -> DataFrame:
+def change_log_entries(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Cataloguer change logs of manuscripts, layers and text units.
 
-    A missing change stamp takes ``run_time`` (ISO-8601), by default the time
-    the job is planned.
+    A missing change stamp takes ``run_time`` (ISO-8601 text). Pass the
+    time of the export run; the default is a fixed stamp so that reruns
+    give identical output.
     """
-    if run_time is None:
-        import datetime as _dt
-
-        run_time = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return _union([
         change_entries(_tagged(read_table(spark, data_dir, t), t), run_time)
         for t in ("ms_objs", "layers", "text_units")

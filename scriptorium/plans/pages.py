@@ -44,8 +44,9 @@ from scriptorium.operators.assets import (
     without_source,
 )
 from scriptorium.plans.sqltext import WS, trimmed
-from scriptorium.session import broadcast_if_small
+from scriptorium.session import broadcast_if_small, new_output_dir
 from scriptorium.sources.catalogue import read_table
+from scriptorium.sources.sinks import write_entries, write_split_by_key
 
 PAGE_COLUMNS = (
     "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint", "source",
@@ -329,6 +330,38 @@ def page_sheet(pages: DataFrame, rights: str = "", visibility: str = "public") -
     )
 
 
+def write_page_manifest(
+    pages: DataFrame, errors: DataFrame, folder: str, rights: str = "", visibility: str = "public"
+) -> DataFrame:
+    """Write one page-sheet CSV per folder under ``<folder>/pages`` and the error table ``<folder>/errors.csv``."""
+    written = write_split_by_key(page_sheet(pages, rights, visibility), "folder", f"{folder.rstrip('/')}/pages", ["item_sequence"])
+    write_entries(errors, f"{folder.rstrip('/')}/errors.csv")
+    return written
+
+
+def split_pages_by_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the page sheet as one CSV per folder and report, per folder, its file and rows written.
+
+    The files go to ``out_dir`` (by default a fresh folder under the
+    session's shared folder). The row counts are read back from the
+    written files, so they state what the files hold.
+    """
+    pages, errors = page_manifest(
+        read_table(spark, data_dir, "deliveries"),
+        read_table(spark, data_dir, "asset_files"),
+        read_table(spark, data_dir, "image_tags"),
+    )
+    folder = out_dir or new_output_dir(spark, "pages")
+    write_page_manifest(pages, errors, folder)
+    sheet_schema = ", ".join(f"{c} string" for c in page_sheet(pages).columns)
+    back = (
+        spark.read.schema(sheet_schema).options(header="true", escape='"', multiLine="true")
+        .csv(f"{folder.rstrip('/')}/pages/*.csv")
+        .select("folder", F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"))
+    )
+    return back.groupBy("folder", "file_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 # --------------------------------------------------------------------------
 # Reports over the manifest
 # --------------------------------------------------------------------------
@@ -384,12 +417,6 @@ def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def wanted_names(assets: DataFrame) -> DataFrame:
-    """Every distinct inventory file name, and each of them with ``x`` in front (which cannot match)."""
-    names = assets.select(F.col("file_name").alias("wanted")).distinct()
-    return names.unionByName(names.select(F.concat(F.lit("x"), "wanted").alias("wanted")))
-
-
 # Length of the substrings used to index paths for containment search.
 GRAM = 8
 
@@ -464,12 +491,6 @@ def locate(wanted: DataFrame, assets: DataFrame, image_tags: DataFrame) -> DataF
     )
 
 
-def locate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate every inventory file name (and a missing variant of each) in the inventory paths."""
-    assets = read_table(spark, data_dir, "asset_files")
-    return locate(wanted_names(assets), assets, read_table(spark, data_dir, "image_tags"))
-
-
 def located_sheet(located: DataFrame) -> DataFrame:
     """The located-files sheet as written: results plus the constant object type."""
     return located.select("*", F.lit("page").alias("object_type"))
@@ -657,17 +678,3 @@ SELECT b.delivery, count(*) AS folders,
 FROM batches b JOIN folders r USING (folder) LEFT JOIN per_folder p USING (folder)
 GROUP BY b.delivery
 """
-
-LOCATE_FILES_SQL = f"""
-WITH {TAGS_CTE},
-names AS (SELECT DISTINCT file_name AS wanted FROM asset_files),
-wanted AS (SELECT wanted FROM names UNION ALL SELECT 'x' || wanted FROM names),
-paths AS (SELECT DISTINCT path FROM asset_files),
-hits AS (SELECT w.wanted, min(p.path) AS path FROM wanted w JOIN paths p ON contains(p.path, w.wanted) GROUP BY w.wanted),
-ids AS (SELECT path, min(file_id) AS fid FROM asset_files GROUP BY path)
-SELECT w.wanted, h.path IS NOT NULL AS found,
-  coalesce(h.path, 'No match found for ' || w.wanted) AS file_path,
-  CASE WHEN h.path IS NOT NULL THEN t.title ELSE 'File not found' END AS title,
-  CASE WHEN h.path IS NOT NULL THEN regexp_extract(h.path, '^(.*)/[^/]*$', 1) ELSE 'Folder not found' END AS source
-FROM wanted w LEFT JOIN hits h USING (wanted) LEFT JOIN ids i ON i.path = h.path LEFT JOIN tags t ON t.file_id = i.fid
-"""

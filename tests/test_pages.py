@@ -29,7 +29,6 @@ CASES = [
     (P.build_page_manifest, P.BUILD_PAGE_MANIFEST_SQL),
     (P.page_manifest_errors, P.PAGE_MANIFEST_ERRORS_SQL),
     (P.delivery_summary, P.DELIVERY_SUMMARY_SQL),
-    (P.locate_files, P.LOCATE_FILES_SQL),
 ]
 
 
@@ -67,3 +66,20 @@ def test_containment_search_is_exact(spark):
         if w in p
     }
     assert got == brute
+
+
+def test_page_files_round_trip(spark, small_dir, tmp_path):
+    out = str(tmp_path / "run")
+    got = {(r.folder, r.file_name): r.row_count for r in P.split_pages_by_folder(spark, small_dir, out).collect()}
+    pages = P.build_page_manifest(spark, small_dir)
+    want = {(r.folder, r.folder.split("/")[-1] + ".csv"): r["count"] for r in pages.groupBy("folder").count().collect()}
+    assert got == want
+    import csv
+
+    first = sorted(want)[0]
+    with open(f"{out}/pages/{first[1]}", newline="", encoding="utf-8") as fh:
+        rows = list(csv.DictReader(fh))
+    assert [int(r["item_sequence"]) for r in rows] == list(range(1, len(rows) + 1))
+    assert {r["object_type"] for r in rows} == {"Page"}
+    with open(f"{out}/errors.csv", newline="", encoding="utf-8") as fh:
+        assert next(csv.reader(fh)) == ["entry"]
