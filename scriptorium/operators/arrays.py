@@ -2,8 +2,9 @@
 
 An anti join inside an array: the items of each document that appear in a
 list of names are removed, order kept. The items are exploded with their
-positions, anti-joined with the distinct names (broadcast after a size
-check, else a shuffle join), and regrouped in position order.
+positions, anti-joined with the distinct names (a shuffle join that
+adaptive execution turns into a broadcast when the list proves small), and
+regrouped in position order.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import strip
-from scriptorium.session import broadcast_if_small
 
 
 def remove_listed_items(docs: DataFrame, key: str, items: str, listed: DataFrame, name: str) -> DataFrame:
@@ -24,7 +24,7 @@ def remove_listed_items(docs: DataFrame, key: str, items: str, listed: DataFrame
     """
     names = listed.select(strip(name).alias("__item")).where(F.col("__item") != "").distinct()
     exploded = docs.select(key, F.posexplode(items).alias("__pos", "__item"))
-    kept = exploded.join(broadcast_if_small(names), "__item", "left_anti")
+    kept = exploded.join(names, "__item", "left_anti")
     regrouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("__pos", "__item"))).alias("__kept"))
     sizes = docs.select(key, F.size(items).alias("__n"))
     out = sizes.join(regrouped, key, "left")

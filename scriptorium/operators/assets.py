@@ -138,7 +138,7 @@ def number_within_groups(
     spans = spans.select(
         group, "__part", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
     )
-    numbered = ordered.join(broadcast_if_small(spans), [group, "__part"])
+    numbered = ordered.join(spans, [group, "__part"])
     seq = (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("int")
     return numbered.withColumn(name, seq).drop("__mid", "__part", "__first", "__offset")
 

@@ -14,7 +14,8 @@ numbering, title clean-up, path rebasing) are jobs of their own here.
 
 Scale notes: the inventory and the tag dump are the large inputs and are
 only scanned, filtered and aggregated by ``file_id`` or ``(folder, value)``;
-the delivered-folder list is broadcast after a size check; page numbering
+per-folder facts are small tables joined back by folder, which adaptive
+execution broadcasts once their measured size is known; page numbering
 spreads a large folder over many tasks (:func:`number_within_groups`).
 """
 
@@ -44,7 +45,7 @@ from scriptorium.operators.assets import (
     without_source,
 )
 from scriptorium.plans.sqltext import WS, trimmed
-from scriptorium.session import broadcast_if_small, new_output_dir
+from scriptorium.session import new_output_dir
 from scriptorium.sources.catalogue import read_table
 from scriptorium.sources.sinks import write_entries, write_split_by_key
 
@@ -127,7 +128,7 @@ def impute_folder_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tagged file with its own source and its folder's commonest source."""
     tags = _tags(spark, data_dir).select("file_id", "folder", "source")
     common = commonest_value(tags, "folder", "source", "folder_source")
-    return tags.join(broadcast_if_small(common), "folder", "left").select(
+    return tags.join(common, "folder", "left").select(
         "file_id", "folder", "source", "folder_source"
     )
 
@@ -155,7 +156,7 @@ def strip_title_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     first = tags.groupBy("folder").agg(
         F.min(F.struct("file_name", "file_id", "source")).getField("source").alias("first_source")
     )
-    titled = tags.where(F.col("title").isNotNull()).join(broadcast_if_small(first), "folder", "left")
+    titled = tags.where(F.col("title").isNotNull()).join(first, "folder", "left")
     fs = F.col("first_source")
     stripped = ltrim_blanks(F.substring(F.col("title"), F.length(fs) + 1, 1 << 30))
     return titled.select(
@@ -236,7 +237,7 @@ def folders_changed_after_delivery(spark: SparkSession, data_dir: str) -> DataFr
         .agg(F.max("delivered_at").alias("last_delivered"))
     )
     files = read_table(spark, data_dir, "asset_files").select("folder", "file_id", "modified_at")
-    changed = files.join(broadcast_if_small(last), "folder").where(F.col("modified_at") > F.col("last_delivered"))
+    changed = files.join(last, "folder").where(F.col("modified_at") > F.col("last_delivered"))
     return changed.groupBy("folder", "last_delivered").agg(
         F.count_distinct("file_id").alias("changed_files"), F.max("modified_at").alias("last_change")
     )
@@ -278,7 +279,7 @@ def page_manifest(
     bad = tagged.where(F.col("title").isNull() | F.col("source").isNull()).select("folder")
     empty = folders.select("folder").join(files.select("folder"), "folder", "left_anti")
     failed = bad.unionByName(empty).distinct()
-    good = tagged.join(broadcast_if_small(failed), "folder", "left_anti")
+    good = tagged.join(failed, "folder", "left_anti")
 
     name = F.col("file_name")
     is_slide = name.startswith("sld")
@@ -291,8 +292,8 @@ def page_manifest(
         hint,
     )
     numbered = number_within_groups(shaped, "folder", [~is_slide, name], "item_sequence")
-    common = commonest_value(good, "folder", "source", "folder_source")
-    pages = numbered.join(broadcast_if_small(common), "folder").select(
+    common = commonest_value(numbered, "folder", "source", "folder_source")
+    pages = numbered.join(common, "folder").select(
         "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint",
         F.col("folder_source").alias("source"),
     )
@@ -378,8 +379,8 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = errors.select(F.col("entry").alias("folder"), F.lit(True).alias("failed"))
     joined = (
         batches.withColumn("routed", route_of(F.col("folder")).isNotNull())
-        .join(broadcast_if_small(failed), "folder", "left")
-        .join(broadcast_if_small(per_folder), "folder", "left")
+        .join(failed, "folder", "left")
+        .join(per_folder, "folder", "left")
     )
     return joined.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("folders"),
@@ -405,7 +406,7 @@ def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("count_text").rlike(r"^[+-]?[0-9]+(\.0*)?$"),
         F.regexp_extract("count_text", r"^([+-]?[0-9]+)", 1).try_cast("int"),
     )
-    matched = ms.join(broadcast_if_small(folders), "key").join(broadcast_if_small(per_folder), "folder", "left")
+    matched = ms.join(folders, "key").join(per_folder, "folder", "left")
     recorded = whole.alias("recorded")
     return matched.select(
         "record_id", "folder", recorded, F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages")
