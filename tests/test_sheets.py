@@ -62,3 +62,24 @@ def test_export_of_one_batch_keeps_unpublished_rows(spark, small_dir):
     assert got.count() == want
     ranks = sorted(r.sort_rank for r in got.collect())
     assert ranks == list(range(1, want + 1))
+
+
+def test_written_sheets_are_fully_quoted(spark, small_dir, tmp_path):
+    import csv
+    import glob
+    import json
+
+    sheet = S.export_catalogue_sheet(spark, small_dir)
+    path = S.write_catalogue_sheet(sheet, str(tmp_path), "8.1")
+    assert path.endswith("/works8-1.csv")
+    text = open(path, encoding="utf-8").read()
+    lines = text.split("\n")
+    assert lines[0] == ",".join(f'"{c}"' for c in sheet.columns)
+    rows = list(csv.DictReader(open(path, newline="", encoding="utf-8")))
+    assert [int(r["sort_rank"]) for r in rows] == list(range(1, len(rows) + 1))
+    assert all(line.startswith('"') for line in lines[1:] if line)
+    works = S.write_works_sheet(S.build_works_sheet(spark, small_dir), str(tmp_path))
+    assert works.endswith("/works.csv")
+    vocab = S.write_vocabularies(S.vocabulary_lists(spark, small_dir), str(tmp_path / "vocab"))
+    files = glob.glob(f"{vocab}/vocabulary=*/part-*")
+    assert files and all(isinstance(json.loads(open(f).read().strip().splitlines()[0]), list) for f in files)
