@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import WHITESPACE, col_of, strip
 from scriptorium.functions.text import route_of
-from scriptorium.session import broadcast_if_small, checkpoint_available
+from scriptorium.session import checkpoint_available
 
 # Tag keys read from the dump, and the column each becomes.
 PAGE_TAGS = (("Title", "title"), ("Source", "source"), ("Image Description", "description"))
@@ -81,13 +81,15 @@ def master_files(folders: DataFrame, assets: DataFrame, same_folder: bool = Fals
 
     ``folders`` has columns ``folder`` and ``route``; rows without a route
     are ignored. With ``same_folder`` the inventory's folder column must equal
-    the folder too. The folder list is broadcast after a size check.
+    the folder too. The folder list is small: the planner broadcasts it when
+    its estimated size is under the broadcast threshold (adaptive execution
+    re-checks the measured size), and joins by shuffle otherwise.
     """
     routed = folders.where(F.col("route").isNotNull()).select(
         "folder", "route", F.concat_ws("/", "route", "folder").alias("__key")
     )
     keyed = assets.select("*", F.explode(master_key("path")).alias("__key"))
-    joined = keyed.join(broadcast_if_small(routed).alias("r"), "__key").drop("__key")
+    joined = keyed.join(routed.alias("r"), "__key").drop("__key")
     joined = joined.select(
         F.col("r.folder").alias("__folder"), F.col("r.route").alias("route"),
         *[keyed[c] for c in assets.columns],

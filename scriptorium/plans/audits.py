@@ -173,22 +173,45 @@ def link_items(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _link_item_array(column: str, target: str) -> Column:
+    """``[{link_column, target_table, position, target_id}]`` of one comma link cell, blanks dropped."""
+    items = F.transform(raw_split(column, ","), lambda x, i: F.struct(
+        F.lit(column).alias("link_column"), F.lit(target).alias("target_table"),
+        (i + 1).cast("int").alias("position"), strip(x).alias("target_id"),
+    ))
+    return F.filter(items, lambda it: it["target_id"] != "")
+
+
 def dangling(df: DataFrame, column: str, target: DataFrame) -> DataFrame:
     """Link items of ``df[column]`` whose id is no ``record_id`` of ``target``."""
     keys = target.select(F.col("record_id").alias("target_id")).distinct()
     return link_items(df, column).join(keys, "target_id", "left_anti")
 
 
-def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link ids in the catalogue sheets that point to no record of their target sheet."""
-    parts = []
-    for source, column, target in LINKS:
-        found = dangling(read_table(spark, data_dir, source), column, read_table(spark, data_dir, target))
-        parts.append(found.select(
-            F.lit(source).alias("source_table"), "record_id", F.lit(column).alias("link_column"),
-            "position", "target_id",
-        ))
-    return _union(parts)
+def dangling_links(spark: SparkSession, data_dir: str, links: Sequence[tuple[str, str, str]] = LINKS) -> DataFrame:
+    """Link ids in the catalogue sheets that point to no record of their target sheet.
+
+    Each source sheet is scanned once for all its link columns, and all
+    link items meet the union of target keys in a single anti join keyed by
+    ``(target sheet, id)``.
+    """
+    by_source: dict[str, list[tuple[str, str]]] = {}
+    for source, column, target in links:
+        by_source.setdefault(source, []).append((column, target))
+    items = _union([
+        read_table(spark, data_dir, source).select(
+            F.lit(source).alias("source_table"), "record_id",
+            F.explode(F.concat(*[_link_item_array(c, t) for c, t in cols])).alias("l"),
+        ).select("source_table", "record_id", "l.link_column", "l.target_table", "l.position", "l.target_id")
+        for source, cols in by_source.items()
+    ])
+    keys = _union([
+        read_table(spark, data_dir, t).select(F.lit(t).alias("target_table"), F.col("record_id").alias("target_id"))
+        for t in sorted({t for _, _, t in links})
+    ]).distinct()
+    return items.join(keys, ["target_table", "target_id"], "left_anti").select(
+        "source_table", "record_id", "link_column", "position", "target_id"
+    )
 
 
 # --------------------------------------------------------------------------
@@ -196,34 +219,35 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def misaligned(df: DataFrame, table: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Non-blank member lists whose length differs from the driving list's."""
+def _misaligned_checks(columns: Sequence[tuple[str, str]]) -> Column:
+    """Array of ``{column_name, driver_length, length}`` for member lists whose length differs."""
     (driver, d_delim), others = columns[0], columns[1:]
+    n = F.size(raw_split(driver, d_delim)).cast("int")
     checks = F.array(*[
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.size(raw_split(c, d)).cast("int").alias("length"),
-            is_blank(c).alias("blank"),
+            F.lit(c).alias("column_name"), n.alias("driver_length"),
+            F.size(raw_split(c, d)).cast("int").alias("length"), is_blank(c).alias("blank"),
         )
         for c, d in others
     ])
-    staged = df.select(
-        "record_id", F.size(raw_split(driver, d_delim)).cast("int").alias("driver_length"),
-        F.explode(checks).alias("c"),
-    )
-    return staged.where(~F.col("c.blank") & (F.col("c.length") != F.col("driver_length"))).select(
-        F.lit(table).alias("table_name"), "record_id", "c.column_name", "driver_length", "c.length"
-    )
+    return F.filter(checks, lambda x: ~x["blank"] & (x["length"] != x["driver_length"]))
+
+
+def misaligned(df: DataFrame, table: str, groups: Sequence[Sequence[tuple[str, str]]]) -> DataFrame:
+    """Non-blank member lists whose length differs from their driving list's, for several groups at once."""
+    return df.select(
+        F.lit(table).alias("table_name"), "record_id",
+        F.explode(F.concat(*[_misaligned_checks(g) for g in groups])).alias("c"),
+    ).select("table_name", "record_id", "c.column_name", "c.driver_length", "c.length")
 
 
 def misaligned_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parallel multi-valued cells whose item count disagrees with their driving list."""
-    parts = [
-        misaligned(read_table(spark, data_dir, t), t, cols)
-        for tables, cols in LIST_GROUPS
-        for t in tables
-    ]
-    return _union(parts)
+    """Parallel multi-valued cells whose item count disagrees with their driving list (one scan per sheet)."""
+    by_table: dict[str, list] = {}
+    for tables, cols in LIST_GROUPS:
+        for t in tables:
+            by_table.setdefault(t, []).append(cols)
+    return _union([misaligned(read_table(spark, data_dir, t), t, groups) for t, groups in by_table.items()])
 
 
 # --------------------------------------------------------------------------
@@ -233,41 +257,43 @@ def misaligned_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
-def sequence_breaches(df: DataFrame, table: str, seq: str, items: str, override: str | None) -> DataFrame:
-    """Missing, non-integer and repeated sequence numbers, and override lists that are no permutation."""
-    seq_items = F.transform(raw_split(seq, ","), strip)
-    staged = df.select(
-        "record_id",
-        seq_items.alias("seq"),
-        F.size(raw_split(items, ",")).alias("n_items"),
-        *([F.transform(raw_split(override, ","), strip).alias("ovr")] if override else []),
-    )
+def _sequence_breach_array(seq: str, items: str, override: str | None) -> Column:
+    """Findings of one sequence list as ``[{list_name, rule, detail}]``."""
 
     def row(rule: str, detail: Column, name: str = seq) -> Column:
         return F.struct(F.lit(name).alias("list_name"), F.lit(rule).alias("rule"), detail.cast("string").alias("detail"))
 
-    missing = F.when(
-        (F.col("n_items") > 0) & (F.size("seq") < F.col("n_items")), F.array(row("missing", F.lit(None)))
-    ).otherwise(F.array())
-    not_int = F.transform(
-        F.filter("seq", lambda x: ~x.rlike(_INT_TEXT)), lambda x: row("not_integer", x)
-    )
-    ints = F.transform(F.filter("seq", lambda x: x.rlike(_INT_TEXT)), lambda x: x.try_cast("int"))
+    values = F.transform(raw_split(seq, ","), strip)
+    n_items = F.size(raw_split(items, ","))
+    missing = F.when((n_items > 0) & (F.size(values) < n_items), F.array(row("missing", F.lit(None)))).otherwise(F.array())
+    not_int = F.transform(F.filter(values, lambda x: ~x.rlike(_INT_TEXT)), lambda x: row("not_integer", x))
+    ints = F.transform(F.filter(values, lambda x: x.rlike(_INT_TEXT)), lambda x: x.try_cast("int"))
     repeated = F.transform(
         F.filter(F.array_distinct(ints), lambda v: F.size(F.filter(ints, lambda w: w == v)) > 1),
         lambda v: row("repeated", v),
     )
     found = [missing, not_int, repeated]
     if override:
-        o_ints = F.array_sort(F.transform(F.filter("ovr", lambda x: x.rlike(_INT_TEXT)), lambda x: x.try_cast("int")))
-        expected = F.when(F.col("n_items") > 0, F.sequence(F.lit(1), F.col("n_items"))).otherwise(
-            F.array().cast("array<int>")
-        )
-        bad = (F.size("ovr") > 0) & ~(o_ints == expected)
+        ovr = F.transform(raw_split(override, ","), strip)
+        o_ints = F.array_sort(F.transform(F.filter(ovr, lambda x: x.rlike(_INT_TEXT)), lambda x: x.try_cast("int")))
+        expected = F.when(n_items > 0, F.sequence(F.lit(1), n_items)).otherwise(F.array().cast("array<int>"))
+        bad = (F.size(ovr) > 0) & ~(o_ints == expected)
         found.append(F.when(bad, F.array(row("not_permutation", F.lit(None), override))).otherwise(F.array()))
-    return staged.select("record_id", F.explode(F.concat(*found)).alias("b")).select(
-        F.lit(table).alias("table_name"), "record_id", "b.list_name", "b.rule", "b.detail"
-    )
+    return F.concat(*found)
+
+
+def sequence_breaches(
+    df: DataFrame, table: str, seq: str, items: str, override: str | None, more: Sequence[tuple[str, str, str | None]] = ()
+) -> DataFrame:
+    """Missing, non-integer and repeated sequence numbers, and override lists that are no permutation.
+
+    ``more`` adds further ``(sequence, items, override)`` lists of the same
+    sheet, all checked in one scan.
+    """
+    lists = [(seq, items, override), *more]
+    return df.select(
+        "record_id", F.explode(F.concat(*[_sequence_breach_array(a, b, c) for a, b, c in lists])).alias("b")
+    ).select(F.lit(table).alias("table_name"), "record_id", "b.list_name", "b.rule", "b.detail")
 
 
 def witness_breaches(text_units: DataFrame, witnesses: DataFrame) -> DataFrame:
@@ -284,9 +310,12 @@ def witness_breaches(text_units: DataFrame, witnesses: DataFrame) -> DataFrame:
 
 def bad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the ordering assumptions in layer, text-unit and witness sequence lists."""
+    by_table: dict[str, list] = {}
+    for t, seq, items, override in SEQUENCE_LISTS:
+        by_table.setdefault(t, []).append((seq, items, override))
     parts = [
-        sequence_breaches(read_table(spark, data_dir, t), t, seq, items, override)
-        for t, seq, items, override in SEQUENCE_LISTS
+        sequence_breaches(read_table(spark, data_dir, t), t, *lists[0], more=lists[1:])
+        for t, lists in by_table.items()
     ]
     parts.append(witness_breaches(read_table(spark, data_dir, "text_units"), read_table(spark, data_dir, "work_witnesses")))
     return _union(parts)
@@ -297,33 +326,46 @@ def bad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def term_pairs(df: DataFrame, table: str, ids: str, labels: str, vocabulary: str, is_list: bool) -> DataFrame:
-    """``(id, label)`` pairs of one sheet, zipped by position; blank ids are skipped."""
+def _pair_array(ids: str, labels: str, vocabulary: str, is_list: bool) -> Column:
+    """``[{vocabulary, position, term_id, label}]`` of one id/label pair of cells; blank ids skipped."""
     if is_list:
         id_list = F.transform(raw_split(ids, ","), strip)
         label_list = F.transform(raw_split(labels, ","), strip)
-        pairs = F.transform(
-            id_list, lambda x, i: F.struct((i + 1).alias("position"), x.alias("term_id"), F.get(label_list, i).alias("label"))
-        )
+        pairs = F.transform(id_list, lambda x, i: F.struct(
+            F.lit(vocabulary).alias("vocabulary"), (i + 1).cast("int").alias("position"), x.alias("term_id"),
+            F.get(label_list, i).alias("label"),
+        ))
     else:
-        pairs = F.array(F.struct(F.lit(1).alias("position"), strip(ids).alias("term_id"), strip(labels).alias("label")))
-    return df.select("record_id", F.explode(pairs).alias("p")).select(
-        F.lit(table).alias("table_name"), "record_id", F.lit(vocabulary).alias("vocabulary"),
-        F.col("p.position").cast("int").alias("position"), "p.term_id", "p.label",
-    ).where(F.col("term_id").isNotNull() & (F.col("term_id") != ""))
+        pairs = F.array(F.struct(
+            F.lit(vocabulary).alias("vocabulary"), F.lit(1).alias("position"), strip(ids).alias("term_id"),
+            strip(labels).alias("label"),
+        ))
+    return F.filter(pairs, lambda p: p["term_id"].isNotNull() & (p["term_id"] != ""))
+
+
+def term_pairs(df: DataFrame, table: str, lists: Sequence[tuple[str, str, str, bool]]) -> DataFrame:
+    """``(table_name, record_id, vocabulary, position, term_id, label)`` of several pair lists in one scan."""
+    return df.select(
+        F.lit(table).alias("table_name"), "record_id",
+        F.explode(F.concat(*[_pair_array(*x) for x in lists])).alias("p"),
+    ).select("table_name", "record_id", "p.vocabulary", "p.position", "p.term_id", "p.label")
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Controlled terms whose id and label pair is not in its vocabulary."""
+    """Controlled terms whose id and label pair is not in its vocabulary.
+
+    Each sheet is scanned once for all its pairs; the pairs meet the term
+    list (small and fixed, broadcast after a size check) in one anti join.
+    """
     vocab = broadcast_if_small(
         vocabulary_terms(read_table(spark, data_dir, "terms")).select(
             "vocabulary", F.col("term_id").alias("v_id"), F.col("label").alias("v_label")
         ).distinct()
     )
-    pairs = _union([
-        term_pairs(read_table(spark, data_dir, t), t, ids, labels, voc, is_list)
-        for t, ids, labels, voc, is_list in TERM_LISTS
-    ])
+    by_table: dict[str, list] = {}
+    for t, ids, labels, voc, is_list in TERM_LISTS:
+        by_table.setdefault(t, []).append((ids, labels, voc, is_list))
+    pairs = _union([term_pairs(read_table(spark, data_dir, t), t, lists) for t, lists in by_table.items()])
     cond = (
         (pairs["vocabulary"] == vocab["vocabulary"])
         & (pairs["term_id"] == vocab["v_id"])
