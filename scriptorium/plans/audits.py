@@ -519,7 +519,7 @@ def validate_portal_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 DANGLING_LINKS_SQL = " UNION ALL ".join(

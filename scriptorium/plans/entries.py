@@ -407,7 +407,7 @@ def normalize_whitespace_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the same results over the raw tables.
+# Equivalent SQL (DuckDB) stating the same results over the raw tables.
 # ---------------------------------------------------------------------------
 
 

@@ -498,7 +498,7 @@ def located_sheet(located: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 _TAG_KEYS = ", ".join(

@@ -282,7 +282,7 @@ def related_manuscripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Equivalent SQL (DuckDB)
 # --------------------------------------------------------------------------
 
 

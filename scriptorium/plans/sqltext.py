@@ -1,4 +1,4 @@
-"""Fragments for writing the jobs' reference SQL (DuckDB dialect).
+"""Fragments for writing the jobs' equivalent SQL (DuckDB dialect).
 
 Each job in this package may carry a SQL statement that states the same
 result over the raw tables; the test suite runs it in DuckDB and compares.

@@ -1,4 +1,4 @@
-"""Audit jobs against their reference SQL, and rule-by-rule checks on made-up rows."""
+"""Audit jobs against their equivalent SQL, and rule-by-rule checks on made-up rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Entry jobs (one row per record and list slot) against their reference SQL."""
+"""Entry jobs (one row per record and list slot) against their equivalent SQL."""
 
 from __future__ import annotations
 

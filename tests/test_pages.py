@@ -1,4 +1,4 @@
-"""Page jobs against their reference SQL, plus the skew-safe numbering and file search."""
+"""Page jobs against their equivalent SQL, plus the skew-safe numbering and file search."""
 
 from __future__ import annotations
 

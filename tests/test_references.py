@@ -1,4 +1,4 @@
-"""Reference jobs against their reference SQL, and the JSON cell parser on made-up cells."""
+"""Reference jobs against their equivalent SQL, and the JSON cell parser on made-up cells."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Sheet jobs against their reference SQL, and the formatting rules on made-up rows."""
+"""Sheet jobs against their equivalent SQL, and the formatting rules on made-up rows."""
 
 from __future__ import annotations
 

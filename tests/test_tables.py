@@ -71,7 +71,7 @@ def test_merge_embedded_json_cell_wins(spark):
 
 
 def test_display_fields(spark):
-    df = spark.createDataFrame([("Sinai Arabic 2", "", " 7 ", "12.0"), ("Greek 1", "900", "", "0")],
+    df = spark.createDataFrame([("Abbey Arabic 2", "", " 7 ", "12.0"), ("Greek 1", "900", "", "0")],
                                "shelfmark string, date string, delivery string, image_count string")
-    got = [tuple(r[-4:]) for r in T.format_display_fields(df, "Manuscript ", "Sinai").collect()]
+    got = [tuple(r[-4:]) for r in T.format_display_fields(df, "Manuscript ", "Abbey").collect()]
     assert got == [("Manuscript Arabic 2", "n.d.", "delivery 7", "12"), ("Manuscript Greek 1", "900 CE", "", "")]
