@@ -34,11 +34,15 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind (not only spaces)."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(_strip_sql(_name(c)))
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
     """Trimmed text, or null when the cell is null or only whitespace."""
+    if isinstance(c, str):
+        return F.expr(_blank_sql(_name(c)))
     return F.nullif(strip(c), F.lit(""))
 
 
@@ -53,6 +57,8 @@ def _pattern(delim: str) -> str:
 
 def raw_split(c: Column | str, delim: str) -> Column:
     """Split on a literal delimiter keeping every slot; a blank cell is an empty list."""
+    if isinstance(c, str) and _sql_delim(delim):
+        return F.expr(_raw_split_sql(_name(c), delim))
     c = col_of(c)
     return F.when(is_blank(c), F.array().cast("array<string>")).otherwise(
         F.split(c, _pattern(delim), -1)
@@ -65,11 +71,15 @@ def split_items(c: Column | str, delim: str = ",") -> Column:
     A null or blank cell gives an empty array, so positions stay aligned with
     the other parallel lists of the same record.
     """
+    if isinstance(c, str) and _sql_delim(delim):
+        return F.expr(_items_sql(_name(c), delim))
     return F.transform(raw_split(c, delim), lambda x: blank_to_null(x))
 
 
 def split_kept(c: Column | str, delim: str = ",") -> Column:
     """Split, trim and drop blank items (order kept)."""
+    if isinstance(c, str) and _sql_delim(delim):
+        return F.expr(f"filter({_items_sql(_name(c), delim)}, _k_ -> _k_ IS NOT NULL)")
     return F.filter(split_items(c, delim), lambda x: x.isNotNull())
 
 
@@ -78,6 +88,12 @@ def split_nested(c: Column | str, outer: str = SEP, inner: str = "#") -> Column:
 
     A slot whose inner items are all blank becomes null.
     """
+    if isinstance(c, str) and _sql_delim(outer) and _sql_delim(inner):
+        kept = f"filter(transform(split(_o_, '{_regex(inner)}', -1), _y_ -> {_blank_sql('_y_')}), _y_ -> _y_ IS NOT NULL)"
+        return F.expr(
+            f"transform({_raw_split_sql(_name(c), outer)}, _o_ -> CASE WHEN size({kept}) > 0 THEN {kept} END)"
+        )
+
     def slot(x: Column) -> Column:
         inner_items = F.filter(
             F.transform(F.split(x, _pattern(inner), -1), lambda y: blank_to_null(y)),
@@ -88,6 +104,41 @@ def split_nested(c: Column | str, outer: str = SEP, inner: str = "#") -> Column:
     return F.transform(raw_split(c, outer), slot)
 
 
+# The helpers above build one SQL expression when given a column name, so a
+# cell rule costs a single call into the JVM instead of one per sub-expression.
+# Characters that must be bracketed to be taken literally in a regular expression.
+_REGEX_SPECIAL = set(".|?*+(){}$")
+_WS_SQL = "'" + WHITESPACE + "'"
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _sql_delim(delim: str) -> bool:
+    return not any(ch in delim for ch in "\\[]^'")
+
+
+def _regex(delim: str) -> str:
+    return "".join(f"[{ch}]" if ch in _REGEX_SPECIAL else ch for ch in delim)
+
+
+def _strip_sql(x: str) -> str:
+    return f"btrim({x}, {_WS_SQL})"
+
+
+def _blank_sql(x: str) -> str:
+    return f"nullif(btrim({x}, {_WS_SQL}), '')"
+
+
+def _raw_split_sql(x: str, delim: str) -> str:
+    return f"CASE WHEN {_blank_sql(x)} IS NULL THEN CAST(array() AS array<string>) ELSE split({x}, '{_regex(delim)}', -1) END"
+
+
+def _items_sql(x: str, delim: str) -> str:
+    return f"transform({_raw_split_sql(x, delim)}, _s_ -> {_blank_sql('_s_')})"
+
+
 def kept_or_null(arr: Column) -> Column:
     """An array of non-null items, or null when nothing remains."""
     kept = F.filter(arr, lambda x: x.isNotNull())

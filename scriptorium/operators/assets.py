@@ -45,19 +45,23 @@ def pivot_tags(image_tags: DataFrame, tags: Sequence[tuple[str, str]] = PAGE_TAG
     """One row per file_id with the wanted tags as columns; the latest line of a repeated key wins.
 
     Every file_id of the dump gets a row, also when it has none of the wanted
-    keys. ``max(struct(line_no, value))`` picks the value of the largest
-    line number, so the pivot is a single partial-plus-final aggregation.
+    keys. It is one aggregation over one scan, keyed by ``file_id``:
+    ``max(struct(line_no, value))`` picks the value of the largest line
+    number of each key, and partial aggregation collapses a file's lines
+    before the shuffle. A file has a handful of lines, so no key is hot.
     """
-    lines = tag_lines(image_tags)
-    wanted = [
-        F.max(F.when(F.col("key") == key, F.struct("line_no", "value"))).getField("value").alias(name)
-        for key, name in tags
-    ]
-    files = image_tags.groupBy("file_id").agg(
-        F.min("folder").alias("folder"), F.min("file_name").alias("file_name")
+    pos = F.instr("line", ":")
+    key = F.when(pos > 0, strip(F.substring(F.col("line"), F.lit(1), pos - 1)))
+    value = strip(F.substring(F.col("line"), pos + 1, F.lit(1 << 30)))
+    lines = image_tags.select("file_id", "folder", "file_name", "line_no", key.alias("key"), value.alias("value"))
+    return lines.groupBy("file_id").agg(
+        F.min("folder").alias("folder"),
+        F.min("file_name").alias("file_name"),
+        *[
+            F.max(F.when(F.col("key") == k, F.struct("line_no", "value"))).getField("value").alias(name)
+            for k, name in tags
+        ],
     )
-    values = lines.where(F.col("key").isin([k for k, _ in tags])).groupBy("file_id").agg(*wanted)
-    return files.join(values, "file_id", "left")
 
 
 def routed_folders(deliveries: DataFrame) -> DataFrame:

@@ -50,9 +50,35 @@ def prune(c: Column, dtype: DataType) -> Column:
     return c
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def prune_sql(ref: str, dtype: DataType, depth: int = 0) -> str:
+    """SQL text of :func:`prune` applied to the expression ``ref``.
+
+    Generating the whole pruning expression as one SQL text lets Spark parse
+    it in a single call, instead of building a deep expression tree through
+    thousands of calls from Python.
+    """
+    v = f"p{depth}"
+    if isinstance(dtype, StructType):
+        fields = ", ".join(
+            f"'{f.name}', {prune_sql(f'{ref}.{_quote(f.name)}', f.dataType, depth + 1)}" for f in dtype.fields
+        )
+        present = " OR ".join(f"{v}.{_quote(f.name)} IS NOT NULL" for f in dtype.fields)
+        return f"get(transform(array(named_struct({fields})), {v} -> CASE WHEN {present} THEN {v} END), 0)"
+    if isinstance(dtype, ArrayType):
+        inner = prune_sql(v, dtype.elementType, depth + 1)
+        keep = f"{v} IS NOT NULL" + (f" AND {v} <> ''" if isinstance(dtype.elementType, StringType) else "")
+        kept = f"filter(transform({ref}, {v} -> {inner}), {v} -> {keep})"
+        return f"get(transform(array({kept}), {v} -> CASE WHEN size({v}) > 0 THEN {v} END), 0)"
+    return ref
+
+
 def pruned_json(df: DataFrame, column: str) -> Column:
-    """``to_json`` of a struct column after :func:`prune`; null fields are omitted."""
-    return F.to_json(prune(F.col(column), df.schema[column].dataType))
+    """``to_json`` of a struct column after pruning; null fields are omitted."""
+    return F.expr(f"to_json({prune_sql(_quote(column), df.schema[column].dataType)})")
 
 
 def link_rows(parent: DataFrame, column: str, key: str = "record_id") -> DataFrame:
