@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import WHITESPACE, col_of, strip
 from scriptorium.functions.text import route_of
-from scriptorium.session import checkpoint_available
+from scriptorium.session import broadcast_if_small, checkpoint_available
 
 # Tag keys read from the dump, and the column each becomes.
 PAGE_TAGS = (("Title", "title"), ("Source", "source"), ("Image Description", "description"))
@@ -144,7 +144,8 @@ def number_within_groups(
     spans = spans.select(
         group, "__part", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
     )
-    numbered = ordered.join(spans, [group, "__part"])
+    # At most groups + partitions rows, counted from the checkpoint: broadcast when small.
+    numbered = ordered.join(broadcast_if_small(spans), [group, "__part"])
     seq = (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("int")
     return numbered.withColumn(name, seq).drop("__mid", "__part", "__first", "__offset")
 

@@ -45,7 +45,7 @@ from scriptorium.operators.assets import (
     without_source,
 )
 from scriptorium.plans.sqltext import WS, trimmed
-from scriptorium.session import new_output_dir
+from scriptorium.session import broadcast_if_small, new_output_dir
 from scriptorium.sources.catalogue import read_table
 from scriptorium.sources.sinks import write_entries, write_split_by_key
 
@@ -293,7 +293,8 @@ def page_manifest(
     )
     numbered = number_within_groups(shaped, "folder", [~is_slide, name], "item_sequence")
     common = commonest_value(numbered, "folder", "source", "folder_source")
-    pages = numbered.join(common, "folder").select(
+    # One row per folder, counted from the checkpointed pages: broadcast when small.
+    pages = numbered.join(broadcast_if_small(common), "folder").select(
         "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint",
         F.col("folder_source").alias("source"),
     )
