@@ -419,56 +419,91 @@ def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-# Length of the substrings used to index paths for containment search.
+# Length of the substrings used to index texts for containment search.
 GRAM = 8
+# Wanted names are looked up by every STRIDE-th of their substrings (and the last one).
+STRIDE = 4
 
 
-def _grams(text: Column, n: Column | int) -> Column:
-    """Distinct substrings of length ``n`` of a text that contain no ``/``."""
+def _grams(text: Column, n: Column | int, allow_slash: bool = False) -> Column:
+    """Distinct substrings of length ``n`` of a text (without ``/`` unless allowed)."""
     n = F.lit(n) if isinstance(n, int) else n
     starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(
         F.array().cast("array<int>")
     )
-    return F.array_distinct(F.filter(F.transform(starts, lambda i: F.substring(text, i, n)), lambda g: ~g.contains("/")))
+    grams = F.transform(starts, lambda i: F.substring(text, i, n))
+    if not allow_slash:
+        grams = F.filter(grams, lambda g: ~g.contains("/"))
+    return F.array_distinct(grams)
 
 
-def _with_length(n: int):
+def _key_grams(text: Column, n: int, stride: int) -> Column:
+    """Every ``stride``-th substring of length ``n`` of a text, and its last one."""
+    last = F.length(text) - n + 1
+    starts = F.when(last >= 1, F.array_distinct(F.concat(F.sequence(F.lit(1), last, F.lit(stride)), F.array(last)))).otherwise(
+        F.array().cast("array<int>")
+    )
+    return F.transform(starts, lambda i: F.substring(text, i, n))
+
+
+def _with_length(n: int, allow_slash: bool):
     return lambda g: F.struct(F.lit(n).alias("n"), g.alias("wanted"))
 
 
-def containing_paths(wanted: DataFrame, paths: DataFrame) -> DataFrame:
-    """``(wanted, path)`` for every path that contains a wanted name (names hold no ``/``).
+def containing(wanted: DataFrame, texts: DataFrame, text: str, allow_slash: bool = False) -> DataFrame:
+    """``(wanted, <text>)`` for every text that contains a wanted name, found without comparing all pairs.
 
-    Substring search without comparing every name with every path: paths
-    are indexed by their substrings of length :data:`GRAM`; each name
-    longer than that looks up only the paths sharing its rarest such
-    substring, and the candidates are then checked with ``contains``, so the
-    answer is exact. Shorter names are joined on the paths' substrings of
-    their own length. All steps are equi-joins and aggregations.
+    Texts are indexed by their substrings of length :data:`GRAM`; a name of
+    that length or longer looks up only the texts sharing its rarest such
+    substring, and each candidate is confirmed with ``contains``, so the
+    answer is exact. Shorter names are joined on the texts' substrings of
+    their own length (at most ``GRAM - 1`` distinct lengths). Every step is
+    an equi-join or an aggregation.
     """
-    pgrams = paths.select("path", F.explode(_grams(F.col("path"), GRAM)).alias("gram"))
-    freq = pgrams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
+    tgrams = texts.select(text, F.explode(_grams(F.col(text), GRAM, allow_slash)).alias("gram"))
+    freq = tgrams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     longer = wanted.where(F.length("wanted") >= GRAM)
-    wgrams = longer.select("wanted", F.explode(_grams(F.col("wanted"), GRAM)).alias("gram"))
+    # Any substring of a name is a valid key (every text containing the name
+    # contains all of them), so a sample of them is enough to pick a rare one.
+    wgrams = longer.select("wanted", F.explode(_key_grams(F.col("wanted"), GRAM, STRIDE)).alias("gram"))
     rarest = wgrams.join(freq, "gram").groupBy("wanted").agg(
         F.min(F.struct("freq", "gram")).getField("gram").alias("gram")
     )
-    long_hits = rarest.join(pgrams, "gram").where(F.col("path").contains(F.col("wanted"))).select("wanted", "path")
+    hits = rarest.join(tgrams, "gram").where(F.col(text).contains(F.col("wanted"))).select("wanted", text)
 
     shorter = wanted.where((F.length("wanted") > 0) & (F.length("wanted") < GRAM)).select(
         "wanted", F.length("wanted").alias("n")
     )
     # At most GRAM - 1 distinct short lengths exist, so this list is bounded.
     lengths = sorted(r.n for r in shorter.select("n").distinct().collect())
-    if not lengths:
-        return long_hits
-    tagged = F.flatten(F.array(*[
-        F.transform(_grams(F.col("path"), n), _with_length(n))
-        for n in lengths
-    ]))
-    sgrams = paths.select("path", F.explode(tagged).alias("g")).select("path", "g.n", "g.wanted")
-    short_hits = shorter.join(sgrams, ["wanted", "n"]).select("wanted", "path")
-    return long_hits.unionByName(short_hits)
+    if lengths:
+        tagged = F.flatten(F.array(*[
+            F.transform(_grams(F.col(text), n, allow_slash), _with_length(n, allow_slash)) for n in lengths
+        ]))
+        sgrams = texts.select(text, F.explode(tagged).alias("g")).select(text, "g.n", "g.wanted")
+        hits = hits.unionByName(shorter.join(sgrams, ["wanted", "n"]).select("wanted", text))
+    return hits
+
+
+def smallest_containing_path(wanted: DataFrame, paths: DataFrame) -> DataFrame:
+    """``(wanted, path)``: the smallest path (binary order) containing each wanted name; misses absent.
+
+    A name without ``/`` lies inside a path exactly when it lies inside one
+    of the path's ``/``-separated segments, and paths share most segments
+    (stores, routes, folders). So such names are matched against the
+    distinct segments, each carrying its smallest path; names with ``/`` are
+    matched against whole paths.
+    """
+    segs = paths.select("path", F.explode(F.array_distinct(F.split("path", "/", -1))).alias("seg")).where(
+        F.col("seg") != ""
+    )
+    seg_min = segs.groupBy("seg").agg(F.min("path").alias("path"))
+    plain = wanted.where(~F.col("wanted").contains("/"))
+    by_seg = containing(plain, seg_min.select("seg"), "seg").join(seg_min, "seg").select("wanted", "path")
+    slashed = wanted.where(F.col("wanted").contains("/"))
+    if slashed.limit(1).count() > 0:
+        by_seg = by_seg.unionByName(containing(slashed, paths.select("path"), "path", allow_slash=True))
+    return by_seg.groupBy("wanted").agg(F.min("path").alias("path"))
 
 
 def locate(wanted: DataFrame, assets: DataFrame, image_tags: DataFrame) -> DataFrame:
@@ -478,7 +513,7 @@ def locate(wanted: DataFrame, assets: DataFrame, image_tags: DataFrame) -> DataF
     the smallest file_id listed under that path.
     """
     paths = assets.select("path").distinct()
-    hits = containing_paths(wanted, paths).groupBy("wanted").agg(F.min("path").alias("path"))
+    hits = smallest_containing_path(wanted, paths)
     first_id = assets.groupBy("path").agg(F.min("file_id").alias("file_id"))
     tags = pivot_tags(image_tags).select("file_id", "title")
     found = hits.join(first_id, "path", "left").join(tags, "file_id", "left")

@@ -51,20 +51,22 @@ def test_numbering_spreads_a_hot_group(spark):
 
 
 def test_containment_search_is_exact(spark):
-    # Made-up names and paths: substrings, short names, and names found nowhere.
+    # Made-up names and paths: substrings inside segments, across a '/', short names, misses.
     paths = spark.createDataFrame(
-        [("/m/x/a.tif",), ("/m/a/ba.tif",), ("/m/sld_001_f_1r.tif",), ("/m/q/Thumbs.db",)], "path string"
+        [("/m/x/a.tif",), ("/m/a/ba.tif",), ("/m/sld_001_f_1r.tif",), ("/m/q/Thumbs.db",), ("/m/qq/Thumbs.db",)],
+        "path string",
     )
     wanted = spark.createDataFrame(
-        [("a.tif",), ("sld_001_f_1r.tif",), ("Thumbs.db",), ("zzzzzzzzzz",), ("q",)], "wanted string"
+        [("a.tif",), ("sld_001_f_1r.tif",), ("Thumbs.db",), ("zzzzzzzzzz",), ("q",), ("x/a.tif",), ("m/q",)],
+        "wanted string",
     )
-    got = {(r.wanted, r.path) for r in P.containing_paths(wanted, paths).collect()}
-    brute = {
-        (w, p)
-        for (w,) in [tuple(r) for r in wanted.collect()]
-        for (p,) in [tuple(r) for r in paths.collect()]
-        if w in p
-    }
+    got = {(r.wanted, r.path) for r in P.smallest_containing_path(wanted, paths).collect()}
+    all_paths = [r.path for r in paths.collect()]
+    brute = set()
+    for (w,) in [tuple(r) for r in wanted.collect()]:
+        hits = [p for p in all_paths if w in p]
+        if hits:
+            brute.add((w, min(hits)))
     assert got == brute
 
 
