@@ -487,9 +487,10 @@ def validate(records: DataFrame) -> DataFrame:
         return F.struct(F.lit(rule).alias("rule"), detail.cast("string").alias("detail"))
 
     required = F.transform(F.array_except(_kind_list(REQUIRED_KEYS), keys), lambda k: row("required", k))
-    unknown = F.transform(
+    known_kind = F.col("record_kind").isin(list(ALLOWED_KEYS))
+    unknown = F.when(known_kind, F.transform(
         F.filter(keys, lambda k: ~F.array_contains(_kind_list(ALLOWED_KEYS), k)), lambda k: row("unknown", k)
-    )
+    )).otherwise(F.array())
     recon = F.variant_get(v, "$.reconstruction", "variant")
     type_bad = F.when(
         F.array_contains(keys, "reconstruction") & (F.coalesce(F.schema_of_variant(recon), F.lit("")) != "BOOLEAN"),

@@ -63,6 +63,7 @@ def test_validation_rules(spark):
                                  '"work_wit": [], "desc_provenance": {}, "zzz": 1}'),
         ("d.json", "agents", '{"ark": "x", "type": {"id": "p", "label": "P"}, "pref_name": "n"}'),
         ("e.json", "agents", '{"ark": "x", "type": {"id": "p"}}'),
+        ("f.json", "maps", '{"anything": 1}'),
     ]
     df = spark.createDataFrame(rows, "file_name string, record_kind string, body string")
     got = sorted((r.file_name, r.rule, r.detail) for r in A.validate(df).collect())
