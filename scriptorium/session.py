@@ -18,35 +18,33 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return root or None
 
 
-def checkpoint_available(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder.
+def shared_root(spark: SparkSession) -> str:
+    """The cluster-wide folder for checkpoints, streaming state and written sheets.
 
-    ``spark.checkpoint.dir`` is read from the session; when only the
-    configuration is set, the SparkContext is pointed at it so that
-    ``DataFrame.checkpoint`` writes there.
+    It is ``spark.checkpoint.dir`` when the session names one. Otherwise it
+    is a ``scriptorium`` folder under ``spark.sql.warehouse.dir``, the
+    location the cluster already shares for tables, and the session's
+    checkpoint directory is pointed there.
     """
     root = _checkpoint_dir(spark)
     if not root:
-        return False
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/scriptorium"
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
     except Exception:
-        return False
-    return True
-
+        pass
+    return root.rstrip("/")
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that write tables, sheets or streaming checkpoints put them under
-    this folder, which every executor can reach. It is read from the session
-    and never invented here.
-    """
-    root = _checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
+def checkpoint_available(spark: SparkSession) -> bool:
+    """Whether ``DataFrame.checkpoint`` can write to a shared folder in this session."""
+    try:
+        shared_root(spark)
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
