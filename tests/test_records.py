@@ -84,3 +84,13 @@ def test_prune_is_idempotent_and_keeps_false_and_blank_fields(spark):
     got = json.loads(once.select(F.to_json("v")).first()[0])
     assert got == {"d": False, "e": "", "f": ["y"]}
     assert once.collect() == twice.collect()
+
+
+def test_json_files_round_trip(spark, small_dir, tmp_path):
+    docs = R.build_text_unit_records(spark, small_dir)
+    written = R.write_json_files(docs, str(tmp_path / "tu")).collect()
+    with_ark = [r for r in docs.collect() if r.ark]
+    assert len(written) == len({r.ark.split("/")[2] for r in with_ark})
+    for r in with_ark:
+        text = (tmp_path / "tu" / (r.ark.split("/")[2] + ".json")).read_text(encoding="utf-8")
+        assert json.loads(text)["ark"] == json.loads(r.document)["ark"]
