@@ -369,6 +369,25 @@ def split_pages_by_folder(spark: SparkSession, data_dir: str, out_dir: str | Non
 # --------------------------------------------------------------------------
 
 
+def duplicate_values(df: DataFrame, group: str, column: str) -> DataFrame:
+    """Per group, values held by more than one row with their counts, ranked most frequent first.
+
+    Blank and null values count as values. Counting is one aggregation
+    keyed by ``(group, value)``, combined map-side; only the duplicated
+    values are ranked.
+    """
+    counts = (
+        df.groupBy(group, column).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    )
+    ranked = number_within_groups(counts, group, [-F.col("row_count"), F.col(column).asc_nulls_first()], "rank")
+    return ranked.select(group, column, "row_count", "rank")
+
+
+def duplicate_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page titles that occur more than once in a folder's page sheet, most frequent first."""
+    return duplicate_values(build_page_manifest(spark, data_dir), "folder", "title")
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: folders delivered, routed, failed, and pages produced."""
     deliveries = read_table(spark, data_dir, "deliveries")
@@ -715,3 +734,10 @@ SELECT b.delivery, count(*) AS folders,
 FROM batches b JOIN folders r USING (folder) LEFT JOIN per_folder p USING (folder)
 GROUP BY b.delivery
 """
+
+DUPLICATE_PAGE_TITLES_SQL = f"""
+WITH {page_manifest_ctes()}
+SELECT folder, title, row_count,
+  row_number() OVER (PARTITION BY folder ORDER BY row_count DESC, title ASC NULLS FIRST)::INTEGER AS rank
+FROM (SELECT folder, title, count(*) AS row_count FROM pages GROUP BY ALL HAVING count(*) > 1)
+"""

@@ -29,6 +29,7 @@ CASES = [
     (P.build_page_manifest, P.BUILD_PAGE_MANIFEST_SQL),
     (P.page_manifest_errors, P.PAGE_MANIFEST_ERRORS_SQL),
     (P.delivery_summary, P.DELIVERY_SUMMARY_SQL),
+    (P.duplicate_page_titles, P.DUPLICATE_PAGE_TITLES_SQL),
 ]
 
 
