@@ -107,10 +107,11 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = files.join(tags, "file_id", "left").select(
         "folder", "file_id", (F.col("title").isNull() | F.col("source").isNull()).alias("bad")
     )
+    # ``files`` holds each (file_id, folder) once, so plain counts are distinct counts.
     return checked.groupBy("folder").agg(
         F.bool_or("bad").alias("rejected"),
-        F.count_distinct(F.when(F.col("bad"), F.col("file_id"))).alias("bad_files"),
-        F.count_distinct("file_id").alias("files"),
+        F.count(F.when(F.col("bad"), F.lit(1))).alias("bad_files"),
+        F.count(F.lit(1)).alias("files"),
     )
 
 
@@ -137,7 +138,8 @@ def folders_with_blank_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders where some tagged file has a blank or missing Title, with the count of such files."""
     tags = _tags(spark, data_dir).select("file_id", "folder", "title")
     blank = tags.where(F.col("title").isNull() | (strip("title") == ""))
-    return blank.groupBy("folder").agg(F.count_distinct("file_id").alias("blank_files"))
+    # The tag pivot has one row per file_id, so a plain count counts distinct files.
+    return blank.groupBy("folder").agg(F.count(F.lit(1)).alias("blank_files"))
 
 
 def board_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
