@@ -156,29 +156,7 @@ def longest(*arrays: Column) -> Column:
     return F.greatest(F.lit(0), *[F.coalesce(F.size(a), F.lit(0)) for a in arrays])
 
 
-def member(arr: Column, idx: Column) -> Column:
-    """Item of an array at a 0-based index, null when out of range."""
-    return F.get(arr, idx)
-
 
 def index_range(n: Column) -> Column:
     """Array [0, 1, ..., n-1]; empty for n <= 0."""
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-
-def order_by_keys(items: Column, keys: Column) -> Column:
-    """Reorder an array by a parallel array of integer sort keys.
-
-    Items with a null key go last; ties keep list position. Returns the items
-    as structs ``(k, pos, item)`` sorted, so callers can keep the key.
-    """
-    tagged = F.transform(
-        items,
-        lambda x, i: F.struct(
-            F.get(keys, i).isNull().alias("missing"),
-            F.get(keys, i).alias("k"),
-            i.alias("pos"),
-            x.alias("item"),
-        ),
-    )
-    return F.array_sort(tagged)

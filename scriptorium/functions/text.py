@@ -112,10 +112,6 @@ def iso_bounds(iso: Column) -> tuple[Column, Column]:
     return pad_year(before), pad_year(after)
 
 
-def integer_text(c: Column | str) -> Column:
-    """Text that is an integer, re-printed without padding; else null."""
-    return as_int(c).cast("string")
-
 
 def thickness_text(c: Column | str) -> Column:
     """A number printed with at least one decimal (``45`` gives ``45.0``); blank or bad is ``0.0``."""
@@ -136,12 +132,3 @@ def normalize_language_list(c: Column | str) -> Column:
     x = F.replace(x, F.lit(" / "), F.lit(";"))
     return F.regexp_replace(x, r"[,;]$", "")
 
-
-def ark_record_suffix(ark: Column) -> Column:
-    """Third ``/`` segment of an ARK (the record file name part), null when absent."""
-    return F.get(F.split(ark, "/", -1), 2)
-
-
-def ark_last_suffix(ark: Column) -> Column:
-    """Text after the last ``/`` of an ARK."""
-    return F.substring_index(ark, "/", -1)

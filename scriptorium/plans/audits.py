@@ -18,10 +18,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.functions.lists import SEP, as_int, blank_to_null, is_blank, raw_split, strip
+from scriptorium.functions.lists import SEP, is_blank, raw_split, strip
 from scriptorium.operators.assets import number_within_groups
 from scriptorium.operators.vocabulary import vocabulary_terms
-from scriptorium.plans.sqltext import WS, blank, item, split, trimmed
+from scriptorium.plans.sqltext import blank, item, split, trimmed
 from scriptorium.session import broadcast_if_small
 from scriptorium.sources.catalogue import read_table
 

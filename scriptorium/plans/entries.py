@@ -24,7 +24,7 @@ from scriptorium.functions.lists import (
 from scriptorium.functions.text import iso_bounds, normalize_whitespace
 from scriptorium.operators.nesting import explode_slots
 from scriptorium.operators.vocabulary import term_lookup
-from scriptorium.plans.sqltext import as_int, item, items, kept, nested, trimmed
+from scriptorium.plans.sqltext import item, items, kept, nested, trimmed
 from scriptorium.sources.catalogue import read_table
 
 # Default rights statements; blank unless a deployment configures one.

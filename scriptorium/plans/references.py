@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from scriptorium.functions.lists import SEP, as_int, blank_to_null, raw_split, split_items, split_kept, strip
 from scriptorium.operators.vocabulary import term_labels
 from scriptorium.plans.audits import link_items
-from scriptorium.plans.sqltext import WS, as_int as as_int_sql, blank, item, items, kept, split, trimmed
-from scriptorium.session import broadcast_if_small
+from scriptorium.plans.sqltext import as_int as as_int_sql, blank, item, items, kept, split, trimmed
 from scriptorium.sources.catalogue import read_table
 
 

@@ -75,3 +75,15 @@ def test_display_fields(spark):
                                "shelfmark string, date string, delivery string, image_count string")
     got = [tuple(r[-4:]) for r in T.format_display_fields(df, "Manuscript ", "Abbey").collect()]
     assert got == [("Manuscript Arabic 2", "n.d.", "delivery 7", "12"), ("Manuscript Greek 1", "900 CE", "", "")]
+
+
+def test_zip_parallel_lists(spark):
+    from scriptorium.operators.nesting import zip_longest, zip_structs
+
+    df = spark.createDataFrame([(["a", "b"], ["x"], ["1", "2", "3"])], "ids array<string>, labels array<string>, n array<string>")
+    r = df.select(
+        zip_structs(F.col("ids"), {"label": F.col("labels")}).alias("z"),
+        zip_longest({"id": F.col("ids"), "n": F.col("n")}).alias("w"),
+    ).first()
+    assert [tuple(x) for x in r.z] == [("a", "x"), ("b", None)]
+    assert [tuple(x) for x in r.w] == [("a", "1"), ("b", "2"), (None, "3")]
