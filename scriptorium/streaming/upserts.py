@@ -3,13 +3,19 @@
 Each export is a Parquet file of text-unit rows. Rows whose trimmed ARK is
 blank cannot be keyed; they are set aside in their own table, deduplicated
 in the query state and written by an append-only file sink, which records
-the files it has committed and so writes each row once across restarts. The other rows feed a streaming
-aggregation keyed by trimmed ARK: the winner is the row with the latest
-``last_modified`` (ties to the largest ``record_id``) and ``versions``
-counts the distinct rows seen. The aggregation state lives in the query's
-checkpoint, so feeding the same export again, or restarting after a stop,
-changes nothing. Each micro-batch replaces the target table with the
-current state (complete output mode).
+the files it has committed and so writes each row once across restarts.
+
+The other rows feed a streaming aggregation keyed by trimmed ARK: the
+winner is the row with the latest ``last_modified`` (ties to the largest
+``record_id``) and ``versions`` counts the distinct rows seen. The state
+lives in the query's checkpoint, so feeding the same export again, or
+restarting after a stop, changes nothing.
+
+Each micro-batch emits only the ARKs whose aggregate changed (update output
+mode) and writes them to a change log, one partition per batch id; a retried
+batch overwrites its own partition. The current table is the log compacted
+to the latest batch of every ARK; it is rewritten once per run, not once
+per micro-batch, so the cost of a batch grows with its changes only.
 """
 
 from __future__ import annotations
@@ -41,17 +47,35 @@ def set_aside(rows: DataFrame) -> DataFrame:
     return rows.where(F.coalesce(strip("item_ark"), F.lit("")) == "")
 
 
-def run_upserts(spark: SparkSession, exports_path: str, target_dir: str, max_files: int | None = None) -> None:
-    """Merge every export available now into the target table, then stop."""
-    exports = stream_table(spark, exports_path, max_files)
+def log_changes(target_dir: str):
+    """The ``foreachBatch`` function: write one batch's changed ARKs to its own log partition."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{target_dir}/changes")
+        )
 
-    def replace_target(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_dir}/current")
+    return write
 
+
+def compact(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Rewrite the current table from the change log: the latest logged row of every ARK."""
+    changes = spark.read.parquet(f"{target_dir}/changes")
+    latest = changes.groupBy("item_ark").agg(
+        F.max_by(F.struct(*TARGET_COLUMNS[1:]), F.col("batch")).alias("r")
+    ).select("item_ark", *[F.col(f"r.{c}").alias(c) for c in TARGET_COLUMNS[1:]])
+    latest.write.mode("overwrite").parquet(f"{target_dir}/current")
+    return spark.read.parquet(f"{target_dir}/current").select(*TARGET_COLUMNS)
+
+
+def run_upserts(spark: SparkSession, exports_path: str, target_dir: str, max_files: int | None = None) -> DataFrame:
+    """Merge every export available now into the target, then stop; returns the current table."""
+    exports = stream_table(spark, exports_path, max_files)
     merged = (
-        current_rows(exports).writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{target_dir}/checkpoint/current")
-        .foreachBatch(replace_target)
+        current_rows(exports).writeStream.outputMode("update")
+        .option("checkpointLocation", f"{target_dir}/checkpoint/changes")
+        .foreachBatch(log_changes(target_dir))
         .trigger(availableNow=True)
         .start()
     )
@@ -64,10 +88,10 @@ def run_upserts(spark: SparkSession, exports_path: str, target_dir: str, max_fil
     )
     merged.awaitTermination()
     aside.awaitTermination()
+    return compact(spark, target_dir)
 
 
 def upsert_text_unit_records(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the text-unit table into the ARK-keyed target and return the current rows."""
     folder = target_dir or new_output_dir(spark, "text-unit-records")
-    run_upserts(spark, f"{data_dir.rstrip('/')}/text_units.parquet", folder)
-    return spark.read.parquet(f"{folder}/current").select(*TARGET_COLUMNS)
+    return run_upserts(spark, f"{data_dir.rstrip('/')}/text_units.parquet", folder)

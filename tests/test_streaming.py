@@ -69,12 +69,30 @@ def test_upsert_ignores_repeated_exports_and_restarts(spark, odd_dir, tmp_path):
     exports.mkdir()
     shutil.copy(f"{odd_dir}/text_units.parquet", exports / "one.parquet")
     target = str(tmp_path / "target")
-    U.run_upserts(spark, str(exports), target, max_files=1)
-    once = _rows(spark.read.parquet(f"{target}/current"))
+    once = _rows(U.run_upserts(spark, str(exports), target, max_files=1))
     shutil.copy(f"{odd_dir}/text_units.parquet", exports / "again.parquet")
-    U.run_upserts(spark, str(exports), target, max_files=1)
-    U.run_upserts(spark, str(exports), target, max_files=1)
-    assert _rows(spark.read.parquet(f"{target}/current")) == once
+    assert _rows(U.run_upserts(spark, str(exports), target, max_files=1)) == once
+    assert _rows(U.run_upserts(spark, str(exports), target, max_files=1)) == once
     aside = spark.read.parquet(f"{target}/set_aside")
     blank = spark.read.parquet(f"{odd_dir}/text_units.parquet").where(F.coalesce(F.trim("item_ark"), F.lit("")) == "")
     assert _rows(aside) == _rows(blank.distinct())
+
+
+def test_upsert_applies_a_newer_export(spark, small_dir, tmp_path):
+    # A made-up second export: every row modified a day later with a new label.
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    shutil.copy(f"{small_dir}/text_units.parquet", exports / "a.parquet")
+    target = str(tmp_path / "target")
+    U.run_upserts(spark, str(exports), target, max_files=1)
+    newer = (
+        spark.read.parquet(f"{small_dir}/text_units.parquet")
+        .withColumn("last_modified", F.col("last_modified") + F.expr("INTERVAL 1 DAY"))
+        .withColumn("label", F.concat(F.coalesce("label", F.lit("")), F.lit(" (revised)")))
+    )
+    newer.coalesce(1).write.parquet(str(tmp_path / "b"))
+    for part in (tmp_path / "b").glob("part-*.parquet"):
+        shutil.copy(part, exports / "b.parquet")
+    got = U.run_upserts(spark, str(exports), target, max_files=1)
+    both = spark.read.parquet(f"{small_dir}/text_units.parquet").unionByName(newer)
+    assert _rows(got) == _rows(U.current_rows(both))
