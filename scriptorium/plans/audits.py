@@ -568,3 +568,80 @@ SELECT p.* FROM pairs p WHERE coalesce(p.term_id, '') <> ''
   AND NOT EXISTS (SELECT 1 FROM vocab v WHERE v.vocabulary = p.vocabulary AND v.v_id = p.term_id
                   AND v.v_label IS NOT DISTINCT FROM p.label)
 """
+
+
+def _seq_values_sql(table: str, seq: str, items: str) -> str:
+    return (f"SELECT '{table}' AS t, record_id, '{seq}' AS list_name, "
+            f"list_transform({split(seq)}, lambda x: {trimmed('x')}) AS v, len({split(items)}) AS n FROM {table}")
+
+
+_INT_SQL = "regexp_full_match(x, '[+-]?[0-9]+')"
+
+
+def _bad_sequences_sql() -> str:
+    vals = " UNION ALL ".join(_seq_values_sql(t, seq, items) for t, seq, items, _ in SEQUENCE_LISTS)
+    overrides = " UNION ALL ".join(
+        f"SELECT '{t}' AS t, record_id, '{o}' AS list_name, list_transform({split(o)}, lambda x: {trimmed('x')}) AS v, "
+        f"len({split(items)}) AS n FROM {t}"
+        for t, _, items, o in SEQUENCE_LISTS if o
+    )
+    return f"""
+WITH vals AS ({vals}),
+flat AS (SELECT t, record_id, list_name, unnest(v) AS x FROM vals),
+ovr AS ({overrides}),
+tu AS (SELECT record_id, {trimmed('l[i]')} AS wid FROM
+  (SELECT record_id, l, unnest(generate_series(1, len(l))) AS i FROM (SELECT record_id, {split('witness_ids')} AS l FROM text_units))
+  WHERE {trimmed('l[i]')} <> '')
+SELECT t AS table_name, record_id, list_name, 'missing' AS rule, NULL AS detail FROM vals WHERE n > 0 AND len(v) < n
+UNION ALL
+SELECT t, record_id, list_name, 'not_integer', x FROM flat WHERE NOT {_INT_SQL}
+UNION ALL
+SELECT t, record_id, list_name, 'repeated', CAST(i AS VARCHAR) FROM
+  (SELECT t, record_id, list_name, TRY_CAST(x AS INTEGER) AS i FROM flat WHERE {_INT_SQL})
+  WHERE i IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT t, record_id, list_name, 'not_permutation', NULL FROM ovr
+  WHERE len(v) > 0 AND list_sort(list_transform(list_filter(v, lambda x: {_INT_SQL}), lambda x: TRY_CAST(x AS INTEGER)))
+        IS DISTINCT FROM (CASE WHEN n > 0 THEN generate_series(1, n) ELSE [] END)
+UNION ALL
+SELECT DISTINCT 'text_units', tu.record_id, 'witness_ids', 'not_integer', tu.wid FROM tu JOIN work_witnesses w
+  ON w.record_id = tu.wid WHERE NOT regexp_full_match(coalesce({trimmed('w.sequence')}, ''), '[+-]?[0-9]+')
+"""
+
+
+BAD_SEQUENCES_SQL = _bad_sequences_sql()
+
+
+def _list_sql(mapping: Mapping[str, Sequence[str]]) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN [{', '.join(repr(x) for x in v)}]" for k, v in mapping.items())
+    return f"(CASE record_kind {cases} ELSE []::VARCHAR[] END)"
+
+
+_TERM_OK = "list_sort(json_keys({j})) = ['id', 'label']"
+
+VALIDATE_PORTAL_RECORDS_SQL = f"""
+WITH r AS (SELECT file_name, record_kind, body, json_valid(body) AS ok FROM portal_records),
+k AS (SELECT file_name, record_kind, body,
+        CASE WHEN json_type(body) = 'OBJECT' THEN json_keys(body) ELSE []::VARCHAR[] END AS keys FROM r WHERE ok)
+SELECT file_name, record_kind, 'parse' AS rule, NULL AS detail FROM r WHERE NOT ok
+UNION ALL
+SELECT file_name, record_kind, 'required', q FROM (SELECT *, unnest({_list_sql(REQUIRED_KEYS)}) AS q FROM k)
+  WHERE NOT list_contains(keys, q)
+UNION ALL
+SELECT file_name, record_kind, 'unknown', key FROM (SELECT *, unnest(keys) AS key FROM k)
+  WHERE record_kind IN ({", ".join(repr(x) for x in ALLOWED_KEYS)}) AND NOT list_contains({_list_sql(ALLOWED_KEYS)}, key)
+UNION ALL
+SELECT file_name, record_kind, 'type', 'reconstruction' FROM k
+  WHERE list_contains(keys, 'reconstruction') AND json_type(body, '$.reconstruction') <> 'BOOLEAN'
+UNION ALL
+{" UNION ALL ".join(
+    f"SELECT file_name, record_kind, 'term', '{key}' FROM k WHERE list_contains(keys, '{key}') "
+    f"AND json_type(body, '$.{key}') = 'OBJECT' AND NOT {_TERM_OK.format(j=f'json_extract(body, {chr(39)}$.{key}{chr(39)})')}"
+    for key in TERM_KEYS)}
+UNION ALL
+{" UNION ALL ".join(
+    f"SELECT file_name, record_kind, 'term', '{key}' FROM (SELECT *, unnest(CASE WHEN json_type(body, '$.{key}') = 'ARRAY' "
+    f"THEN json_extract(body, '$.{key}[*]') ELSE [] END) AS e FROM k) WHERE json_type(e) = 'OBJECT' "
+    f"AND NOT {_TERM_OK.format(j='e')}"
+    for key in TERM_LIST_KEYS)}
+"""

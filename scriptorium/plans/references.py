@@ -386,3 +386,16 @@ j AS (SELECT l.record_id, {item('w.work_id')} AS work_id, k.ark IS NOT NULL AS r
 SELECT record_id, count(*) AS witnesses, count(work_id) AS linked, count(*) FILTER (WHERE resolves) AS resolved
 FROM j GROUP BY ROLLUP (record_id)
 """
+
+RELATED_MANUSCRIPTS_SQL = f"""
+WITH c AS (SELECT record_id, related_json AS j,
+             CASE WHEN json_valid(related_json) THEN coalesce(json_type(related_json, '$.mss') = 'ARRAY', false)
+                  ELSE false END AS ok
+           FROM ms_objs WHERE {item('related_json')} IS NOT NULL)
+SELECT record_id, 0 AS position, NULL AS label, NULL AS id, NULL AS url, false AS valid FROM c WHERE NOT ok
+UNION ALL
+SELECT record_id, (i + 1)::INTEGER, json_extract_string(e, '$.label'), json_extract_string(e, '$.id'),
+  json_extract_string(e, '$.url'), true
+FROM (SELECT record_id, i, json_extract(j, '$.mss[' || i || ']') AS e FROM
+  (SELECT record_id, j, unnest(range(json_array_length(j, '$.mss')::BIGINT)) AS i FROM c WHERE ok))
+"""

@@ -13,6 +13,8 @@ CASES = [
     (A.duplicate_arks, A.DUPLICATE_ARKS_SQL),
     (A.rows_missing_label, A.ROWS_MISSING_LABEL_SQL),
     (A.unknown_terms, A.UNKNOWN_TERMS_SQL),
+    (A.bad_sequences, A.BAD_SEQUENCES_SQL),
+    (A.validate_portal_records, A.VALIDATE_PORTAL_RECORDS_SQL),
 ]
 
 

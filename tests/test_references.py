@@ -18,6 +18,7 @@ CASES = [
     (R.resolve_term_labels, R.RESOLVE_TERM_LABELS_SQL),
     (R.witness_work_titles, R.WITNESS_WORK_TITLES_SQL),
     (R.witness_work_coverage, R.WITNESS_WORK_COVERAGE_SQL),
+    (R.related_manuscripts, R.RELATED_MANUSCRIPTS_SQL),
 ]
 
 
