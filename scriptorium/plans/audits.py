@@ -645,3 +645,14 @@ UNION ALL
     f"AND NOT {_TERM_OK.format(j='e')}"
     for key in TERM_LIST_KEYS)}
 """
+
+CATALOGUE_QUALITY_SUMMARY_SQL = f"""
+WITH f AS (
+  SELECT source_table AS table_name, 'dangling' AS rule, record_id FROM ({DANGLING_LINKS_SQL})
+  UNION ALL SELECT table_name, 'misaligned', record_id FROM ({MISALIGNED_LISTS_SQL})
+  UNION ALL SELECT table_name, rule, record_id FROM ({BAD_SEQUENCES_SQL})
+  UNION ALL SELECT table_name, 'unknown_term', record_id FROM ({UNKNOWN_TERMS_SQL}))
+SELECT table_name, rule, count(*) AS findings, count(DISTINCT record_id) AS records FROM f GROUP BY ALL
+UNION ALL
+SELECT table_name, 'duplicate_ark', count(*), sum(row_count)::BIGINT FROM ({DUPLICATE_ARKS_SQL}) GROUP BY table_name
+"""

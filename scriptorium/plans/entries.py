@@ -604,3 +604,10 @@ def _collapse_sql(c: str) -> str:
 NORMALIZE_WHITESPACE_SQL = "SELECT record_id, " + ", ".join(
     f"{_collapse_sql(c)} AS {c}" for c in ("shelfmark", "summary", "binding_notes", "condition_notes")
 ) + " FROM ms_objs"
+
+SPLIT_QUOTED_LISTS_SQL = """
+SELECT record_id, flatten(list_transform(string_split(feature_labels, '"'), lambda r, i:
+  CASE WHEN i % 2 = 0 THEN [r] ELSE list_filter(list_transform(string_split(r, ','), lambda x: """ + trimmed("x") + """),
+                                                  lambda x: x <> '') END)) AS items
+FROM text_units WHERE feature_labels IS NOT NULL
+"""

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import strip
+from scriptorium.plans.sqltext import trimmed
 from scriptorium.session import new_output_dir
 from scriptorium.streaming.deliveries import stream_table
 
@@ -95,3 +96,13 @@ def upsert_text_unit_records(spark: SparkSession, data_dir: str, target_dir: str
     """Stream the text-unit table into the ARK-keyed target and return the current rows."""
     folder = target_dir or new_output_dir(spark, "text-unit-records")
     return run_upserts(spark, f"{data_dir.rstrip('/')}/text_units.parquet", folder)
+
+
+# The final table stated over the whole text-unit table (DuckDB).
+UPSERT_TEXT_UNIT_RECORDS_SQL = f"""
+SELECT item_ark, w.r AS record_id, w.l AS label, w.m AS last_modified, versions FROM (
+  SELECT {trimmed('item_ark')} AS item_ark,
+    arg_max({{'r': record_id, 'l': label, 'm': last_modified}}, (last_modified, record_id)) AS w,
+    count(DISTINCT record_id)::INTEGER AS versions
+  FROM text_units WHERE coalesce({trimmed('item_ark')}, '') <> '' GROUP BY 1)
+"""

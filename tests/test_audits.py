@@ -15,6 +15,7 @@ CASES = [
     (A.unknown_terms, A.UNKNOWN_TERMS_SQL),
     (A.bad_sequences, A.BAD_SEQUENCES_SQL),
     (A.validate_portal_records, A.VALIDATE_PORTAL_RECORDS_SQL),
+    (A.catalogue_quality_summary, A.CATALOGUE_QUALITY_SUMMARY_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ CASES = [
     (E.select_release, E.SELECT_RELEASE_SQL),
     (E.identifier_suffixes, E.IDENTIFIER_SUFFIXES_SQL),
     (E.normalize_whitespace_cells, E.NORMALIZE_WHITESPACE_SQL),
+    (E.split_quoted_lists, E.SPLIT_QUOTED_LISTS_SQL),
 ]
 
 

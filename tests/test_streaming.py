@@ -51,17 +51,9 @@ def test_deliveries_arriving_in_steps_and_restarts(spark, odd_dir, tmp_path):
     assert errors == sorted(r.entry for r in P.page_manifest_errors(spark, odd_dir).collect())
 
 
-UPSERT_SQL = """
-SELECT trim(item_ark) AS item_ark, arg_max(record_id, (last_modified, record_id)) AS record_id,
-  arg_max(label, (last_modified, record_id)) AS label, max(last_modified) AS last_modified,
-  count(DISTINCT record_id)::INTEGER AS versions
-FROM text_units WHERE coalesce(trim(item_ark), '') <> '' GROUP BY 1
-"""
-
-
 def test_upsert_equals_latest_row_per_ark(spark, data_dir, tmp_path):
     got = U.upsert_text_unit_records(spark, data_dir, str(tmp_path / "t"))
-    assert_same_rows(got, data_dir, UPSERT_SQL)
+    assert_same_rows(got, data_dir, U.UPSERT_TEXT_UNIT_RECORDS_SQL)
 
 
 def test_upsert_ignores_repeated_exports_and_restarts(spark, odd_dir, tmp_path):
