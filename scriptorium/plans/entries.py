@@ -1,10 +1,10 @@
 """Entry jobs: one row per record and list position for the nested parts of records.
 
 Each job reads catalogue sheets, splits the multi-valued cells and lines the
-parallel lists up by position. They are the flat, testable form of the nested
-builders in :mod:`scriptorium.operators.documents`; all are narrow plans (scan,
-project, generate) except the vocabulary lookups, which join a small,
-size-checked term table.
+parallel lists up by position. They are the flat, testable form of the parts
+of the nested documents built in :mod:`scriptorium.plans.records`; all are
+narrow plans (scan, project, generate) except the vocabulary lookups, which
+join a small, size-checked term table.
 """
 
 from __future__ import annotations
@@ -371,8 +371,8 @@ def parse_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def release_filter(batch: str | None) -> Column:
-    """Rows of one delivery, or every published row when no delivery is named."""
+def exact_release(batch: str | None) -> Column:
+    """Rows whose delivery equals ``batch`` as stored, or every published row when no batch is named."""
     if batch is None:
         return F.col("published").eqNullSafe(F.lit("true"))
     return F.col("delivery").eqNullSafe(F.lit(batch))
@@ -381,7 +381,7 @@ def release_filter(batch: str | None) -> Column:
 def select_release(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
     """Manuscripts of one delivery, or all published manuscripts."""
     ms = read_table(spark, data_dir, "ms_objs")
-    return ms.where(release_filter(batch)).select("record_id", "shelfmark", "delivery")
+    return ms.where(exact_release(batch)).select("record_id", "shelfmark", "delivery")
 
 
 def identifier_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
