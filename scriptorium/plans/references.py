@@ -228,6 +228,40 @@ def work_records(records: DataFrame) -> DataFrame:
     )
 
 
+def authority_records(records: DataFrame, kind: str) -> DataFrame:
+    """``(ark, v)``: valid records of one kind with a string ark, parsed; the smallest file name wins a shared ark."""
+    parsed = records.where(F.col("record_kind") == kind).select("file_name", F.try_parse_json("body").alias("v"))
+    ark = F.variant_get(F.col("v"), "$.ark", "variant")
+    valid = parsed.where(F.col("v").isNotNull() & (F.schema_of_variant(ark) == "STRING")).select(
+        "file_name", F.variant_get(F.col("v"), "$.ark", "string").alias("ark"), F.to_json("v").alias("body")
+    )
+    first = valid.groupBy("ark").agg(F.min(F.struct("file_name", "body")).getField("body").alias("body"))
+    return first.select("ark", F.parse_json("body").alias("v"))
+
+
+def work_creator_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each work's creators in list order, resolved to the preferred name of their agent record."""
+    records = read_table(spark, data_dir, "portal_records")
+    works = authority_records(records, "works")
+    agents = authority_records(records, "agents").select(
+        F.col("ark").alias("creator_id"), F.try_variant_get("v", "$.pref_name", "string").alias("agent_name"),
+        F.lit(True).alias("resolved"),
+    )
+    creators = F.coalesce(F.try_variant_get("v", "$.creator", "array<variant>"), F.array().cast("array<variant>"))
+    rows = works.select(F.col("ark").alias("work_ark"), F.posexplode(creators).alias("p", "c")).select(
+        "work_ark",
+        (F.col("p") + 1).cast("int").alias("position"),
+        F.try_variant_get("c", "$.id", "string").alias("creator_id"),
+        F.try_variant_get("c", "$.role.id", "string").alias("role_id"),
+        F.try_variant_get("c", "$.role.label", "string").alias("role_label"),
+    )
+    joined = rows.join(agents, "creator_id", "left")
+    return joined.select(
+        "work_ark", "position", "creator_id", "role_id", "role_label", "agent_name",
+        F.coalesce(F.col("resolved"), F.lit(False)).alias("resolved"),
+    )
+
+
 def witness_work_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each witness's work link resolved to the preferred title of the work record."""
     works = work_records(read_table(spark, data_dir, "portal_records")).withColumn("resolved", F.lit(True))
@@ -399,3 +433,22 @@ SELECT record_id, (i + 1)::INTEGER, json_extract_string(e, '$.label'), json_extr
 FROM (SELECT record_id, i, json_extract(j, '$.mss[' || i || ']') AS e FROM
   (SELECT record_id, j, unnest(range(json_array_length(j, '$.mss')::BIGINT)) AS i FROM c WHERE ok))
 """
+
+
+def _authority_sql(kind: str) -> str:
+    return f"""SELECT json_extract_string(body, '$.ark') AS ark, first(body ORDER BY file_name) AS body
+  FROM portal_records WHERE record_kind = '{kind}' AND json_valid(body)
+    AND CASE WHEN json_valid(body) THEN json_type(body, '$.ark') = 'VARCHAR' ELSE false END
+  GROUP BY 1"""
+
+
+WORK_CREATOR_NAMES_SQL = f"""
+WITH w AS ({_authority_sql('works')}),
+a AS (SELECT ark, json_extract_string(body, '$.pref_name') AS agent_name FROM ({_authority_sql('agents')})),
+c AS (SELECT w.ark AS work_ark, i, json_extract(w.body, '$.creator[' || i || ']') AS e FROM w,
+        unnest(range(CASE WHEN json_type(w.body, '$.creator') = 'ARRAY' THEN json_array_length(w.body, '$.creator')::BIGINT ELSE 0 END)) AS t(i))
+SELECT c.work_ark, (c.i + 1)::INTEGER AS position, json_extract_string(c.e, '$.id') AS creator_id,
+  json_extract_string(c.e, '$.role.id') AS role_id, json_extract_string(c.e, '$.role.label') AS role_label,
+  a.agent_name, a.ark IS NOT NULL AS resolved
+FROM c LEFT JOIN a ON a.ark = json_extract_string(c.e, '$.id')
+"""

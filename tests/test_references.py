@@ -19,6 +19,7 @@ CASES = [
     (R.witness_work_titles, R.WITNESS_WORK_TITLES_SQL),
     (R.witness_work_coverage, R.WITNESS_WORK_COVERAGE_SQL),
     (R.related_manuscripts, R.RELATED_MANUSCRIPTS_SQL),
+    (R.work_creator_names, R.WORK_CREATOR_NAMES_SQL),
 ]
 
 
