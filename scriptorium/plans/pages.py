@@ -278,25 +278,29 @@ def page_manifest(
     files = kept_page_files(master_files(folders, assets)).select("folder", "route", "file_id", "file_name")
     tags = pivot_tags(image_tags).select("file_id", "title", "source")
     tagged = files.join(tags, "file_id", "left")
-    bad = tagged.where(F.col("title").isNull() | F.col("source").isNull()).select("folder")
-    empty = folders.select("folder").join(files.select("folder"), "folder", "left_anti")
-    failed = bad.unionByName(empty).distinct()
-    good = tagged.join(failed, "folder", "left_anti")
 
     name = F.col("file_name")
     is_slide = name.startswith("sld")
     title, hint = _title_and_hint(name, F.col("title"), F.col("source"), "sld")
-    shaped = good.select(
+    shaped = tagged.select(
         "folder", "file_name", "source",
         F.concat(F.lit(prefix), F.col("route"), F.lit("/"), F.col("folder"), F.lit("/"), name).alias("file_path"),
         title,
         F.when(is_slide, page_range(name)).otherwise(F.lit("")).alias("iiif_range"),
         hint,
+        (F.col("title").isNull() | F.col("source").isNull()).alias("__bad"),
     )
+    # Numbering is per folder, so rows of folders that fail later do not disturb the others.
     numbered = number_within_groups(shaped, "folder", [~is_slide, name], "item_sequence")
-    common = commonest_value(numbered, "folder", "source", "folder_source")
+    # Failed folders come from the checkpointed rows (a file lacking Title or Source) and from
+    # the delivered folders without any master file; both are small, per-folder tables.
+    bad = numbered.where("__bad").select("folder").distinct()
+    empty = folders.select("folder").join(numbered.select("folder").distinct(), "folder", "left_anti")
+    failed = bad.unionByName(empty).distinct()
+    good = numbered.join(broadcast_if_small(failed), "folder", "left_anti")
+    common = commonest_value(good, "folder", "source", "folder_source")
     # One row per folder, counted from the checkpointed pages: broadcast when small.
-    pages = numbered.join(broadcast_if_small(common), "folder").select(
+    pages = good.join(broadcast_if_small(common), "folder").select(
         "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint",
         F.col("folder_source").alias("source"),
     )
