@@ -53,7 +53,9 @@ def scan_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFr
     first (one small text scan), the files are grouped by header, each group
     is read with its own header, and the groups are unioned by column name.
     So a value never lands under another file's column. Hidden files and
-    names starting with ``_`` are skipped, as Spark's file sources do.
+    names starting with ``_`` are skipped, as Spark's file sources do. The
+    driver holds the distinct headers and their file paths (as Spark's file
+    index holds the paths of any read), never rows.
     """
     heads = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
