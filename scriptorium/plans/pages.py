@@ -292,15 +292,21 @@ def page_manifest(
     )
     # Numbering is per folder, so rows of folders that fail later do not disturb the others.
     numbered = number_within_groups(shaped, "folder", [~is_slide, name], "item_sequence")
-    # Failed folders come from the checkpointed rows (a file lacking Title or Source) and from
-    # the delivered folders without any master file; both are small, per-folder tables.
-    bad = numbered.where("__bad").select("folder").distinct()
-    empty = folders.select("folder").join(numbered.select("folder").distinct(), "folder", "left_anti")
-    failed = bad.unionByName(empty).distinct()
-    good = numbered.join(broadcast_if_small(failed), "folder", "left_anti")
-    common = commonest_value(good, "folder", "source", "folder_source")
-    # One row per folder, counted from the checkpointed pages: broadcast when small.
-    pages = good.join(broadcast_if_small(common), "folder").select(
+    # Per-folder facts from the checkpointed rows, in one small table: whether some file lacks
+    # Title or Source, and the commonest source (counted by (folder, source), combined map-side).
+    counts = numbered.groupBy("folder", "source").agg(
+        F.count(F.lit(1)).alias("__n"), F.bool_or("__bad").alias("__bad")
+    )
+    facts = counts.groupBy("folder").agg(
+        F.bool_or("__bad").alias("failed"),
+        F.min(F.when(F.col("source").isNotNull(), F.struct((-F.col("__n")).alias("n"), F.col("source").alias("v"))))
+        .getField("v").alias("folder_source"),
+    )
+    empty = folders.select("folder").join(facts.select("folder"), "folder", "left_anti")
+    failed = facts.where("failed").select("folder").unionByName(empty)
+    # One row per folder: broadcast when a count shows it is small; the join keeps passing folders.
+    passing = facts.where(~F.col("failed")).select("folder", "folder_source")
+    pages = numbered.join(broadcast_if_small(passing), "folder").select(
         "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint",
         F.col("folder_source").alias("source"),
     )
