@@ -25,9 +25,11 @@ def remove_listed_items(docs: DataFrame, key: str, items: str, listed: DataFrame
     names = listed.select(strip(name).alias("__item")).where(F.col("__item") != "").distinct()
     exploded = docs.select(key, F.posexplode(items).alias("__pos", "__item"))
     kept = exploded.join(names, "__item", "left_anti")
-    regrouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("__pos", "__item"))).alias("__kept"))
+    regrouped = kept.groupBy(F.col(key).alias("__k")).agg(
+        F.array_sort(F.collect_list(F.struct("__pos", "__item"))).alias("__kept")
+    )
     sizes = docs.select(key, F.size(items).alias("__n"))
-    out = sizes.join(regrouped, key, "left")
+    out = sizes.join(regrouped, sizes[key].eqNullSafe(regrouped["__k"]), "left")
     kept_items = F.coalesce(F.transform("__kept", lambda s: s["__item"]), F.array().cast("array<string>"))
     return out.select(
         key, kept_items.alias(items), (F.col("__n") - F.size(kept_items)).cast("int").alias("removed")

@@ -142,12 +142,16 @@ def number_within_groups(
     )
     before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
-        group, "__part", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+        F.col(group).alias("__g"), F.col("__part").alias("__p"), "__first",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
     # At most groups + partitions rows, counted from the checkpoint: broadcast when small.
-    numbered = ordered.join(broadcast_if_small(spans), [group, "__part"])
+    # The group may be null, so it is matched null-safely.
+    spans = broadcast_if_small(spans)
+    cond = ordered[group].eqNullSafe(spans["__g"]) & (ordered["__part"] == spans["__p"])
+    numbered = ordered.join(spans, cond)
     seq = (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("int")
-    return numbered.withColumn(name, seq).drop("__mid", "__part", "__first", "__offset")
+    return numbered.withColumn(name, seq).drop("__mid", "__part", "__first", "__offset", "__g", "__p")
 
 
 def commonest_value(df: DataFrame, group: str, value: str, name: str) -> DataFrame:

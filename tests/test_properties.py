@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import split_items, split_kept, split_nested
 from scriptorium.plans import audits, pages, references, sheets
@@ -55,3 +56,21 @@ def test_page_numbers_are_a_permutation(spark, odd_dir):
         by_folder.setdefault(r.folder, []).append(r.item_sequence)
     for seqs in by_folder.values():
         assert sorted(seqs) == list(range(1, len(seqs) + 1))
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(-50, 50)), min_size=1, max_size=300,
+                  unique=True),
+    parts=st.integers(1, 9),
+)
+def test_numbering_equals_sorting(spark, rows, parts):
+    from scriptorium.operators.assets import number_within_groups
+
+    df = spark.createDataFrame(rows, "g string, k int").repartition(parts)
+    got = {(r.g, r.k): r.n for r in number_within_groups(df, "g", [F.col("k")], "n").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        for i, k in enumerate(sorted(k for gg, k in rows if gg == g), start=1):
+            want[(g, k)] = i
+    assert got == want

@@ -87,3 +87,15 @@ def test_zip_parallel_lists(spark):
     ).first()
     assert [tuple(x) for x in r.z] == [("a", "x"), ("b", None)]
     assert [tuple(x) for x in r.w] == [("a", "1"), ("b", "2"), (None, "3")]
+
+
+def test_remove_listed_items_keeps_order_empties_and_null_keys(spark):
+    from scriptorium.operators.arrays import remove_listed_items
+
+    # Made-up documents: a null key, repeats, a document emptied by the removal, and an empty list.
+    docs = spark.createDataFrame(
+        [(None, ["a", "b", "a"]), ("f1", ["x", "b", "y"]), ("f2", ["b"]), ("f3", [])], "folder string, items array<string>"
+    )
+    listed = spark.createDataFrame([(" b ",), ("",), (None,)], "name string")
+    got = {r.folder: (r.items, r.removed) for r in remove_listed_items(docs, "folder", "items", listed, "name").collect()}
+    assert got == {None: (["a", "a"], 1), "f1": (["x", "y"], 1), "f2": ([], 1), "f3": ([], 0)}
