@@ -74,3 +74,26 @@ def test_numbering_equals_sorting(spark, rows, parts):
         for i, k in enumerate(sorted(k for gg, k in rows if gg == g), start=1):
             want[(g, k)] = i
     assert got == want
+
+
+SEGMENT = st.text(alphabet="ab._", min_size=1, max_size=12)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    paths=st.lists(st.lists(SEGMENT, min_size=1, max_size=4).map(lambda s: "/" + "/".join(s)), min_size=1, max_size=25,
+                   unique=True),
+    names=st.lists(st.text(alphabet="ab._/", min_size=1, max_size=14), min_size=1, max_size=25, unique=True),
+)
+def test_smallest_containing_path_equals_brute_force(spark, paths, names):
+    from scriptorium.plans.pages import smallest_containing_path
+
+    p = spark.createDataFrame([(x,) for x in paths], "path string")
+    w = spark.createDataFrame([(x,) for x in names], "wanted string")
+    got = {(r.wanted, r.path) for r in smallest_containing_path(w, p).collect()}
+    want = set()
+    for n in names:
+        hits = [x for x in paths if n in x]
+        if hits:
+            want.add((n, min(hits)))
+    assert got == want
