@@ -97,3 +97,64 @@ def test_smallest_containing_path_equals_brute_force(spark, paths, names):
         if hits:
             want.add((n, min(hits)))
     assert got == want
+
+
+def _quoted_items(cell: str) -> list[str]:
+    out = []
+    for i, run in enumerate(cell.split('"')):
+        if i % 2 == 1:
+            out.append(run)
+        else:
+            out.extend(x.strip() for x in run.split(",") if x.strip())
+    return out
+
+
+def _folio(title: str) -> str:
+    import re
+
+    return re.sub(r"f\.( *)[^1-9]*?(?=[1-9])", r"f.\1", title)
+
+
+def _shelfmark(folder: str) -> str:
+    tokens = [t.lstrip("0") or ("0" if t else "") for t in folder.strip().split("_")]
+    return " ".join([tokens[0][:1].upper() + tokens[0][1:].lower()] + [t.upper() for t in tokens[1:]])
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    cells=st.lists(st.text(alphabet='ab ,"', max_size=12), min_size=1, max_size=10),
+    titles=st.lists(st.text(alphabet="f. 0109rvx", max_size=12), min_size=1, max_size=10),
+    folders=st.lists(st.text(alphabet="arbic_0019nf", min_size=1, max_size=12), min_size=1, max_size=10),
+)
+def test_text_rules_equal_their_statements(spark, cells, titles, folders):
+    from scriptorium.functions.text import folder_to_shelfmark, strip_folio_zeros
+    from scriptorium.plans.entries import quoted_items
+
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert [r[0] for r in df.select(quoted_items("c")).collect()] == [_quoted_items(c) for c in cells]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    assert [r[0] for r in df.select(strip_folio_zeros(F.col("t"))).collect()] == [_folio(t) for t in titles]
+    df = spark.createDataFrame([(f,) for f in folders], "f string")
+    assert [r[0] for r in df.select(folder_to_shelfmark(F.col("f"))).collect()] == [_shelfmark(f) for f in folders]
+
+
+@settings(max_examples=20, deadline=None)
+@given(cells=st.lists(st.one_of(st.none(), st.text(alphabet=" \t\n\xa0　ab,|~#$", max_size=14)), min_size=1, max_size=12))
+def test_name_and_column_forms_of_cell_rules_agree(spark, cells):
+    from scriptorium.functions.lists import blank_to_null, raw_split, strip
+
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    c = F.col("c")
+    pairs = [
+        (strip("c"), strip(c)),
+        (blank_to_null("c"), blank_to_null(c)),
+        (raw_split("c", "|~|"), raw_split(c, "|~|")),
+        (split_items("c", ","), split_items(c, ",")),
+        (split_items("c", "$"), split_items(c, "$")),
+        (split_kept("c", "|~|"), split_kept(c, "|~|")),
+        (split_nested("c", "|~|", "#"), split_nested(c, "|~|", "#")),
+    ]
+    rows = df.select(*[p for pair in pairs for p in pair]).collect()
+    for r in rows:
+        for i in range(0, len(pairs) * 2, 2):
+            assert r[i] == r[i + 1]
