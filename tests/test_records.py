@@ -94,3 +94,13 @@ def test_json_files_round_trip(spark, small_dir, tmp_path):
     for r in with_ark:
         text = (tmp_path / "tu" / (r.ark.split("/")[2] + ".json")).read_text(encoding="utf-8")
         assert json.loads(text)["ark"] == json.loads(r.document)["ark"]
+
+
+def test_origin_dates_come_first(spark, data_dir):
+    docs = {r.record_id: json.loads(r.document) for r in R.build_manuscript_records(spark, data_dir).collect()}
+    flat = {}
+    for r in E.associated_dates(spark, data_dir).where("table_name = 'ms_objs'").orderBy("record_id", "position").collect():
+        flat.setdefault(r.record_id, []).append((r.type_id != "origin", r.position, r.value))
+    for rid, doc in docs.items():
+        want = [v for _, _, v in sorted(flat.get(rid, []))]
+        assert [d.get("value") for d in doc.get("assoc_date", [])] == want, rid
