@@ -47,7 +47,7 @@ from scriptorium.operators.assets import (
 from scriptorium.plans.sqltext import WS, trimmed
 from scriptorium.session import broadcast_if_small, new_output_dir
 from scriptorium.sources.catalogue import read_table
-from scriptorium.sources.sinks import write_entries, write_split_by_key
+from scriptorium.sources.sinks import write_csv, write_entries, write_split_by_key
 
 PAGE_COLUMNS = (
     "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint", "source",
@@ -564,6 +564,11 @@ def located_sheet(located: DataFrame) -> DataFrame:
     return located.select("*", F.lit("page").alias("object_type"))
 
 
+def write_located_files(located: DataFrame, path: str) -> str:
+    """Write the located-files sheet as one headed, fully quoted CSV, rows by wanted name."""
+    return write_csv(located_sheet(located), path, [F.col("wanted")])
+
+
 # --------------------------------------------------------------------------
 # Equivalent SQL (DuckDB)
 # --------------------------------------------------------------------------

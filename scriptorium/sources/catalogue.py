@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The linked catalogue sheets (one row per record, keyed by record_id).
-SHEETS = ("ms_objs", "layers", "text_units", "work_witnesses", "paracontents", "bibs")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table. Column pruning and filters reach the Parquet scan lazily."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several tables by name."""
     return {n: read_table(spark, data_dir, n) for n in names}

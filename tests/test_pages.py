@@ -86,3 +86,18 @@ def test_page_files_round_trip(spark, small_dir, tmp_path):
     assert {r["object_type"] for r in rows} == {"Page"}
     with open(f"{out}/errors.csv", newline="", encoding="utf-8") as fh:
         assert next(csv.reader(fh)) == ["entry"]
+
+
+def test_located_files_sheet(spark, small_dir, tmp_path):
+    import csv
+
+    assets = spark.read.parquet(f"{small_dir}/asset_files.parquet")
+    tags = spark.read.parquet(f"{small_dir}/image_tags.parquet")
+    # Made-up wanted names: one real file name and one that cannot match.
+    name = assets.select("file_name").orderBy("file_name").first()[0]
+    wanted = spark.createDataFrame([(name,), ("no-such-file.tif",)], "wanted string")
+    path = P.write_located_files(P.locate(wanted, assets, tags), str(tmp_path / "located.csv"))
+    rows = {r["wanted"]: r for r in csv.DictReader(open(path, newline="", encoding="utf-8"))}
+    assert rows[name]["found"] == "true" and rows[name]["object_type"] == "page"
+    assert rows["no-such-file.tif"]["file_path"] == "No match found for no-such-file.tif"
+    assert rows["no-such-file.tif"]["title"] == "File not found" and rows["no-such-file.tif"]["source"] == "Folder not found"
