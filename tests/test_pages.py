@@ -101,3 +101,15 @@ def test_located_files_sheet(spark, small_dir, tmp_path):
     assert rows[name]["found"] == "true" and rows[name]["object_type"] == "page"
     assert rows["no-such-file.tif"]["file_path"] == "No match found for no-such-file.tif"
     assert rows["no-such-file.tif"]["title"] == "File not found" and rows["no-such-file.tif"]["source"] == "Folder not found"
+
+
+def test_quarantine_error_table(spark, odd_dir, tmp_path):
+    import csv
+
+    from scriptorium.sources.sinks import write_entries
+
+    q = P.quarantine_folders(spark, odd_dir)
+    path = write_entries(P.rejected_entries(q), str(tmp_path / "errors.csv"))
+    rows = list(csv.reader(open(path, newline="", encoding="utf-8")))
+    assert rows[0] == ["entry"]
+    assert sorted(r[0] for r in rows[1:]) == sorted(r.folder for r in q.where("rejected").collect())
