@@ -275,7 +275,9 @@ def page_manifest(
     TIFF without a Title or Source tag).
     """
     folders = routed_folders(deliveries).where(F.col("route").isNotNull())
-    files = kept_page_files(master_files(folders, assets)).select("folder", "route", "file_id", "file_name")
+    # Only the columns the pages need, and only TIFF pages, go into the join and its de-duplication.
+    pages_only = kept_page_files(assets.select("file_id", "path", "file_name"))
+    files = master_files(folders, pages_only).select("folder", "route", "file_id", "file_name")
     tags = pivot_tags(image_tags).select("file_id", "title", "source")
     tagged = files.join(tags, "file_id", "left")
 
