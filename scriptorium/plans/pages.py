@@ -326,6 +326,21 @@ def build_page_manifest(spark: SparkSession, data_dir: str, prefix: str = "") ->
     return pages
 
 
+def rebuild_changed_manifests(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Page rows of the delivered folders whose files changed after their latest delivery.
+
+    Only those folders' deliveries enter the manifest, so the rebuild reads
+    the inventory and tag dump for them alone (the folder list is small and
+    joined by broadcast); pages are numbered per folder, so the rows equal
+    those of a full manifest for the same folders.
+    """
+    deliveries = read_table(spark, data_dir, "deliveries")
+    changed = folders_changed_after_delivery(spark, data_dir).select("folder")
+    todo = deliveries.join(changed, strip("folder_name") == changed["folder"], "left_semi")
+    pages, _ = page_manifest(todo, read_table(spark, data_dir, "asset_files"), read_table(spark, data_dir, "image_tags"), prefix)
+    return pages
+
+
 def page_manifest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error table of the page manifest: one ``entry`` per failed folder."""
     _, errors = page_manifest(
@@ -760,3 +775,8 @@ SELECT folder, title, row_count,
   row_number() OVER (PARTITION BY folder ORDER BY row_count DESC, title ASC NULLS FIRST)::INTEGER AS rank
 FROM (SELECT folder, title, count(*) AS row_count FROM pages GROUP BY ALL HAVING count(*) > 1)
 """
+
+REBUILD_CHANGED_MANIFESTS_SQL = f"""
+WITH {page_manifest_ctes()}
+SELECT * FROM pages WHERE folder IN (SELECT folder FROM ({FOLDERS_CHANGED_AFTER_DELIVERY_SQL}))
+"""

@@ -30,6 +30,7 @@ CASES = [
     (P.page_manifest_errors, P.PAGE_MANIFEST_ERRORS_SQL),
     (P.delivery_summary, P.DELIVERY_SUMMARY_SQL),
     (P.duplicate_page_titles, P.DUPLICATE_PAGE_TITLES_SQL),
+    (P.rebuild_changed_manifests, P.REBUILD_CHANGED_MANIFESTS_SQL),
 ]
 
 
