@@ -91,8 +91,11 @@ def manifest_pages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def manifest_errors(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The failed folders written so far (column ``entry``)."""
-    return spark.read.parquet(f"{out_dir}/errors").select("entry")
+    """The failed folders written so far (column ``entry``); empty before any folder failed."""
+    try:
+        return spark.read.parquet(f"{out_dir}/errors").select("entry")
+    except Exception:
+        return spark.createDataFrame([], "entry string")
 
 
 def stream_delivery_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
