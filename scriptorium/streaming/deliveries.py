@@ -84,8 +84,9 @@ def manifest_pages(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ", ".join(
         f"{c} {'int' if c == 'item_sequence' else 'string'}" for c in PAGE_COLUMNS
     )
+    # The schema is given so that folder names are read back as text, never inferred as numbers.
     try:
-        return spark.read.parquet(f"{out_dir}/pages").select(*PAGE_COLUMNS)
+        return spark.read.schema(schema).parquet(f"{out_dir}/pages").select(*PAGE_COLUMNS)
     except Exception:
         return spark.createDataFrame([], schema)
 
