@@ -417,12 +417,8 @@ def duplicate_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_values(build_page_manifest(spark, data_dir), "folder", "title")
 
 
-def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery batch: folders delivered, routed, failed, and pages produced."""
-    deliveries = read_table(spark, data_dir, "deliveries")
-    pages, errors = page_manifest(
-        deliveries, read_table(spark, data_dir, "asset_files"), read_table(spark, data_dir, "image_tags")
-    )
+def summarise_deliveries(deliveries: DataFrame, pages: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per delivery batch, from a built manifest: folders delivered, routed, failed and pages produced."""
     batches = deliveries.select(strip("delivery").alias("delivery"), strip("folder_name").alias("folder")).distinct()
     per_folder = pages.groupBy("folder").agg(F.count(F.lit(1)).alias("pages"))
     failed = errors.select(F.col("entry").alias("folder"), F.lit(True).alias("failed"))
@@ -439,16 +435,26 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded image count of each manuscript against the pages delivered for its folder."""
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: folders delivered, routed, failed, and pages produced."""
     deliveries = read_table(spark, data_dir, "deliveries")
-    pages, _ = page_manifest(
+    pages, errors = page_manifest(
         deliveries, read_table(spark, data_dir, "asset_files"), read_table(spark, data_dir, "image_tags")
     )
+    return summarise_deliveries(deliveries, pages, errors)
+
+
+def compare_image_counts(manuscripts: DataFrame, deliveries: DataFrame, pages: DataFrame) -> DataFrame:
+    """Recorded image count of each manuscript against a built manifest's pages for its folder.
+
+    A manuscript matches a delivered folder when its trimmed shelfmark equals
+    the folder's derived shelfmark ignoring case; several folders give
+    several rows.
+    """
     folders = deliveries.select(strip("folder_name").alias("folder")).distinct()
     folders = folders.select("folder", F.lower(folder_to_shelfmark(F.col("folder"))).alias("key"))
     per_folder = pages.groupBy("folder").agg(F.count(F.lit(1)).alias("pages"))
-    ms = read_table(spark, data_dir, "ms_objs").select(
+    ms = manuscripts.select(
         "record_id", F.lower(strip("shelfmark")).alias("key"), strip("image_count").alias("count_text")
     )
     whole = F.when(
@@ -456,12 +462,20 @@ def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract("count_text", r"^([+-]?[0-9]+)", 1).try_cast("int"),
     )
     matched = ms.join(folders, "key").join(per_folder, "folder", "left")
-    recorded = whole.alias("recorded")
     return matched.select(
-        "record_id", "folder", recorded, F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages")
+        "record_id", "folder", whole.alias("recorded"), F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages")
     ).withColumn("agrees", F.when(F.col("recorded").isNotNull(), F.col("recorded") == F.col("pages")))
 
 
+def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded image count of each manuscript against the pages delivered for its folder."""
+    deliveries = read_table(spark, data_dir, "deliveries")
+    pages, _ = page_manifest(
+        deliveries, read_table(spark, data_dir, "asset_files"), read_table(spark, data_dir, "image_tags")
+    )
+    return compare_image_counts(read_table(spark, data_dir, "ms_objs"), deliveries, pages)
+
+
 # --------------------------------------------------------------------------
 # Locating files by name
 # --------------------------------------------------------------------------
