@@ -374,6 +374,60 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(vocab, cond, "left_anti")
 
 
+# --------------------------------------------------------------------------
+# The record hierarchy
+# --------------------------------------------------------------------------
+
+# Parent ARK lists: (child sheet, parent sheet).
+PARENTS = (("layers", "ms_objs"), ("text_units", "layers"))
+
+
+def _ark_items(df: DataFrame, column: str, alias: str) -> DataFrame:
+    """``(record_id, <alias>_pos, <alias>)``: non-blank items of a comma ARK list, trimmed."""
+    return (
+        df.select("record_id", F.posexplode(raw_split(column, ",")).alias("p", "raw"))
+        .select("record_id", (F.col("p") + 1).cast("int").alias("position"), strip("raw").alias(alias))
+        .where(F.col(alias) != "")
+    )
+
+
+def dangling_parent_arks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent ARKs of layers and text units that are the ARK of no manuscript or layer."""
+    parts = []
+    for child, parent in PARENTS:
+        items = _ark_items(read_table(spark, data_dir, child), "parent_arks", "parent_ark")
+        arks = read_table(spark, data_dir, parent).select(strip("item_ark").alias("parent_ark")).distinct()
+        parts.append(items.join(arks, "parent_ark", "left_anti").select(
+            F.lit(child).alias("table_name"), "record_id", "position", "parent_ark"
+        ))
+    return _union(parts)
+
+
+def unreciprocated_layer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layer and text-unit links stated on one side only.
+
+    A layer lists text units by ARK and a text unit lists its parent layers
+    by ARK. A pair named by the layer but not by the text unit gives
+    ``side = 'layer'``; named by the text unit only, ``side = 'text_unit'``.
+    Pairs are matched on trimmed ARKs; records without an ARK are matched by
+    none.
+    """
+    layers = read_table(spark, data_dir, "layers")
+    units = read_table(spark, data_dir, "text_units")
+    layer_ark = layers.select(F.col("record_id").alias("layer_id"), strip("item_ark").alias("layer_ark"))
+    unit_ark = units.select(F.col("record_id").alias("unit_id"), strip("item_ark").alias("unit_ark"))
+    down = _ark_items(layers, "text_unit_arks", "unit_ark").select(F.col("record_id").alias("layer_id"), "unit_ark")
+    down = down.join(layer_ark, "layer_id").select("layer_ark", "unit_ark").distinct()
+    up = _ark_items(units, "parent_arks", "layer_ark").select(F.col("record_id").alias("unit_id"), "layer_ark")
+    up = up.join(unit_ark, "unit_id").select("layer_ark", "unit_ark").distinct()
+    only_down = down.join(up, ["layer_ark", "unit_ark"], "left_anti").withColumn("side", F.lit("layer"))
+    only_up = up.join(down, ["layer_ark", "unit_ark"], "left_anti").withColumn("side", F.lit("text_unit"))
+    return only_down.unionByName(only_up).where(
+        F.col("layer_ark").isNotNull() & (F.col("layer_ark") != "") & F.col("unit_ark").isNotNull()
+        & (F.col("unit_ark") != "")
+    ).select("layer_ark", "unit_ark", "side")
+
+
 # --------------------------------------------------------------------------
 # Duplicates and blanks
 # --------------------------------------------------------------------------
@@ -656,3 +710,30 @@ SELECT table_name, rule, count(*) AS findings, count(DISTINCT record_id) AS reco
 UNION ALL
 SELECT table_name, 'duplicate_ark', count(*), sum(row_count)::BIGINT FROM ({DUPLICATE_ARKS_SQL}) GROUP BY table_name
 """
+
+
+DANGLING_PARENT_ARKS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS table_name, record_id, i::INTEGER AS position, a AS parent_ark
+FROM (SELECT record_id, i, {trimmed('l[i]')} AS a FROM
+  (SELECT record_id, l, unnest(generate_series(1, len(l))) AS i FROM (SELECT record_id, {split('parent_arks')} AS l FROM {c})))
+WHERE a <> '' AND a NOT IN (SELECT {trimmed('item_ark')} FROM {p} WHERE item_ark IS NOT NULL)"""
+    for c, p in PARENTS
+)
+
+
+def _pairs_of(table: str, column: str, self_col: str, other_col: str) -> str:
+    return f"""SELECT DISTINCT {trimmed('t.item_ark')} AS {self_col}, {trimmed('l[i]')} AS {other_col} FROM
+  (SELECT item_ark, l, unnest(generate_series(1, len(l))) AS i FROM (SELECT item_ark, {split(column)} AS l FROM {table})) t
+  WHERE {trimmed('l[i]')} <> ''"""
+
+
+UNRECIPROCATED_LAYER_LINKS_SQL = f"""
+WITH down AS ({_pairs_of('layers', 'text_unit_arks', 'layer_ark', 'unit_ark')}),
+up AS ({_pairs_of('text_units', 'parent_arks', 'unit_ark', 'layer_ark')}),
+d AS (SELECT layer_ark, unit_ark FROM down), u AS (SELECT layer_ark, unit_ark FROM up)
+SELECT layer_ark, unit_ark, 'layer' AS side FROM (SELECT * FROM d EXCEPT SELECT * FROM u)
+  WHERE coalesce(layer_ark, '') <> '' AND coalesce(unit_ark, '') <> ''
+UNION ALL
+SELECT layer_ark, unit_ark, 'text_unit' FROM (SELECT * FROM u EXCEPT SELECT * FROM d)
+  WHERE coalesce(layer_ark, '') <> '' AND coalesce(unit_ark, '') <> ''
+"""

@@ -16,6 +16,8 @@ CASES = [
     (A.bad_sequences, A.BAD_SEQUENCES_SQL),
     (A.validate_portal_records, A.VALIDATE_PORTAL_RECORDS_SQL),
     (A.catalogue_quality_summary, A.CATALOGUE_QUALITY_SUMMARY_SQL),
+    (A.dangling_parent_arks, A.DANGLING_PARENT_ARKS_SQL),
+    (A.unreciprocated_layer_links, A.UNRECIPROCATED_LAYER_LINKS_SQL),
 ]
 
 
