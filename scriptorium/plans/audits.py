@@ -428,6 +428,25 @@ def unreciprocated_layer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("layer_ark", "unit_ark", "side")
 
 
+def vocabulary_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems of the controlled vocabularies: blank ids, ids listed again later, untrimmed labels.
+
+    Copies of a row (same vocabulary and position) count once. An id listed
+    again is reported on every row after its first position, which is the
+    row lookups use.
+    """
+    terms = read_table(spark, data_dir, "terms").dropDuplicates(["vocabulary", "position"])
+    rows = terms.select("vocabulary", "position", strip("term_id").alias("term_id"), F.col("label"))
+    first = rows.where(F.col("term_id") != "").groupBy("vocabulary", "term_id").agg(F.min("position").alias("first"))
+    checked = rows.join(broadcast_if_small(first), ["vocabulary", "term_id"], "left")
+    issues = F.filter(F.array(
+        F.when(F.coalesce(F.col("term_id"), F.lit("")) == "", F.lit("blank_id")),
+        F.when(F.col("position") > F.col("first"), F.lit("repeated_id")),
+        F.when(F.col("label") != strip("label"), F.lit("untrimmed_label")),
+    ), lambda x: x.isNotNull())
+    return checked.select("vocabulary", "position", "term_id", "label", F.explode(issues).alias("issue"))
+
+
 # --------------------------------------------------------------------------
 # Duplicates and blanks
 # --------------------------------------------------------------------------
@@ -737,3 +756,16 @@ UNION ALL
 SELECT layer_ark, unit_ark, 'text_unit' FROM (SELECT * FROM u EXCEPT SELECT * FROM d)
   WHERE coalesce(layer_ark, '') <> '' AND coalesce(unit_ark, '') <> ''
 """
+
+
+VOCABULARY_ISSUES_SQL = f"""
+WITH t AS (SELECT vocabulary, position, {trimmed('term_id')} AS term_id, label FROM
+  (SELECT *, row_number() OVER (PARTITION BY vocabulary, position) AS rn FROM terms) WHERE rn = 1),
+f AS (SELECT vocabulary, term_id, min(position) AS first FROM t WHERE term_id <> '' GROUP BY ALL)
+SELECT t.vocabulary, t.position, t.term_id, t.label, 'blank_id' AS issue FROM t WHERE coalesce(t.term_id, '') = ''
+UNION ALL
+SELECT t.vocabulary, t.position, t.term_id, t.label, 'repeated_id' FROM t JOIN f USING (vocabulary, term_id)
+  WHERE t.position > f.first
+UNION ALL
+SELECT vocabulary, position, term_id, label, 'untrimmed_label' FROM t WHERE label <> {trimmed('label')}
+"""

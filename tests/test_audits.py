@@ -18,6 +18,7 @@ CASES = [
     (A.catalogue_quality_summary, A.CATALOGUE_QUALITY_SUMMARY_SQL),
     (A.dangling_parent_arks, A.DANGLING_PARENT_ARKS_SQL),
     (A.unreciprocated_layer_links, A.UNRECIPROCATED_LAYER_LINKS_SQL),
+    (A.vocabulary_issues, A.VOCABULARY_ISSUES_SQL),
 ]
 
 
