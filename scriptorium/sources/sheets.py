@@ -46,22 +46,43 @@ def scan_keyed_csv(spark: SparkSession, path: str, key: str | None = None) -> Da
     return df
 
 
+def _first_lines(batches):
+    """The first line of each listed file, read in small chunks (the rest of the file is not read)."""
+    import pandas as pd
+    from pyarrow import fs
+
+    for batch in batches:
+        out = []
+        for path in batch["file"]:
+            filesystem, p = fs.FileSystem.from_uri(path)
+            head = b""
+            with filesystem.open_input_stream(p) as fh:
+                while b"\n" not in head:
+                    chunk = fh.read(65536)
+                    if not chunk:
+                        break
+                    head += chunk
+            out.append((path, head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace")))
+        yield pd.DataFrame(out, columns=["file", "header"])
+
+
 def scan_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every CSV under a folder tree, each row tagged with its ``source_file``.
 
-    Files may have different headers: the header line of every file is read
-    first (one small text scan), the files are grouped by header, each group
+    Files may have different headers: the first line of every file is read
+    inside tasks (the files are listed without reading their content), the
+    files are grouped by header, each group
     is read with its own header, and the groups are unioned by column name.
     So a value never lands under another file's column. Hidden files and
     names starting with ``_`` are skipped, as Spark's file sources do. The
     driver holds the distinct headers and their file paths (as Spark's file
     index holds the paths of any read), never rows.
     """
-    heads = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-        .text(root, wholetext=True)
-        .select(F.input_file_name().alias("file"), F.substring_index("value", "\n", 1).alias("header"))
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+        .load(root).select(F.col("path").alias("file"))
     )
+    heads = files.mapInPandas(_first_lines, "file string, header string")
     groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
     parts = []
     for g in groups:
