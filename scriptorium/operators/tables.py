@@ -116,6 +116,11 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str] = {}, constants: Ma
     return df.select(*cols)
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union-all of frames with the same columns, aligned by name."""
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def union_sheets(sheets: Sequence[DataFrame]) -> DataFrame:
     """Union-all of sheets aligned by column name; a column absent from a sheet is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sheets)

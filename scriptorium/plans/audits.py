@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import SEP, is_blank, raw_split, strip
 from scriptorium.operators.assets import number_within_groups
+from scriptorium.operators.tables import union_all
 from scriptorium.operators.vocabulary import vocabulary_terms
 from scriptorium.plans.sqltext import blank, item, split, trimmed
 from scriptorium.session import broadcast_if_small
@@ -123,12 +124,6 @@ SEQUENCE_LISTS: tuple[tuple[str, str, str, str | None], ...] = (
 )
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 # --------------------------------------------------------------------------
 # Columns
@@ -198,14 +193,14 @@ def dangling_links(spark: SparkSession, data_dir: str, links: Sequence[tuple[str
     by_source: dict[str, list[tuple[str, str]]] = {}
     for source, column, target in links:
         by_source.setdefault(source, []).append((column, target))
-    items = _union([
+    items = union_all([
         read_table(spark, data_dir, source).select(
             F.lit(source).alias("source_table"), "record_id",
             F.explode(F.concat(*[_link_item_array(c, t) for c, t in cols])).alias("l"),
         ).select("source_table", "record_id", "l.link_column", "l.target_table", "l.position", "l.target_id")
         for source, cols in by_source.items()
     ])
-    keys = _union([
+    keys = union_all([
         read_table(spark, data_dir, t).select(F.lit(t).alias("target_table"), F.col("record_id").alias("target_id"))
         for t in sorted({t for _, _, t in links})
     ]).distinct()
@@ -247,7 +242,7 @@ def misaligned_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     for tables, cols in LIST_GROUPS:
         for t in tables:
             by_table.setdefault(t, []).append(cols)
-    return _union([misaligned(read_table(spark, data_dir, t), t, groups) for t, groups in by_table.items()])
+    return union_all([misaligned(read_table(spark, data_dir, t), t, groups) for t, groups in by_table.items()])
 
 
 # --------------------------------------------------------------------------
@@ -318,7 +313,7 @@ def bad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         for t, lists in by_table.items()
     ]
     parts.append(witness_breaches(read_table(spark, data_dir, "text_units"), read_table(spark, data_dir, "work_witnesses")))
-    return _union(parts)
+    return union_all(parts)
 
 
 # --------------------------------------------------------------------------
@@ -365,7 +360,7 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     by_table: dict[str, list] = {}
     for t, ids, labels, voc, is_list in TERM_LISTS:
         by_table.setdefault(t, []).append((ids, labels, voc, is_list))
-    pairs = _union([term_pairs(read_table(spark, data_dir, t), t, lists) for t, lists in by_table.items()])
+    pairs = union_all([term_pairs(read_table(spark, data_dir, t), t, lists) for t, lists in by_table.items()])
     cond = (
         (pairs["vocabulary"] == vocab["vocabulary"])
         & (pairs["term_id"] == vocab["v_id"])
@@ -400,7 +395,7 @@ def dangling_parent_arks(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(items.join(arks, "parent_ark", "left_anti").select(
             F.lit(child).alias("table_name"), "record_id", "position", "parent_ark"
         ))
-    return _union(parts)
+    return union_all(parts)
 
 
 def unreciprocated_layer_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +458,7 @@ def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:
 
 def duplicate_arks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet, ARK values on more than one row, ranked by count."""
-    dups = _union([duplicate_values(read_table(spark, data_dir, t), t, "item_ark") for t in ("ms_objs", "layers", "text_units")])
+    dups = union_all([duplicate_values(read_table(spark, data_dir, t), t, "item_ark") for t in ("ms_objs", "layers", "text_units")])
     ranked = number_within_groups(
         dups, "table_name", [F.col("row_count").desc(), F.col("item_ark").asc_nulls_first()], "rank"
     )
@@ -472,7 +467,7 @@ def duplicate_arks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_missing_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of layers, text units and paracontents whose label is null."""
-    return _union([
+    return union_all([
         read_table(spark, data_dir, t).where(F.col("label").isNull()).select(
             F.lit(t).alias("table_name"), "record_id", "label"
         )
@@ -487,7 +482,7 @@ def rows_missing_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit findings counted per sheet and rule."""
-    rows = _union([
+    rows = union_all([
         dangling_links(spark, data_dir).select(
             F.col("source_table").alias("table_name"), F.lit("dangling").alias("rule"), "record_id",
             F.lit(1).cast("bigint").alias("weight"),
@@ -501,7 +496,7 @@ def catalogue_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = rows.groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).alias("findings"), F.count_distinct("record_id").alias("records")
     )
-    dups = _union([duplicate_values(read_table(spark, data_dir, t), t, "item_ark") for t in ("ms_objs", "layers", "text_units")])
+    dups = union_all([duplicate_values(read_table(spark, data_dir, t), t, "item_ark") for t in ("ms_objs", "layers", "text_units")])
     dup_summary = dups.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("findings"), F.sum("row_count").cast("bigint").alias("records")
     ).select("table_name", F.lit("duplicate_ark").alias("rule"), "findings", "records")

@@ -23,6 +23,7 @@ from scriptorium.functions.lists import (
 )
 from scriptorium.functions.text import iso_bounds, normalize_whitespace
 from scriptorium.operators.nesting import explode_slots
+from scriptorium.operators.tables import union_all
 from scriptorium.operators.vocabulary import term_lookup
 from scriptorium.plans.sqltext import item, items, kept, nested, trimmed
 from scriptorium.sources.catalogue import read_table
@@ -35,12 +36,6 @@ DEFAULT_IMAGE_RIGHTS = ""
 DEFAULT_RUN_TIME = "1970-01-01T00:00:00Z"
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def _tagged(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("table_name", F.lit(table))
@@ -83,7 +78,7 @@ def associated_names(spark: SparkSession, data_dir: str) -> DataFrame:
         name_entries(_tagged(read_table(spark, data_dir, t), t), roles)
         for t in ("ms_objs", "layers", "paracontents")
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def date_entries(df: DataFrame) -> DataFrame:
@@ -108,7 +103,7 @@ def date_entries(df: DataFrame) -> DataFrame:
 
 def associated_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated associations of manuscripts and layers."""
-    return _union([date_entries(_tagged(read_table(spark, data_dir, t), t)) for t in ("ms_objs", "layers")])
+    return union_all([date_entries(_tagged(read_table(spark, data_dir, t), t)) for t in ("ms_objs", "layers")])
 
 
 def layer_ink_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +224,7 @@ def description_provenance(
     spark: SparkSession, data_dir: str, default_rights: str = DEFAULT_METADATA_RIGHTS
 ) -> DataFrame:
     """Description programs of manuscripts, layers and text units with metadata rights."""
-    return _union([
+    return union_all([
         provenance_entries(_tagged(read_table(spark, data_dir, t), t), default_rights)
         for t in ("ms_objs", "layers", "text_units")
     ])
@@ -259,7 +254,7 @@ def change_log_entries(spark: SparkSession, data_dir: str, run_time: str = DEFAU
     time of the export run; the default is a fixed stamp so that reruns
     give identical output.
     """
-    return _union([
+    return union_all([
         change_entries(_tagged(read_table(spark, data_dir, t), t), run_time)
         for t in ("ms_objs", "layers", "text_units")
     ])
@@ -396,7 +391,7 @@ def identifier_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.substring_index("ark", "/", -1).alias("last_suffix"),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def normalize_whitespace_cells(spark: SparkSession, data_dir: str) -> DataFrame:

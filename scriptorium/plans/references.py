@@ -20,18 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import SEP, as_int, blank_to_null, raw_split, split_items, split_kept, strip
+from scriptorium.operators.tables import union_all
 from scriptorium.operators.vocabulary import term_labels
 from scriptorium.plans.audits import link_items
 from scriptorium.plans.sqltext import as_int as as_int_sql, blank, item, items, kept, split, trimmed
 from scriptorium.sources.catalogue import read_table
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def sorted_slots(n: Column, key: Column, members: dict[str, Column]) -> Column:
     """Slots ``0..n-1`` with their members, sorted by an integer key; missing keys last, ties by slot.
@@ -166,7 +161,7 @@ BIB_COLUMNS = (
 def resolve_bibliography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full citations of every record's bibliography links, in link order, dangling links dropped."""
     bibs = _bib_fields(read_table(spark, data_dir, "bibs"))
-    links = _union([
+    links = union_all([
         link_items(read_table(spark, data_dir, t), "bib_ids").select(
             F.lit(t).alias("table_name"), "record_id", F.col("position").alias("link_pos"), F.col("target_id").alias("bib_id")
         )
