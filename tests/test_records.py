@@ -104,3 +104,19 @@ def test_origin_dates_come_first(spark, data_dir):
     for rid, doc in docs.items():
         want = [v for _, _, v in sorted(flat.get(rid, []))]
         assert [d.get("value") for d in doc.get("assoc_date", [])] == want, rid
+
+
+def test_fixed_role_and_inline_excerpt_builders(spark):
+    # Made-up witness and manuscript cells.
+    df = spark.createDataFrame(
+        [("Yuhanna|~||~|Mark", "ark:/1,,ark:/3,ark:/4", "Incipit text", " "), (None, None, None, "Explicit")],
+        "scribes string, scribe_arks string, incipit string, explicit string",
+    )
+    rows = df.select(
+        R.fixed_role_entries("scribes", "scribe_arks", "scribe", "Scribe").alias("s"),
+        R.inline_excerpts("incipit", "explicit").alias("x"),
+    ).collect()
+    first = [(e.id, e.value, e.role.id) for e in rows[0].s]
+    assert first == [("ark:/1", "Yuhanna", "scribe"), ("ark:/3", "Mark", "scribe"), ("ark:/4", None, "scribe")]
+    assert [(e.type.id, e.as_written) for e in rows[0].x] == [("incipit", "Incipit text")]
+    assert rows[1].s == [] and [(e.type.id, e.as_written) for e in rows[1].x] == [("explicit", "Explicit")]
