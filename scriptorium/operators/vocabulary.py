@@ -105,16 +105,17 @@ def _lookup(m: Column):
 
 
 def term_labels(
-    df: DataFrame, terms: DataFrame, keys: Sequence[str], columns: Sequence[tuple[str, str, str]], sep: str = SEP
+    df: DataFrame, terms: DataFrame, key: str, columns: Sequence[tuple[str, str, str]], sep: str = SEP
 ) -> DataFrame:
-    """Replace comma id lists by ``sep``-joined labels in list order.
-
-    ``columns`` holds ``(id column, vocabulary, output column)``. Ids are
-    trimmed, blanks dropped; unknown ids are skipped; repeats are kept; an
-    empty result is ``""``. The term list is a small fixed table, so it is
-    normally inlined as literal maps and the job needs no shuffle at all;
-    a term list too large for that is joined instead (one broadcast or
-    shuffle join and one ordered regroup).
+    """Add label columns for comma id lists: labels joined with ``sep`` in list order.
+
+    ``columns`` holds ``(id column, vocabulary, output column)``; ``key`` is a
+    column that identifies a row. Ids are trimmed, blanks dropped; unknown ids
+    are skipped; repeats are kept; an empty result is ``""``. All columns of
+    ``df`` are kept. The term list is a small fixed table, so it is normally
+    inlined as literal maps and the job needs no shuffle at all; a term list
+    too large for that is joined instead (one broadcast or shuffle join, one
+    ordered regroup by ``key`` and a join back on it).
     """
     maps = _label_maps(terms, [v for _, v, _ in columns])
     if maps is not None:
@@ -125,21 +126,21 @@ def term_labels(
             ).alias(name)
             for c, voc, name in columns
         ]
-        return df.select(*keys, *out)
+        return df.select("*", *out)
     labels = first_labels(terms)
     parts = None
     for c, voc, name in columns:
         part = df.select(
-            *keys, F.lit(name).alias("__out"), F.lit(voc).alias("vocabulary"),
+            F.col(key).alias("__key"), F.lit(name).alias("__out"), F.lit(voc).alias("vocabulary"),
             F.posexplode(split_kept(c)).alias("__i", "term_id"),
         )
         parts = part if parts is None else parts.unionByName(part)
     joined = parts.join(broadcast_if_small(labels), ["vocabulary", "term_id"]).where(F.col("label").isNotNull())
-    grouped = joined.groupBy(*keys, "__out").agg(
+    grouped = joined.groupBy("__key", "__out").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("__i", "label"))), lambda s: s["label"]), sep).alias("__v")
     )
-    wide = grouped.groupBy(*keys).pivot("__out", [n for _, _, n in columns]).agg(F.first("__v"))
-    base = df.select(*keys)
-    return base.join(wide, list(keys), "left").select(
-        *keys, *[F.coalesce(F.col(n), F.lit("")).alias(n) for _, _, n in columns]
+    wide = grouped.groupBy("__key").pivot("__out", [n for _, _, n in columns]).agg(F.first("__v"))
+    out = df.join(wide, df[key].eqNullSafe(wide["__key"]), "left")
+    return out.select(
+        *[df[c] for c in df.columns], *[F.coalesce(wide[n], F.lit("")).alias(n) for _, _, n in columns]
     )

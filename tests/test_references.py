@@ -28,11 +28,14 @@ def test_matches_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
-def test_term_labels_join_path_equals_inline_path(spark, small_dir, monkeypatch):
-    inline = R.resolve_term_labels(spark, small_dir).collect()
+def test_term_labels_join_path_equals_inline_path(spark, data_dir, monkeypatch):
+    from scriptorium.plans import sheets
+
+    inline = R.resolve_term_labels(spark, data_dir).collect()
+    export = sheets.export_catalogue_sheet(spark, data_dir).collect()
     monkeypatch.setattr(V, "MAX_INLINE_TERMS", 0)
-    joined = R.resolve_term_labels(spark, small_dir).collect()
-    assert sorted(inline) == sorted(joined)
+    assert sorted(inline) == sorted(R.resolve_term_labels(spark, data_dir).collect())
+    assert sorted(export) == sorted(sheets.export_catalogue_sheet(spark, data_dir).collect())
 
 
 def test_related_manuscripts_cells(spark, tmp_path):
