@@ -112,26 +112,42 @@ def _xmp_value(xmp: str, name: str) -> str | None:
 
 
 def tiff_header_tags(read) -> dict:
-    """Title, source and description from a TIFF header, using ``read(offset, size) -> bytes``."""
-    head = read(0, 8)
+    """Title, source and description from a TIFF header, using ``read(offset, size) -> bytes``.
+
+    Classic TIFF (4-byte offsets) and BigTIFF (8-byte offsets) are read, in
+    either byte order; only the first image directory is looked at.
+    """
+    head = read(0, 16)
     if head[:2] == b"II":
         order = "<"
     elif head[:2] == b"MM":
         order = ">"
     else:
         raise ValueError("not a TIFF file")
-    if struct.unpack(order + "H", head[2:4])[0] != 42:
-        raise ValueError("not a classic TIFF file")
-    ifd = struct.unpack(order + "I", head[4:8])[0]
-    count = struct.unpack(order + "H", read(ifd, 2))[0]
-    entries = read(ifd + 2, 12 * count)
+    version = struct.unpack(order + "H", head[2:4])[0]
+    if version == 42:
+        ifd = struct.unpack(order + "I", head[4:8])[0]
+        count = struct.unpack(order + "H", read(ifd, 2))[0]
+        size, layout, first = 12, "HHI4s", ifd + 2
+    elif version == 43:
+        ifd = struct.unpack(order + "Q", head[8:16])[0]
+        count = struct.unpack(order + "Q", read(ifd, 8))[0]
+        size, layout, first = 20, "HHQ8s", ifd + 8
+    else:
+        raise ValueError(f"unknown TIFF version {version}")
+    entries = read(first, size * count)
     found = {}
     for k in range(count):
-        tag, typ, n, value = struct.unpack(order + "HHI4s", entries[12 * k: 12 * k + 12])
+        tag, typ, n, value = struct.unpack(order + layout, entries[size * k: size * k + size])
         if tag not in (IMAGE_DESCRIPTION, XMP_PACKET):
             continue
-        size = n  # ASCII (2) and BYTE/UNDEFINED (1, 7) values are one byte per item
-        data = value[:size] if size <= 4 else read(struct.unpack(order + "I", value)[0], size)
+        # ASCII (2) and BYTE/UNDEFINED (1, 7) values take one byte per item; short values sit inline.
+        inline = len(value)
+        if n <= inline:
+            data = value[:n]
+        else:
+            offset = struct.unpack(order + ("I" if inline == 4 else "Q"), value)[0]
+            data = read(offset, n)
         found[tag] = data
     description = found.get(IMAGE_DESCRIPTION, b"").split(b"\x00", 1)[0].decode("utf-8", "replace") or None
     xmp = found.get(XMP_PACKET, b"").decode("utf-8", "replace")

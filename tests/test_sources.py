@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,28 @@ def test_json_records_round_trip(spark, data_dir, tmp_path):
     (tmp_path / "works" / "readme.txt").write_text("not a record", encoding="utf-8")
     got = {(r.file_name, r.record_kind, r.body) for r in S.scan_json_records(spark, str(tmp_path)).collect()}
     assert got == {(r.file_name, r.record_kind, r.body) for r in records}
+
+
+def _bigtiff(description: bytes, xmp: bytes, order: str = "<") -> bytes:
+    # A made-up minimal BigTIFF header with two tags stored out of line.
+    mark = b"II" if order == "<" else b"MM"
+    head = mark + struct.pack(order + "HHHQ", 43, 8, 0, 16)
+    entries = [(270, 2, description), (700, 1, xmp)]
+    data_at = 16 + 8 + 20 * len(entries) + 8
+    ifd = struct.pack(order + "Q", len(entries))
+    blobs = b""
+    for tag, typ, blob in entries:
+        ifd += struct.pack(order + "HHQQ", tag, typ, len(blob), data_at + len(blobs))
+        blobs += blob
+    return head + ifd + struct.pack(order + "Q", 0) + blobs
+
+
+def test_bigtiff_headers_in_both_byte_orders():
+    from scriptorium.sources.images import tiff_header_tags
+
+    xmp = (b'<x:xmpmeta><rdf:RDF><rdf:Description><dc:title><rdf:Alt><rdf:li xml:lang="x-default">Codex 1 f. 2r'
+           b"</rdf:li></rdf:Alt></dc:title><dc:source>Box &amp; 1</dc:source></rdf:Description></rdf:RDF></x:xmpmeta>")
+    for order in "<>":
+        blob = _bigtiff(b"A long description\x00", xmp, order)
+        tags = tiff_header_tags(lambda off, n, b=blob: b[off:off + n])
+        assert tags == {"title": "Codex 1 f. 2r", "source": "Box & 1", "description": "A long description"}
