@@ -158,3 +158,53 @@ def test_name_and_column_forms_of_cell_rules_agree(spark, cells):
     for r in rows:
         for i in range(0, len(pairs) * 2, 2):
             assert r[i] == r[i + 1]
+
+
+def _prune(v):
+    """The pruning rule in plain Python: no nulls, empty lists or empty objects; '' dropped from lists only."""
+    if isinstance(v, dict):
+        out = {k: _prune(x) for k, x in v.items()}
+        out = {k: x for k, x in out.items() if x is not None}
+        return out or None
+    if isinstance(v, list):
+        out = [_prune(x) for x in v]
+        out = [x for x in out if x is not None and x != ""]
+        return out or None
+    return v
+
+
+TEXT = st.one_of(st.none(), st.sampled_from(["", "a", "b c"]))
+INNER = st.fixed_dictionaries({"x": TEXT, "y": st.one_of(st.none(), st.lists(TEXT, max_size=3))})
+DOC = st.fixed_dictionaries({
+    "a": TEXT,
+    "b": st.one_of(st.none(), st.lists(TEXT, max_size=3)),
+    "c": st.one_of(st.none(), st.lists(st.one_of(st.none(), INNER), max_size=3)),
+    "d": st.one_of(st.none(), st.booleans()),
+    "e": st.one_of(st.none(), st.fixed_dictionaries({"p": TEXT})),
+})
+
+
+@settings(max_examples=15, deadline=None)
+@given(docs=st.lists(DOC, min_size=1, max_size=8))
+def test_pruning_equals_its_rule(spark, docs):
+    import json
+
+    from scriptorium.operators.documents import pruned_json
+
+    schema = ("v struct<a:string,b:array<string>,c:array<struct<x:string,y:array<string>>>,d:boolean,"
+              "e:struct<p:string>>")
+    df = spark.createDataFrame([(d,) for d in docs], schema)
+    got = [json.loads(r[0]) if r[0] is not None else None for r in df.select(pruned_json(df, "v")).collect()]
+    want = [_prune(d) for d in docs]
+    assert [g or None for g in got] == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(cases=st.lists(st.lists(st.one_of(st.none(), st.integers(-3, 3)), max_size=6), min_size=1, max_size=8))
+def test_slot_ordering_equals_sorting(spark, cases):
+    from scriptorium.plans.references import sorted_slots
+
+    df = spark.createDataFrame([(c,) for c in cases], "k array<int>")
+    got = [[s.pos for s in r[0]] for r in df.select(sorted_slots(F.size("k"), F.col("k"), {})).collect()]
+    want = [sorted(range(len(c)), key=lambda i, c=c: (c[i] is None, c[i] if c[i] is not None else 0, i)) for c in cases]
+    assert got == want
