@@ -208,3 +208,30 @@ def test_slot_ordering_equals_sorting(spark, cases):
     got = [[s.pos for s in r[0]] for r in df.select(sorted_slots(F.size("k"), F.col("k"), {})).collect()]
     want = [sorted(range(len(c)), key=lambda i, c=c: (c[i] is None, c[i] if c[i] is not None else 0, i)) for c in cases]
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.lists(st.one_of(st.none(), st.text("ab", max_size=2)), max_size=4),
+                            st.lists(st.one_of(st.none(), st.text("xy", max_size=2)), max_size=4)), min_size=1, max_size=8),
+    keep_empty=st.booleans(),
+    by_first=st.booleans(),
+)
+def test_explode_slots_equals_zipping(spark, rows, keep_empty, by_first):
+    from scriptorium.operators.nesting import explode_slots
+
+    data = [(str(i), a, b) for i, (a, b) in enumerate(rows)]
+    df = spark.createDataFrame(data, "record_id string, a array<string>, b array<string>")
+    count = F.size("a") if by_first else None
+    got = sorted(
+        tuple(r) for r in explode_slots(df, ["record_id"], {"a": F.col("a"), "b": F.col("b")}, count=count,
+                                        keep_empty=keep_empty).collect()
+    )
+    want = []
+    for rid, a, b in data:
+        n = len(a) if by_first else max(len(a), len(b))
+        for i in range(n):
+            want.append((rid, i + 1, a[i] if i < len(a) else None, b[i] if i < len(b) else None))
+        if n == 0 and keep_empty:
+            want.append((rid, 0, None, None))
+    assert got == sorted(want, key=lambda t: (t[0], t[1]))
