@@ -565,6 +565,12 @@ def smallest_containing_path(wanted: DataFrame, paths: DataFrame) -> DataFrame:
     slashed = wanted.where(F.col("wanted").contains("/"))
     if slashed.limit(1).count() > 0:
         by_seg = by_seg.unionByName(containing(slashed, paths.select("path"), "path", allow_slash=True))
+    # The empty name lies inside every path: its answer is the smallest path of all (one value).
+    empty = wanted.where(F.col("wanted") == "")
+    if empty.limit(1).count() > 0:
+        smallest = paths.agg(F.min("path")).first()[0]
+        if smallest is not None:
+            by_seg = by_seg.unionByName(empty.select("wanted", F.lit(smallest).alias("path")))
     return by_seg.groupBy("wanted").agg(F.min("path").alias("path"))
 
 

@@ -83,7 +83,7 @@ SEGMENT = st.text(alphabet="ab._", min_size=1, max_size=12)
 @given(
     paths=st.lists(st.lists(SEGMENT, min_size=1, max_size=4).map(lambda s: "/" + "/".join(s)), min_size=1, max_size=25,
                    unique=True),
-    names=st.lists(st.text(alphabet="ab._/", min_size=1, max_size=14), min_size=1, max_size=25, unique=True),
+    names=st.lists(st.text(alphabet="ab._/", min_size=0, max_size=14), min_size=1, max_size=25, unique=True),
 )
 def test_smallest_containing_path_equals_brute_force(spark, paths, names):
     from scriptorium.plans.pages import smallest_containing_path
