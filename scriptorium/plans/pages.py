@@ -351,21 +351,33 @@ def page_manifest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors
 
 
+# Column headers of the page sheet that ingest reads, in the order it expects them.
+PAGE_SHEET_HEADERS = (
+    "File Name", "Item Sequence", "Visibility", "Title", "IIIF Range", "viewingHint", "Parent ARK", "Item ARK",
+    "Object Type", "Rights.statementLocal", "Source",
+)
+
+
 def page_sheet(pages: DataFrame, rights: str = "", visibility: str = "public") -> DataFrame:
-    """The page sheet as written for ingest: manifest columns plus the constant columns."""
-    return pages.select(
-        *PAGE_COLUMNS,
-        F.lit(visibility).alias("visibility"),
-        F.lit("Page").alias("object_type"),
-        F.lit(rights).alias("rights"),
+    """The page sheet as written for ingest: the folder key, then the ingest headers in order.
+
+    ``File Name`` is the page's storage path; ``Parent ARK`` and ``Item ARK``
+    are left empty for ingest to assign; the object type is ``Page``.
+    """
+    values = (
+        F.col("file_path"), F.col("item_sequence"), F.lit(visibility), F.col("title"), F.col("iiif_range"),
+        F.col("viewing_hint"), F.lit(""), F.lit(""), F.lit("Page"), F.lit(rights), F.col("source"),
     )
+    return pages.select("folder", *[v.alias(h) for v, h in zip(values, PAGE_SHEET_HEADERS)])
 
 
 def write_page_manifest(
     pages: DataFrame, errors: DataFrame, folder: str, rights: str = "", visibility: str = "public"
 ) -> DataFrame:
     """Write one page-sheet CSV per folder under ``<folder>/pages`` and the error table ``<folder>/errors.csv``."""
-    written = write_split_by_key(page_sheet(pages, rights, visibility), "folder", f"{folder.rstrip('/')}/pages", ["item_sequence"])
+    written = write_split_by_key(
+        page_sheet(pages, rights, visibility), "folder", f"{folder.rstrip('/')}/pages", [F.col("`Item Sequence`")]
+    )
     write_entries(errors, f"{folder.rstrip('/')}/errors.csv")
     return written
 
@@ -384,7 +396,7 @@ def split_pages_by_folder(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     folder = out_dir or new_output_dir(spark, "pages")
     write_page_manifest(pages, errors, folder)
-    sheet_schema = ", ".join(f"{c} string" for c in page_sheet(pages).columns)
+    sheet_schema = ", ".join(f"`{c}` string" for c in page_sheet(pages).columns)
     back = (
         spark.read.schema(sheet_schema).options(header="true", escape='"', multiLine="true")
         .csv(f"{folder.rstrip('/')}/pages/*.csv")

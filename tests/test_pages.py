@@ -83,8 +83,9 @@ def test_page_files_round_trip(spark, small_dir, tmp_path):
     first = sorted(want)[0]
     with open(f"{out}/pages/{first[1]}", newline="", encoding="utf-8") as fh:
         rows = list(csv.DictReader(fh))
-    assert [int(r["item_sequence"]) for r in rows] == list(range(1, len(rows) + 1))
-    assert {r["object_type"] for r in rows} == {"Page"}
+    assert list(rows[0]) == ["folder", *P.PAGE_SHEET_HEADERS]
+    assert [int(r["Item Sequence"]) for r in rows] == list(range(1, len(rows) + 1))
+    assert {r["Object Type"] for r in rows} == {"Page"}
     with open(f"{out}/errors.csv", newline="", encoding="utf-8") as fh:
         assert next(csv.reader(fh)) == ["entry"]
 
