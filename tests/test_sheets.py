@@ -78,8 +78,14 @@ def test_written_sheets_are_fully_quoted(spark, small_dir, tmp_path):
     rows = list(csv.DictReader(open(path, newline="", encoding="utf-8")))
     assert [int(r["sort_rank"]) for r in rows] == list(range(1, len(rows) + 1))
     assert all(line.startswith('"') for line in lines[1:] if line)
-    works = S.write_works_sheet(S.build_works_sheet(spark, small_dir), str(tmp_path))
+    folders = S.delivered_folders(spark.read.parquet(f"{small_dir}/deliveries.parquet"))
+    ingest = S.works_ingest_sheet(folders, spark.read.parquet(f"{small_dir}/workbook.parquet"), "Abbey ", None)
+    works = S.write_works_sheet(ingest, str(tmp_path))
     assert works.endswith("/works.csv")
+    rows = list(csv.DictReader(open(works, newline="", encoding="utf-8")))
+    assert list(rows[0]) == list(S.WORKS_SHEET_HEADERS)
+    assert len(rows) == folders.count() and all(r["Shelfmark"].startswith("Abbey ") for r in rows)
+    assert {r["Object Type"] for r in rows} == {"Work"}
     vocab = S.write_vocabularies(S.vocabulary_lists(spark, small_dir), str(tmp_path / "vocab"))
     files = glob.glob(f"{vocab}/vocabulary=*/part-*")
     assert files and all(isinstance(json.loads(open(f).read().strip().splitlines()[0]), list) for f in files)
