@@ -33,10 +33,22 @@ IMAGE_DESCRIPTION = 270
 XMP_PACKET = 700
 
 
+# Hadoop's names for object-store schemes, and the names PyArrow knows them by.
+_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A Spark/Hadoop path as PyArrow's filesystem layer names it."""
+    for hadoop, arrow in _SCHEMES.items():
+        if uri.startswith(hadoop):
+            return arrow + uri[len(hadoop):]
+    return uri
+
+
 def _filesystem(uri: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

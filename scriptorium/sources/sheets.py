@@ -51,10 +51,12 @@ def _first_lines(batches):
     import pandas as pd
     from pyarrow import fs
 
+    from scriptorium.sources.images import arrow_uri
+
     for batch in batches:
         out = []
         for path in batch["file"]:
-            filesystem, p = fs.FileSystem.from_uri(path)
+            filesystem, p = fs.FileSystem.from_uri(arrow_uri(path))
             head = b""
             with filesystem.open_input_stream(p) as fh:
                 while b"\n" not in head:
