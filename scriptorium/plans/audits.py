@@ -689,8 +689,9 @@ _TERM_OK = "list_sort(json_keys({j})) = ['id', 'label']"
 
 VALIDATE_PORTAL_RECORDS_SQL = f"""
 WITH r AS (SELECT file_name, record_kind, body, json_valid(body) AS ok FROM portal_records),
-k AS (SELECT file_name, record_kind, body,
-        CASE WHEN json_type(body) = 'OBJECT' THEN json_keys(body) ELSE []::VARCHAR[] END AS keys FROM r WHERE ok)
+k AS (SELECT file_name, record_kind, jb AS body,
+        CASE WHEN json_type(jb) = 'OBJECT' THEN json_keys(jb) ELSE []::VARCHAR[] END AS keys
+      FROM (SELECT *, CASE WHEN ok THEN body ELSE '{{}}' END AS jb FROM r) WHERE ok)
 SELECT file_name, record_kind, 'parse' AS rule, NULL AS detail FROM r WHERE NOT ok
 UNION ALL
 SELECT file_name, record_kind, 'required', q FROM (SELECT *, unnest({_list_sql(REQUIRED_KEYS)}) AS q FROM k)
