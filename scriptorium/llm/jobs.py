@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import credentials, mixing, packing, quality, simhash
+from scriptorium.llm import credentials, mixing, packing, quality, rendering, simhash, urls, warc
+from scriptorium.session import new_output_dir
 from scriptorium.sources.catalogue import read_table
 
 #: Tokenizer file, in the folder that the environment variable TOKENIZER_DIR names.
@@ -63,3 +64,20 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's url, by rule or by the trust in its host."""
+    return urls.judge(read_table(spark, data_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and list what they hold."""
+    folder = new_output_dir(spark, "archive")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return warc.page_digests(warc.read_archive(spark, folder))
+
+
+def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return rendering.render(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
