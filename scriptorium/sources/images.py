@@ -33,8 +33,8 @@ IMAGE_DESCRIPTION = 270
 XMP_PACKET = 700
 
 
-# Hadoop's names for object-store schemes, and the names PyArrow knows them by.
-_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
+# Hadoop's names for stores, and the names PyArrow knows them by.
+_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "file:///": "file:///", "file:/": "file:///"}
 
 
 def arrow_uri(uri: str) -> str:
