@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import credentials, mixing, packing, quality, rendering, simhash, urls, warc
+from scriptorium.llm import credentials, mixing, packing, quality, rendering, simhash, urls, vectors, warc
 from scriptorium.session import new_output_dir
 from scriptorium.sources.catalogue import read_table
 
@@ -81,3 +81,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return rendering.render(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
