@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import credentials, mixing, packing, quality, rendering, simhash, urls, vectors, warc
+from scriptorium.llm import credentials, mixing, packing, passages, quality, rendering, simhash, urls, vectors, warc
 from scriptorium.session import new_output_dir
 from scriptorium.sources.catalogue import read_table
 
@@ -86,3 +86,9 @@ def render_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document loses to passages that occur earlier, and a digest of what stays."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
