@@ -25,9 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scriptorium.llm.steps import saved
+
 PASSAGE = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
@@ -83,20 +85,23 @@ def _batch(schema: pa.Schema, *columns: np.ndarray | pa.Array) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-_ANCHORS = pa.schema([("anchor", pa.int64()), ("spread", pa.int32()), ("row_key", pa.int64()), ("at", pa.int32())])
+_ANCHORS = pa.schema([("anchor", pa.int64()), ("row_key", pa.int64()), ("at", pa.int32())])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors at cover positions. ``spread`` is 0 for one not seen in this chunk, else it scatters the row."""
+    """Anchors at cover positions.
+
+    One that repeats within the chunk is known to: its position is written as
+    ``-1 - at``, and all but the first get a random value in place of the hash.
+    """
     for chunk in (c for batch in batches for c in _chunks(batch)):
         hashes, owner, position = _hashed(chunk["text"])
         at = _starts(owner, ANCHOR)
         at = at[np.isin(position[at] % PERIOD, COVER)]
-        anchor = _rolled(hashes, ANCHOR, _BASES[0])[at].view(np.int64)
+        anchor, place = _rolled(hashes, ANCHOR, _BASES[0])[at].view(np.int64), position[at]
         later = _later(anchor)
-        repeated = np.isin(anchor, anchor[later])
-        spread = np.where(later, at + 1, np.where(repeated, -1, 0))
-        yield _batch(_ANCHORS, anchor, spread, chunk["row_key"].to_numpy()[owner[at]], position[at])
+        place = np.where(np.isin(anchor, anchor[later]), -1 - place, place)
+        yield _batch(_ANCHORS, np.where(later, anchor ^ (at + 1), anchor), chunk["row_key"].to_numpy()[owner[at]], place)
 
 
 _WINDOWS = pa.schema(
@@ -108,7 +113,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows around repeated anchors.
 
     Those with an equal one earlier in the chunk are removed for certain and
-    leave as runs (``run`` > 0); the others (``run`` = 0) are compared later.
+    leave as runs (``run`` > 0) with a random hash; the others (``run`` = 0)
+    are compared with the rest of the corpus.
     """
     for chunk in (c for batch in batches for c in _chunks(batch)):
         hashes, owner, position = _hashed(chunk["text"])
@@ -155,11 +161,12 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, removed, kept = [], [], []
         for text, runs in zip(chunk["text"].to_pylist(), chunk["runs"]):
             words = text.split()
-            if runs.is_valid:
+            if runs.is_valid and len(words) >= PASSAGE:
                 gone = np.zeros(len(words) + 1, np.int32)
-                starts, lengths = (runs.values.field(n).to_numpy() for n in ("at", "run"))
+                packed = runs.values.to_numpy()
+                starts, lengths = packed >> 32, np.minimum(packed & 0xFFFFFFFF, len(words))
                 np.add.at(gone, starts, 1)
-                np.add.at(gone, starts + np.maximum(lengths, 1) + PASSAGE - 1, -1)
+                np.add.at(gone, np.minimum(starts + np.maximum(lengths, 1) + PASSAGE - 1, len(words)), -1)
                 stay = np.cumsum(gone)[:-1] == 0
                 counts.append(len(words))
                 words = [words[i] for i in np.flatnonzero(stay)]
@@ -170,23 +177,39 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(schema, chunk["doc_id"], counts, removed, kept)
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Keys of the rows whose whole text also belongs to a smaller id."""
+    rows = docs.select(_key().alias("row_key"), "doc_id", F.xxhash64("text").alias("h"), F.length("text").alias("size"))
+    first = rows.groupBy("h", "size").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return rows.join(first.where("first != last"), ["h", "size"]).where("doc_id > first").select("row_key").distinct()
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every row; ``kept`` joins the remaining words by spaces."""
+    """(doc_id, n_words, n_removed, kept) for every row; ``kept`` joins the remaining words by spaces.
+
+    Later copies of a whole text lose all their passages without a comparison.
+    """
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", body.alias("text"))
+    texts = docs.select(_key().alias("row_key"), "doc_id", body.alias("text"))
+    copies = saved(_later_copies(docs), "passages-copies")
 
-    anchors = texts.select("row_key", "text").mapInArrow(_anchors, "anchor long, spread int, row_key long, at int")
-    alike = Window.partitionBy("anchor", F.greatest("spread", F.lit(0)))
-    repeated = anchors.withColumn("n", F.count("*").over(alike)).where("spread != 0 or n > 1")
-    places = repeated.groupBy("row_key").agg(F.collect_set("at").alias("anchors"))
+    anchors = texts.select("row_key", "text").mapInArrow(_anchors, "anchor long, row_key long, at int")
+    repeated = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("at < 0 or n > 1")
+    place = F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))
+    places = repeated.groupBy("row_key").agg(F.collect_set(place).alias("anchors")).join(copies, "row_key", "left_anti")
 
     windows = texts.join(places, "row_key").mapInArrow(
         _candidates, "h1 long, h2 int, doc_id long, row_key long, at int, run int"
     )
-    rank = F.struct("doc_id", "at")
-    earliest = F.min(rank).over(Window.partitionBy("h1", "h2", F.col("run") > 0))
-    removed = windows.withColumn("earliest", earliest).where((F.col("run") > 0) | (rank > F.col("earliest")))
-    runs = removed.groupBy("row_key").agg(F.collect_set(F.struct("at", "run")).alias("runs"))
+    order = Window.partitionBy("h1", "h2").orderBy(F.col("doc_id").asc_nulls_first(), "at")
+    removed = windows.withColumn("rank", F.rank().over(order)).where("run > 0 or rank > 1")
+    spans = removed.select("row_key", (F.col("at").cast("long") * (1 << 32) + F.col("run")).alias("span"))
+    whole = copies.select("row_key", F.lit((1 << 32) - 1).alias("span"))
+    runs = spans.union(whole).groupBy("row_key").agg(F.collect_set("span").alias("runs"))
 
     return texts.join(runs, "row_key", "left").select("doc_id", "text", "runs").mapInArrow(
         _keep, "doc_id long, n_words long, n_removed long, kept string"
