@@ -36,6 +36,8 @@ COVER = (0, 1, 3, 9)
 ANCHOR = PASSAGE - PERIOD + 1
 #: Bytes of text whose windows are held at once.
 CHUNK = 4 << 20
+#: Anchors only select what is compared, so 48 bits of their hash do.
+ANCHOR_BITS = np.uint64((1 << 48) - 1)
 _BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -98,7 +100,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, owner, position = _hashed(chunk["text"])
         at = _starts(owner, ANCHOR)
         at = at[np.isin(position[at] % PERIOD, COVER)]
-        anchor, place = _rolled(hashes, ANCHOR, _BASES[0])[at].view(np.int64), position[at]
+        anchor, place = (_rolled(hashes, ANCHOR, _BASES[0])[at] & ANCHOR_BITS).view(np.int64), position[at]
         later = _later(anchor)
         place = np.where(np.isin(anchor, anchor[later]), -1 - place, place)
         yield _batch(_ANCHORS, np.where(later, anchor ^ (at + 1), anchor), chunk["row_key"].to_numpy()[owner[at]], place)
