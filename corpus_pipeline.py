@@ -17,7 +17,7 @@ from scriptorium.sources.catalogue import read_table
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality.apply_rules(docs).where("kept").select(*docs.columns)
+    return quality.keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -157,3 +157,13 @@ def apply_rules(docs: DataFrame, rules: list[Rule] | None = None, text: str = "t
         .withColumn("failed_rules", F.array_compact(F.array(*named)))
         .withColumn("kept", F.size("failed_rules") == 0)
     )
+
+
+def keep_good(docs: DataFrame, rules: list[Rule] | None = None, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass every rule, with their own columns.
+
+    The row number holds the filter above the measures. Pushed below them, it
+    would evaluate each measure once for every rule that mentions it.
+    """
+    judged = apply_rules(docs, rules, text).withColumn("__row", F.monotonically_increasing_id())
+    return judged.where("kept and __row >= 0").select(*docs.columns)
