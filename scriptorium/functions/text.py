@@ -97,11 +97,11 @@ def ordinal_century(year: Column) -> Column:
 
 
 def pad_year(part: Column) -> Column:
-    """Left-pad the digits of a year to at least four, keeping a leading minus sign."""
+    """Left-pad the digits of a year to at least four, keeping a leading minus sign; an empty part is null."""
     neg = part.startswith("-")
     digits = F.when(neg, F.substring(part, 2, 1 << 30)).otherwise(part)
     padded = F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits)
-    return F.when(part.isNotNull(), F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), padded))
+    return F.when(part != "", F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), padded))
 
 
 def iso_bounds(iso: Column) -> tuple[Column, Column]:
@@ -132,3 +132,9 @@ def normalize_language_list(c: Column | str) -> Column:
     x = F.replace(x, F.lit(" / "), F.lit(";"))
     return F.regexp_replace(x, r"[,;]$", "")
 
+
+
+def parse_one_json(text: Column | str) -> Column:
+    """The JSON value that a text consists of, as a variant; null when anything else stands before or behind it."""
+    listed = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))

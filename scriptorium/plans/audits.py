@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scriptorium.functions.text import parse_one_json
 from scriptorium.functions.lists import SEP, is_blank, raw_split, strip
 from scriptorium.operators.assets import number_within_groups
 from scriptorium.operators.tables import union_all
@@ -364,7 +365,7 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     cond = (
         (pairs["vocabulary"] == vocab["vocabulary"])
         & (pairs["term_id"] == vocab["v_id"])
-        & pairs["label"].eqNullSafe(vocab["v_label"])
+        & (F.coalesce(pairs["label"], F.lit("")) == F.coalesce(vocab["v_label"], F.lit("")))
     )
     return pairs.join(vocab, cond, "left_anti")
 
@@ -545,7 +546,7 @@ def _is_term(v: Column) -> Column:
 def validate(records: DataFrame) -> DataFrame:
     """Rule violations of raw JSON records: ``(file_name, record_kind, rule, detail)``."""
     parsed = records.select(
-        "file_name", "record_kind", F.try_parse_json("body").alias("v"),
+        "file_name", "record_kind", parse_one_json("body").alias("v"),
         F.json_object_keys("body").alias("keys"),
     )
     v = F.col("v")

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scriptorium.functions.text import parse_one_json
 from scriptorium.functions.lists import SEP, as_int, blank_to_null, raw_split, split_items, split_kept, strip
 from scriptorium.operators.tables import union_all
 from scriptorium.operators.vocabulary import term_labels
@@ -210,7 +211,7 @@ def resolve_term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_records(records: DataFrame) -> DataFrame:
     """``(ark, pref_title)`` of valid work records with a string ark; the smallest file name wins a shared ark."""
-    v = F.try_parse_json("body")
+    v = parse_one_json("body")
     parsed = records.where(F.col("record_kind") == "works").select("file_name", v.alias("v"))
     ark = F.variant_get(F.col("v"), "$.ark", "variant")
     works = parsed.where(F.col("v").isNotNull() & (F.schema_of_variant(ark) == "STRING")).select(
@@ -225,7 +226,7 @@ def work_records(records: DataFrame) -> DataFrame:
 
 def authority_records(records: DataFrame, kind: str) -> DataFrame:
     """``(ark, v)``: valid records of one kind with a string ark, parsed; the smallest file name wins a shared ark."""
-    parsed = records.where(F.col("record_kind") == kind).select("file_name", F.try_parse_json("body").alias("v"))
+    parsed = records.where(F.col("record_kind") == kind).select("file_name", parse_one_json("body").alias("v"))
     ark = F.variant_get(F.col("v"), "$.ark", "variant")
     valid = parsed.where(F.col("v").isNotNull() & (F.schema_of_variant(ark) == "STRING")).select(
         "file_name", F.variant_get(F.col("v"), "$.ark", "string").alias("ark"), F.to_json("v").alias("body")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -90,12 +90,17 @@ def scan_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFr
     for g in groups:
         df = spark.read.options(**_CSV_READ).csv(g.files)
         df = df.select(*[F.col(f"`{c}`").alias(_clean_header(c)) for c in df.columns])
-        parts.append(df.withColumn("source_file", F.input_file_name()))
+        parts.append(df.withColumn("source_file", _file_path()))
     if not parts:
         return spark.createDataFrame([], "source_file string")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def _file_path() -> Column:
+    """The path of the file behind a row as it is written, not as a URI encodes it."""
+    return F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+
+
 def scan_record_dump(spark: SparkSession, path: str, fields: StructType, multiline: bool = False) -> DataFrame:
     """A hosted-table dump of ``{id, fields}`` JSON records as a keyed table; absent fields are null."""
     schema = StructType([StructField("id", StringType()), StructField("fields", fields)])
@@ -111,7 +116,7 @@ def scan_json_records(spark: SparkSession, root: str) -> DataFrame:
     raw = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
         .text(root, wholetext=True)
-        .select(F.input_file_name().alias("path"), F.col("value").alias("body"))
+        .select(_file_path().alias("path"), F.col("value").alias("body"))
     )
     parts = F.split(F.col("path"), "/")
     return raw.select(

@@ -93,3 +93,19 @@ def test_pages_and_joins(spark):
     left = spark.createDataFrame([(None, "l0"), ("a", "l1")], "k string, v string")
     right = spark.createDataFrame([(None, "r0"), ("b", "r1")], "k string, v string")
     assert merge_outer(left, right, "k").count() == 3
+
+
+def test_json_with_text_behind_it_is_not_valid(spark):
+    from scriptorium.functions.text import parse_one_json
+
+    rows = spark.createDataFrame([('{"a": 1}',), ('{"a": 1} trailing',), ("{}, {}",), ("",)], "t string")
+    assert [r.ok for r in rows.select(parse_one_json("t").isNotNull().alias("ok")).collect()] == [True, False, False, False]
+
+
+def test_an_open_date_range_has_no_end(spark):
+    from pyspark.sql import functions as F
+
+    from scriptorium.functions.text import iso_bounds
+
+    before, after = iso_bounds(F.lit("0900/"))
+    assert spark.range(1).select(before, after).first() == ("0900", None)

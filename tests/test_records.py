@@ -120,3 +120,18 @@ def test_fixed_role_and_inline_excerpt_builders(spark):
     assert first == [("ark:/1", "Yuhanna", "scribe"), ("ark:/3", "Mark", "scribe"), ("ark:/4", None, "scribe")]
     assert [(e.type.id, e.as_written) for e in rows[0].x] == [("incipit", "Incipit text")]
     assert rows[1].s == [] and [(e.type.id, e.as_written) for e in rows[1].x] == [("explicit", "Explicit")]
+
+
+def test_documents_that_share_or_lack_an_ark_get_their_own_files(spark, tmp_path):
+    docs = spark.createDataFrame(
+        [("ark:/1/s1", "{1}"), ("ark:/1/s1", "{2}"), (None, "{3}"), (None, "{4}")], "ark string, document string"
+    )
+    written = R.write_json_files(docs, str(tmp_path / "shared")).collect()
+    assert len({w.file_name for w in written}) == 4
+    assert {"s1.json", "s1-2.json"} < {w.file_name for w in written}
+
+
+def test_no_stamp_is_made_up_and_overtext_stands_in_the_part_only(spark, small_dir):
+    assert R.build_text_unit_records(spark, small_dir).where("document LIKE '%1970-01-01T00%'").count() == 0
+    docs = R.build_manuscript_records(spark, small_dir).selectExpr("get_json_object(document, '$.layer') AS layer")
+    assert docs.where("layer LIKE '%\"overtext\"%'").count() == 0
