@@ -79,7 +79,7 @@ def is_signed_token(token: str) -> bool:
     """Whether the first part of ``token`` is a JSON header that names an algorithm."""
     try:
         header = json.loads(_decoded(token.split(".")[0]))
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

@@ -6,7 +6,7 @@ own, paragraphs with a blank line between them, list items behind their mark,
 and table cells in aligned columns. Preformatted text keeps its spaces.
 
 Null and empty html give an empty text. Markup that never ends is read as far
-as it goes. Extra columns pass through; ``text`` replaces a column of that name.
+as it goes, and very deep nesting is flattened. Extra columns pass through; ``text`` replaces a column of that name.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements nested deeper than this stand beside each other, as in browsers.
+MAX_DEPTH = 256
 UNSEEN = frozenset("head title script style template noscript iframe object svg math canvas audio video select datalist".split())
 RAW = frozenset("script style template noscript iframe textarea title".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
@@ -94,6 +96,8 @@ def parse(source: str) -> Node:
             close(*CLOSED_BY[tag])
         elif tag in BLOCKS and stack[-1].tag == "p":
             stack.pop()
+        if len(stack) > MAX_DEPTH:
+            stack.pop()
         node = Node(tag, _attributes(m[3]))
         stack[-1].children.append(node)
         if tag in RAW:

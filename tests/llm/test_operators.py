@@ -158,6 +158,12 @@ def test_rendering_keeps_layout():
     assert rendering.visible_text("") == "" and rendering.visible_text("a <b") == "a <b"
 
 
+def test_rendering_survives_deep_nesting():
+    for start in ("<div>", "<ul><li>", "<table><tr><td>", "<b>"):
+        text = rendering.visible_text(start * 5000 + "deep" + "</b></div></li></ul>" * 5000 + "end")
+        assert "deep" in text and text.endswith("end")
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (quality.apply_rules(none), simhash.near_duplicates(none), mixing.mix(none), passages.remove_repeated_passages(none)):
