@@ -20,9 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.functions.lists import WHITESPACE, col_of, strip
+from scriptorium.functions.lists import col_of, strip
 from scriptorium.functions.text import route_of
-from scriptorium.session import broadcast_if_small, checkpoint_available
+from scriptorium.session import shared_root
 
 # Tag keys read from the dump, and the column each becomes.
 PAGE_TAGS = (("Title", "title"), ("Source", "source"), ("Image Description", "description"))
@@ -123,13 +123,9 @@ def number_within_groups(
     (at most groups + partitions rows) gives each partition its offset.
     The ordered rows are checkpointed to the shared folder first, so both
     uses see the same partition layout even when tasks are retried.
-
-    Without a checkpoint folder the plain window is used.
     """
     order_cols = [col_of(o) for o in order]
-    if not checkpoint_available(df.sparkSession):
-        w = Window.partitionBy(group).orderBy(*order_cols)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
+    shared_root(df.sparkSession)
     ordered = (
         df.repartitionByRange(F.col(group), *order_cols)
         .sortWithinPartitions(F.col(group), *order_cols)
@@ -145,9 +141,7 @@ def number_within_groups(
         F.col(group).alias("__g"), F.col("__part").alias("__p"), "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    # At most groups + partitions rows, counted from the checkpoint: broadcast when small.
     # The group may be null, so it is matched null-safely.
-    spans = broadcast_if_small(spans)
     cond = ordered[group].eqNullSafe(spans["__g"]) & (ordered["__part"] == spans["__p"])
     numbered = ordered.join(spans, cond)
     seq = (F.col("__offset") + (F.col("__mid") - F.col("__first")) + 1).cast("int")
@@ -169,8 +163,3 @@ def commonest_value(df: DataFrame, group: str, value: str, name: str) -> DataFra
 def without_source(title: Column, source: Column) -> Column:
     """Title with every occurrence of the source removed, then trimmed."""
     return strip(F.when(source.isNull(), title).otherwise(F.replace(title, source, F.lit(""))))
-
-
-def ltrim_blanks(c: Column) -> Column:
-    """Drop leading whitespace."""
-    return F.ltrim(c, F.lit(WHITESPACE))

@@ -1,18 +1,16 @@
 """Controlled vocabularies: term lookups and ordered vocabulary lists.
 
-The term table is a fixed, small list (a few hundred rows that do not grow
-with the catalogue), so lookups against it are broadcast after a size check.
+Lookups are plain joins; Spark broadcasts the term list when it is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import SEP, blank_to_null, split_kept, strip
-from scriptorium.session import broadcast_if_small
 
 
 def term_lookup(terms: DataFrame, vocabulary: str) -> DataFrame:
@@ -28,7 +26,7 @@ def term_lookup(terms: DataFrame, vocabulary: str) -> DataFrame:
     first = rows.groupBy("term_id").agg(
         F.min_by(F.struct("label"), F.struct("position", "label")).getField("label").alias("label")
     )
-    return broadcast_if_small(first)
+    return first
 
 
 def vocabulary_terms(terms: DataFrame) -> DataFrame:
@@ -77,70 +75,23 @@ def first_labels(terms: DataFrame) -> DataFrame:
     )
 
 
-# Largest term list inlined into the plan as a literal map; larger lists are joined.
-MAX_INLINE_TERMS = 20_000
-
-
-def _label_maps(terms: DataFrame, vocabularies: Sequence[str]) -> dict[str, Column] | None:
-    """One literal ``id -> label`` map per vocabulary, or None when the term list is too large to inline."""
-    first = first_labels(terms).where(F.col("vocabulary").isin(list(vocabularies)))
-    if first.limit(MAX_INLINE_TERMS + 1).count() > MAX_INLINE_TERMS:
-        return None
-    entries: dict[str, list] = {v: [] for v in vocabularies}
-    for r in first.collect():
-        entries[r.vocabulary].append((r.term_id, r.label))
-    maps = {}
-    for voc, pairs in entries.items():
-        if pairs:
-            maps[voc] = F.map_from_arrays(
-                F.array(*[F.lit(k) for k, _ in pairs]), F.array(*[F.lit(v).cast("string") for _, v in pairs])
-            )
-        else:
-            maps[voc] = F.create_map().cast("map<string,string>")
-    return maps
-
-
-def _lookup(m: Column):
-    return lambda x: F.try_element_at(m, x)
-
-
-def term_labels(
-    df: DataFrame, terms: DataFrame, key: str, columns: Sequence[tuple[str, str, str]], sep: str = SEP
-) -> DataFrame:
+def term_labels(df: DataFrame, terms: DataFrame, columns: Sequence[tuple[str, str, str]], sep: str = SEP) -> DataFrame:
     """Add label columns for comma id lists: labels joined with ``sep`` in list order.
 
-    ``columns`` holds ``(id column, vocabulary, output column)``; ``key`` is a
-    column that identifies a row. Ids are trimmed, blanks dropped; unknown ids
-    are skipped; repeats are kept; an empty result is ``""``. All columns of
-    ``df`` are kept. The term list is a small fixed table, so it is normally
-    inlined as literal maps and the job needs no shuffle at all; a term list
-    too large for that is joined instead (one broadcast or shuffle join, one
-    ordered regroup by ``key`` and a join back on it).
+    ``columns`` holds ``(id column, vocabulary, output column)``. Ids are
+    trimmed, blanks dropped; unknown ids are skipped; repeats are kept; an
+    empty result is ``""``. All columns of ``df`` are kept. Each distinct cell
+    is looked up once, and the text of its labels joined back by the cell.
     """
-    maps = _label_maps(terms, [v for _, v, _ in columns])
-    if maps is not None:
-        out = [
-            F.array_join(
-                F.filter(F.transform(split_kept(c), _lookup(maps[voc])), lambda x: x.isNotNull()),
-                sep,
-            ).alias(name)
-            for c, voc, name in columns
-        ]
-        return df.select("*", *out)
-    labels = first_labels(terms)
-    parts = None
+    cells = df.select(
+        F.explode(F.array(*[F.struct(F.lit(voc).alias("vocabulary"), F.col(c).alias("cell")) for c, voc, _ in columns])).alias("x")
+    ).select("x.*").where("cell IS NOT NULL").distinct()
+    ids = cells.select("vocabulary", "cell", F.posexplode(split_kept("cell")).alias("i", "term_id"))
+    found = ids.join(first_labels(terms), ["vocabulary", "term_id"]).where("label IS NOT NULL")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("i", "label"))), lambda s: s["label"])
+    texts = found.groupBy("vocabulary", "cell").agg(F.array_join(in_order, sep).alias("text"))
+    out = df
     for c, voc, name in columns:
-        part = df.select(
-            F.col(key).alias("__key"), F.lit(name).alias("__out"), F.lit(voc).alias("vocabulary"),
-            F.posexplode(split_kept(c)).alias("__i", "term_id"),
-        )
-        parts = part if parts is None else parts.unionByName(part)
-    joined = parts.join(broadcast_if_small(labels), ["vocabulary", "term_id"]).where(F.col("label").isNotNull())
-    grouped = joined.groupBy("__key", "__out").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("__i", "label"))), lambda s: s["label"]), sep).alias("__v")
-    )
-    wide = grouped.groupBy("__key").pivot("__out", [n for _, _, n in columns]).agg(F.first("__v"))
-    out = df.join(wide, df[key].eqNullSafe(wide["__key"]), "left")
-    return out.select(
-        *[df[c] for c in df.columns], *[F.coalesce(wide[n], F.lit("")).alias(n) for _, _, n in columns]
-    )
+        own = texts.where(F.col("vocabulary") == voc).select(F.col("cell").alias(f"__{name}"), F.col("text").alias(name))
+        out = out.join(own, F.col(c) == F.col(f"__{name}"), "left")
+    return out.select(*df.columns, *[F.coalesce(name, F.lit("")).alias(name) for _, _, name in columns])

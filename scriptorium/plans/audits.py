@@ -24,7 +24,6 @@ from scriptorium.operators.assets import number_within_groups
 from scriptorium.operators.tables import union_all
 from scriptorium.operators.vocabulary import vocabulary_terms
 from scriptorium.plans.sqltext import blank, item, split, trimmed
-from scriptorium.session import broadcast_if_small
 from scriptorium.sources.catalogue import read_table
 
 # Columns of each catalogue sheet as the jobs of this package map them.
@@ -351,13 +350,11 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Controlled terms whose id and label pair is not in its vocabulary.
 
     Each sheet is scanned once for all its pairs; the pairs meet the term
-    list (small and fixed, broadcast after a size check) in one anti join.
+    list in one anti join.
     """
-    vocab = broadcast_if_small(
-        vocabulary_terms(read_table(spark, data_dir, "terms")).select(
-            "vocabulary", F.col("term_id").alias("v_id"), F.col("label").alias("v_label")
-        ).distinct()
-    )
+    vocab = vocabulary_terms(read_table(spark, data_dir, "terms")).select(
+        "vocabulary", F.col("term_id").alias("v_id"), F.col("label").alias("v_label")
+    ).distinct()
     by_table: dict[str, list] = {}
     for t, ids, labels, voc, is_list in TERM_LISTS:
         by_table.setdefault(t, []).append((ids, labels, voc, is_list))
@@ -434,7 +431,7 @@ def vocabulary_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = read_table(spark, data_dir, "terms").dropDuplicates(["vocabulary", "position"])
     rows = terms.select("vocabulary", "position", strip("term_id").alias("term_id"), F.col("label"))
     first = rows.where(F.col("term_id") != "").groupBy("vocabulary", "term_id").agg(F.min("position").alias("first"))
-    checked = rows.join(broadcast_if_small(first), ["vocabulary", "term_id"], "left")
+    checked = rows.join(first, ["vocabulary", "term_id"], "left")
     issues = F.filter(F.array(
         F.when(F.coalesce(F.col("term_id"), F.lit("")) == "", F.lit("blank_id")),
         F.when(F.col("position") > F.col("first"), F.lit("repeated_id")),

@@ -21,7 +21,7 @@ spreads a large folder over many tasks (:func:`number_within_groups`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import strip
@@ -37,7 +37,6 @@ from scriptorium.operators.assets import (
     PAGE_TAGS,
     commonest_value,
     kept_page_files,
-    ltrim_blanks,
     master_files,
     number_within_groups,
     pivot_tags,
@@ -45,10 +44,14 @@ from scriptorium.operators.assets import (
     without_source,
 )
 from scriptorium.plans.sqltext import WS, trimmed
-from scriptorium.session import broadcast_if_small, new_output_dir
+from scriptorium.session import new_output_dir
 from scriptorium.sources.catalogue import read_table
+from scriptorium.sources.sheets import scan_csv_tree
 from scriptorium.sources.sinks import write_csv, write_entries, write_split_by_key
 
+#: Folio sides that one window looks through for gaps.
+SIDES_PER_BLOCK = 4096
+
 PAGE_COLUMNS = (
     "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint", "source",
 )
@@ -153,17 +156,20 @@ def board_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_title_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles without the folder's first source value (and the blanks after it) at their start."""
+    """Titles without the folder's first source value and the blanks after it at their start.
+
+    A title that goes on without a blank keeps its start: ``Arabic 123`` does not begin with ``Arabic 12``.
+    """
     tags = _tags(spark, data_dir)
     first = tags.groupBy("folder").agg(
         F.min(F.struct("file_name", "file_id", "source")).getField("source").alias("first_source")
     )
     titled = tags.where(F.col("title").isNotNull()).join(first, "folder", "left")
     fs = F.col("first_source")
-    stripped = ltrim_blanks(F.substring(F.col("title"), F.length(fs) + 1, 1 << 30))
+    rest = F.substring(F.col("title"), F.length(fs) + 1, 1 << 30)
+    prefixed = (fs != "") & F.col("title").startswith(fs) & rest.rlike(r"^[ \t]")
     return titled.select(
-        "file_id", "folder",
-        F.when(fs.isNotNull() & F.col("title").startswith(fs), stripped).otherwise(F.col("title")).alias("title"),
+        "file_id", "folder", F.when(prefixed, F.ltrim(rest, F.lit(" \t"))).otherwise(F.col("title")).alias("title")
     )
 
 
@@ -260,11 +266,76 @@ def skip_sample_shots(spark: SparkSession, data_dir: str, n: int = 4) -> DataFra
     return ranked.where(F.col("rank") > n).select("folder", "file_name", "rank")
 
 
+def missing_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of folio sides without an image, up to the last side that a folder has one of.
+
+    Sides are numbered 1r, 1v, 2r and so on. The side before each one is found
+    within blocks of sides, and across blocks from one row per block, so a
+    folder with very many images is not ordered in one task.
+    """
+    code = F.regexp_extract("file_name", r"^sld_[^_]*_[^_]*_f_([0-9]{1,9}[rv])\.tif$", 1)
+    files = kept_page_files(read_table(spark, data_dir, "asset_files")).select("folder", "file_name", code.alias("code"))
+    folio = F.regexp_extract("code", "^([0-9]+)", 1).cast("long")
+    side = 2 * folio - F.when(F.col("code").endswith("r"), 1).otherwise(0)
+    sides = files.where("code != ''").select("folder", "file_name", side.alias("side")).where("side > 0")
+    sides = sides.groupBy("folder", "side").agg(F.max("file_name").alias("file")).withColumn("block", F.floor(F.col("side") / SIDES_PER_BLOCK))
+    last = F.struct("side", "file")
+    blocks = sides.groupBy("folder", "block").agg(F.max(last).alias("last"))
+    blocks = blocks.select(
+        F.col("folder").alias("__f"), F.col("block").alias("__b"),
+        F.lag("last").over(Window.partitionBy("folder").orderBy("block")).alias("before_block"),
+    )
+    within = sides.withColumn("before", F.lag(last).over(Window.partitionBy("folder", "block").orderBy("side")))
+    joined = within.join(blocks, F.col("folder").eqNullSafe(F.col("__f")) & (F.col("block") == F.col("__b")))
+    found = joined.withColumn("before", F.coalesce("before", "before_block")).withColumn("start", F.coalesce("before.side", F.lit(0)) + 1)
+
+    def name(n: Column) -> Column:
+        return F.concat(F.floor((n + 1) / 2).cast("string"), F.when(n % 2 == 1, "r").otherwise("v"))
+
+    return found.where("start < side").select(
+        "folder", name(F.col("start")).alias("first_missing"), name(F.col("side") - 1).alias("last_missing"),
+        (F.col("side") - F.col("start")).alias("missing"), F.col("before.file").alias("previous_file"),
+    )
+
+
 # --------------------------------------------------------------------------
 # The page manifest
 # --------------------------------------------------------------------------
 
 
+def _delivered_pages(deliveries: DataFrame, assets: DataFrame, image_tags: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Routed folders, and their page files with the Title and Source tags.
+
+    Only the tag lines of those files and keys are grouped.
+    """
+    folders = routed_folders(deliveries).where(F.col("route").isNotNull())
+    # Only the columns the pages need, and only TIFF pages, go into the join and its de-duplication.
+    pages_only = kept_page_files(assets.select("file_id", "path", "file_name"))
+    files = master_files(folders, pages_only).select("folder", "route", "file_id", "file_name")
+    lines = image_tags.where(F.col("line").rlike("Title|Source")).join(files.select("file_id"), "file_id", "left_semi")
+    tags = pivot_tags(lines, [t for t in PAGE_TAGS if t[0] in ("Title", "Source")]).select("file_id", "title", "source")
+    return folders, files.join(tags, "file_id", "left")
+
+
+_INCOMPLETE = "title IS NULL OR source IS NULL"
+
+
+def page_counts(deliveries: DataFrame, assets: DataFrame, image_tags: DataFrame) -> DataFrame:
+    """(folder, failed, pages) for every routed folder, counted without ordering any page.
+
+    A folder fails when it has no master files or one without a Title or
+    Source tag; its pages are null then.
+    """
+    folders, tagged = _delivered_pages(deliveries, assets, image_tags)
+    counts = tagged.groupBy("folder").agg(F.bool_or(F.expr(_INCOMPLETE)).alias("bad"), F.count("*").alias("n"))
+    failed = F.coalesce("bad", F.lit(True))
+    return folders.join(counts, "folder", "left").select("folder", failed.alias("failed"), F.when(~failed, F.col("n")).alias("pages"))
+
+
+def _page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_counts(*[read_table(spark, data_dir, t) for t in ("deliveries", "asset_files", "image_tags")])
+
+
 def page_manifest(
     deliveries: DataFrame, assets: DataFrame, image_tags: DataFrame, prefix: str = ""
 ) -> tuple[DataFrame, DataFrame]:
@@ -274,13 +345,7 @@ def page_manifest(
     ``errors`` one ``entry`` per failed folder (no master files, or a master
     TIFF without a Title or Source tag).
     """
-    folders = routed_folders(deliveries).where(F.col("route").isNotNull())
-    # Only the columns the pages need, and only TIFF pages, go into the join and its de-duplication.
-    pages_only = kept_page_files(assets.select("file_id", "path", "file_name"))
-    files = master_files(folders, pages_only).select("folder", "route", "file_id", "file_name")
-    tags = pivot_tags(image_tags).select("file_id", "title", "source")
-    tagged = files.join(tags, "file_id", "left")
-
+    folders, tagged = _delivered_pages(deliveries, assets, image_tags)
     name = F.col("file_name")
     is_slide = name.startswith("sld")
     title, hint = _title_and_hint(name, F.col("title"), F.col("source"), "sld")
@@ -290,7 +355,7 @@ def page_manifest(
         title,
         F.when(is_slide, page_range(name)).otherwise(F.lit("")).alias("iiif_range"),
         hint,
-        (F.col("title").isNull() | F.col("source").isNull()).alias("__bad"),
+        F.expr(_INCOMPLETE).alias("__bad"),
     )
     # Numbering is per folder, so rows of folders that fail later do not disturb the others.
     numbered = number_within_groups(shaped, "folder", [~is_slide, name], "item_sequence")
@@ -306,9 +371,9 @@ def page_manifest(
     )
     empty = folders.select("folder").join(facts.select("folder"), "folder", "left_anti")
     failed = facts.where("failed").select("folder").unionByName(empty)
-    # One row per folder: broadcast when a count shows it is small; the join keeps passing folders.
+    # One row per folder; the join keeps passing folders.
     passing = facts.where(~F.col("failed")).select("folder", "folder_source")
-    pages = numbered.join(broadcast_if_small(passing), "folder").select(
+    pages = numbered.join(passing, "folder").select(
         "folder", "file_name", "file_path", "item_sequence", "title", "iiif_range", "viewing_hint",
         F.col("folder_source").alias("source"),
     )
@@ -329,10 +394,9 @@ def build_page_manifest(spark: SparkSession, data_dir: str, prefix: str = "") ->
 def rebuild_changed_manifests(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Page rows of the delivered folders whose files changed after their latest delivery.
 
-    Only those folders' deliveries enter the manifest, so the rebuild reads
-    the inventory and tag dump for them alone (the folder list is small and
-    joined by broadcast); pages are numbered per folder, so the rows equal
-    those of a full manifest for the same folders.
+    Only those folders' deliveries enter the manifest, so only their files and
+    tags are grouped; pages are numbered per folder, so the rows equal those
+    of a full manifest for the same folders.
     """
     deliveries = read_table(spark, data_dir, "deliveries")
     changed = folders_changed_after_delivery(spark, data_dir).select("folder")
@@ -343,12 +407,7 @@ def rebuild_changed_manifests(spark: SparkSession, data_dir: str, prefix: str =
 
 def page_manifest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error table of the page manifest: one ``entry`` per failed folder."""
-    _, errors = page_manifest(
-        read_table(spark, data_dir, "deliveries"),
-        read_table(spark, data_dir, "asset_files"),
-        read_table(spark, data_dir, "image_tags"),
-    )
-    return errors
+    return _page_counts(spark, data_dir).where("failed").select(F.col("folder").alias("entry"))
 
 
 # Column headers of the page sheet that ingest reads, in the order it expects them.
@@ -405,6 +464,67 @@ def split_pages_by_folder(spark: SparkSession, data_dir: str, out_dir: str | Non
     return back.groupBy("folder", "file_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+#: Rights statement of page sheets.
+PAGE_RIGHTS = (
+    "Metadata: Unless otherwise indicated all metadata associated with this manuscript is copyright the authors and "
+    "released under Creative Commons Attribution 4.0 International License."
+)
+
+
+def page_sheet_files(spark: SparkSession, data_dir: str, rights: str = PAGE_RIGHTS, out_dir: str | None = None) -> DataFrame:
+    """Write the ingest page sheet of every folder and return the lines that the files hold.
+
+    The files go to ``out_dir``, by default a fresh folder under the session's shared folder.
+    """
+    folder = out_dir or new_output_dir(spark, "page-sheets")
+    pages = page_sheet(build_page_manifest(spark, data_dir), rights, "discovery")
+    write_split_by_key(pages, "folder", folder, [F.col("`Item Sequence`")], keep_key=False)
+    lines = scan_csv_tree(spark, folder)
+    names = (
+        "file_name", "item_sequence", "visibility", "title", "iiif_range", "viewing_hint", "parent_ark", "item_ark",
+        "object_type", "rights", "source",
+    )
+    cells = [_cell(lines, h).cast("int" if n == "item_sequence" else "string").alias(n) for n, h in zip(names, PAGE_SHEET_HEADERS)]
+    return lines.select(F.substring_index("source_file", "/", -1).alias("sheet"), *cells)
+
+
+def _cell(lines: DataFrame, header: str) -> Column:
+    """A column of a sheet as text, empty where the sheet lacks it."""
+    return F.coalesce(F.col(f"`{header}`"), F.lit("")) if header in lines.columns else F.lit("")
+
+
+def audit_page_sheets(lines: DataFrame) -> DataFrame:
+    """One row per page sheet with its doubtful titles, board images, last source and missing columns.
+
+    ``lines`` comes from :func:`scriptorium.sources.sheets.scan_csv_tree` with
+    the columns ``source_file`` and ``source_columns``. Titles are counted
+    before the sheet is grouped, so one very long sheet is spread over tasks.
+    A sheet without lines gives no row.
+    """
+    present = F.col("source_columns")
+    shaped = lines.select(
+        F.substring_index("source_file", "/", -1).alias("sheet"), present.alias("present"), _cell(lines, "Title").alias("title"),
+        F.struct(
+            _cell(lines, "Item Sequence").try_cast("double").alias("at"), _cell(lines, "Source").alias("source"),
+            _cell(lines, "Parent ARK").alias("parent_ark"),
+        ).alias("line"),
+    )
+    titles = shaped.groupBy("sheet", "present", "title").agg(F.count("*").alias("n"), F.max("line").alias("line"))
+    wanted = F.array_sort(F.array(*[F.lit(h) for h in PAGE_SHEET_HEADERS]))
+    sheets = titles.groupBy("sheet", "present").agg(
+        F.sum("n").alias("pages"),
+        F.count_if(F.col("n") > 1).alias("duplicate_titles"),
+        F.sum(F.when(strip("title") == "", F.col("n")).otherwise(0)).alias("blank_titles"),
+        F.bool_or(F.col("title").contains("Front Board")).alias("front_board"),
+        F.bool_or(F.col("title").contains("Back Board")).alias("back_board"),
+        F.max("line").alias("line"),
+    )
+    return sheets.select(
+        "sheet", "pages", "duplicate_titles", "blank_titles", "front_board", "back_board", "line.source", "line.parent_ark",
+        F.array_except(wanted, "present").alias("missing_columns"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Reports over the manifest
 # --------------------------------------------------------------------------
@@ -429,16 +549,10 @@ def duplicate_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_values(build_page_manifest(spark, data_dir), "folder", "title")
 
 
-def summarise_deliveries(deliveries: DataFrame, pages: DataFrame, errors: DataFrame) -> DataFrame:
-    """Per delivery batch, from a built manifest: folders delivered, routed, failed and pages produced."""
+def summarise_deliveries(deliveries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per delivery batch, from :func:`page_counts`: folders delivered, routed, failed and pages produced."""
     batches = deliveries.select(strip("delivery").alias("delivery"), strip("folder_name").alias("folder")).distinct()
-    per_folder = pages.groupBy("folder").agg(F.count(F.lit(1)).alias("pages"))
-    failed = errors.select(F.col("entry").alias("folder"), F.lit(True).alias("failed"))
-    joined = (
-        batches.withColumn("routed", route_of(F.col("folder")).isNotNull())
-        .join(failed, "folder", "left")
-        .join(per_folder, "folder", "left")
-    )
+    joined = batches.withColumn("routed", route_of(F.col("folder")).isNotNull()).join(counts, "folder", "left")
     return joined.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("folders"),
         F.count(F.when(F.col("routed"), 1)).alias("routed"),
@@ -449,15 +563,11 @@ def summarise_deliveries(deliveries: DataFrame, pages: DataFrame, errors: DataFr
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: folders delivered, routed, failed, and pages produced."""
-    deliveries = read_table(spark, data_dir, "deliveries")
-    pages, errors = page_manifest(
-        deliveries, read_table(spark, data_dir, "asset_files"), read_table(spark, data_dir, "image_tags")
-    )
-    return summarise_deliveries(deliveries, pages, errors)
+    return summarise_deliveries(read_table(spark, data_dir, "deliveries"), _page_counts(spark, data_dir))
 
 
-def compare_image_counts(manuscripts: DataFrame, deliveries: DataFrame, pages: DataFrame) -> DataFrame:
-    """Recorded image count of each manuscript against a built manifest's pages for its folder.
+def compare_image_counts(manuscripts: DataFrame, deliveries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Recorded image count of each manuscript against the pages of its folder, from :func:`page_counts`.
 
     A manuscript matches a delivered folder when its trimmed shelfmark equals
     the folder's derived shelfmark ignoring case; several folders give
@@ -465,7 +575,6 @@ def compare_image_counts(manuscripts: DataFrame, deliveries: DataFrame, pages: D
     """
     folders = deliveries.select(strip("folder_name").alias("folder")).distinct()
     folders = folders.select("folder", F.lower(folder_to_shelfmark(F.col("folder"))).alias("key"))
-    per_folder = pages.groupBy("folder").agg(F.count(F.lit(1)).alias("pages"))
     ms = manuscripts.select(
         "record_id", F.lower(strip("shelfmark")).alias("key"), strip("image_count").alias("count_text")
     )
@@ -473,7 +582,7 @@ def compare_image_counts(manuscripts: DataFrame, deliveries: DataFrame, pages: D
         F.col("count_text").rlike(r"^[+-]?[0-9]+(\.0*)?$"),
         F.regexp_extract("count_text", r"^([+-]?[0-9]+)", 1).try_cast("int"),
     )
-    matched = ms.join(folders, "key").join(per_folder, "folder", "left")
+    matched = ms.join(folders, "key").join(counts, "folder", "left")
     return matched.select(
         "record_id", "folder", whole.alias("recorded"), F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages")
     ).withColumn("agrees", F.when(F.col("recorded").isNotNull(), F.col("recorded") == F.col("pages")))
@@ -481,11 +590,8 @@ def compare_image_counts(manuscripts: DataFrame, deliveries: DataFrame, pages: D
 
 def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded image count of each manuscript against the pages delivered for its folder."""
-    deliveries = read_table(spark, data_dir, "deliveries")
-    pages, _ = page_manifest(
-        deliveries, read_table(spark, data_dir, "asset_files"), read_table(spark, data_dir, "image_tags")
-    )
-    return compare_image_counts(read_table(spark, data_dir, "ms_objs"), deliveries, pages)
+    ms, deliveries = read_table(spark, data_dir, "ms_objs"), read_table(spark, data_dir, "deliveries")
+    return compare_image_counts(ms, deliveries, _page_counts(spark, data_dir))
 
 
 # --------------------------------------------------------------------------
@@ -688,12 +794,24 @@ SELECT folder, coalesce(bool_or(contains(title, 'Front Board')), false) AS has_f
 FROM tags GROUP BY folder
 """
 
+MISSING_PAGE_IMAGES_SQL = r"""
+WITH codes AS (SELECT folder, file_name, regexp_extract(file_name, '^sld_[^_]*_[^_]*_f_([0-9]{1,9})([rv])[.]tif$', ['n', 's']) AS c
+               FROM asset_files WHERE NOT contains(lower(file_name), 'lcc')),
+sides AS (SELECT folder, 2 * c.n::BIGINT - (c.s = 'r')::INT AS side, max(file_name) AS file FROM codes
+          WHERE c.n <> '' AND c.n::BIGINT > 0 GROUP BY ALL),
+gaps AS (SELECT folder, side, coalesce(lag(side) OVER w, 0) + 1 AS start, lag(file) OVER w AS previous_file
+         FROM sides WINDOW w AS (PARTITION BY folder ORDER BY side))
+SELECT folder, ((start + 1) // 2)::VARCHAR || CASE WHEN start % 2 = 1 THEN 'r' ELSE 'v' END AS first_missing,
+  (side // 2)::VARCHAR || CASE WHEN side % 2 = 0 THEN 'r' ELSE 'v' END AS last_missing, side - start AS missing, previous_file
+FROM gaps WHERE start < side
+"""
+
 STRIP_TITLE_PREFIX_SQL = f"""
 WITH {TAGS_CTE},
 firsts AS (SELECT folder, first(source ORDER BY file_name, file_id) AS fs FROM tags GROUP BY folder)
 SELECT t.file_id, t.folder,
-  CASE WHEN f.fs IS NOT NULL AND starts_with(t.title, f.fs)
-       THEN ltrim(substr(t.title, length(f.fs) + 1), {WS}) ELSE t.title END AS title
+  CASE WHEN f.fs <> '' AND starts_with(t.title, f.fs) AND substr(t.title, length(f.fs) + 1, 1) IN (' ', chr(9))
+       THEN ltrim(substr(t.title, length(f.fs) + 1), ' ' || chr(9)) ELSE t.title END AS title
 FROM tags t LEFT JOIN firsts f USING (folder) WHERE t.title IS NOT NULL
 """
 

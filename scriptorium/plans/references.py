@@ -201,7 +201,7 @@ def resolve_term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary id lists of manuscripts replaced by ``|~|``-joined labels in list order."""
     ms = read_table(spark, data_dir, "ms_objs")
     terms = read_table(spark, data_dir, "terms")
-    return term_labels(ms, terms, "record_id", LABEL_COLUMNS).select("record_id", *[o for _, _, o in LABEL_COLUMNS])
+    return term_labels(ms, terms, LABEL_COLUMNS).select("record_id", *[o for _, _, o in LABEL_COLUMNS])
 
 
 # --------------------------------------------------------------------------

@@ -1,11 +1,10 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""The folder that all executors share."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -38,27 +37,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_available(spark: SparkSession) -> bool:
-    """Whether ``DataFrame.checkpoint`` can write to a shared folder in this session."""
-    try:
-        shared_root(spark)
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark a dimension for broadcast only after checking it is small.
-
-    The check reads at most ``max_rows + 1`` rows. A larger dimension is
-    returned unchanged and the join falls back to a shuffle join, which AQE
-    may still turn into a broadcast from runtime statistics.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim

@@ -1,12 +1,9 @@
 """The image store as tables: a recursive file listing and the page tags of TIFF headers.
 
-Listing: the driver lists directory names only, descending from the root
-until there are enough folders to spread over the tasks; each task then
-walks its folders with PyArrow's filesystem layer, so a store with millions
-of files is listed in parallel and the files inside those folders never
-pass through the driver. Every file is
-listed, hidden ones and names starting with ``_`` included (Spark's own file
-sources skip those).
+Listing: tasks list the folders of one level after the other with PyArrow's
+filesystem layer, so a store with millions of files is listed in parallel.
+Every file is listed, hidden ones and names starting with ``_`` included
+(Spark's own file sources skip those).
 
 Tags: each task opens its TIFF files and reads only the header: the first
 image directory, the ImageDescription tag (270) and the XMP packet (tag 700),
@@ -25,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scriptorium.session import new_output_dir
+
 LISTING_SCHEMA = "path string, folder string, file_name string, size_bytes bigint, modified_at timestamp"
 TAGS_SCHEMA = "path string, title string, source string, description string, error string"
 
@@ -51,63 +50,40 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
-def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What lies directly in each folder, files and folders alike."""
     from pyarrow import fs
 
+    columns = ["path", "folder", "file_name", "size_bytes", "modified_at", "is_folder"]
     for batch in batches:
-        rows = []
-        for root in batch["root"]:
+        for root in batch["path"]:
             filesystem, base = _filesystem(root)
             scheme = root[: len(root) - len(base)] if root.endswith(base) else ""
-            for info in filesystem.get_file_info(fs.FileSelector(base, recursive=True)):
-                if info.type != fs.FileType.File:
-                    continue
-                parent, _, name = info.path.rpartition("/")
-                rows.append((scheme + info.path, parent.rpartition("/")[2], name, info.size, info.mtime))
-        yield pd.DataFrame(rows, columns=["path", "folder", "file_name", "size_bytes", "modified_at"])
+            found = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+            for start in range(0, len(found), 10_000):
+                rows = []
+                for info in found[start : start + 10_000]:
+                    parent, _, name = info.path.rpartition("/")
+                    is_folder = info.type == fs.FileType.Directory
+                    rows.append((scheme + info.path, parent.rpartition("/")[2], name, info.size or 0, info.mtime, is_folder))
+                yield pd.DataFrame(rows, columns=columns)
 
 
-def list_store(spark: SparkSession, root: str, partitions: int | None = None, max_depth: int = 6) -> DataFrame:
+def list_store(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: path, parent folder name, file name, size and modification time.
 
-    The driver descends the directory tree breadth-first, one level at a
-    time, until there are enough directories to keep every task busy (or
-    ``max_depth`` levels); it sees directory names only, plus the few files
-    lying above that frontier. The directories of the frontier are then
-    walked in parallel.
+    The tree is listed level by level. Tasks list the folders of a level and
+    write what they find to the shared work folder, from where the next level
+    takes its folders, so no name passes through the driver.
     """
-    from pyarrow import fs
-
-    filesystem, base = _filesystem(root)
-    scheme = root[: len(root) - len(base)] if root.endswith(base) else ""
-    target = partitions or spark.sparkContext.defaultParallelism * 4
-    frontier, upper_files = [base], []
-    for _ in range(max_depth):
-        if len(frontier) >= target:
-            break
-        below = []
-        for d in frontier:
-            for info in filesystem.get_file_info(fs.FileSelector(d, recursive=False)):
-                if info.type == fs.FileType.Directory:
-                    below.append(info.path)
-                elif info.type == fs.FileType.File:
-                    upper_files.append(info)
-        if not below:
-            frontier = []
-            break
-        frontier = below
-    n = max(1, min(len(frontier), target))
-    listed = spark.createDataFrame([(scheme + d,) for d in frontier], "root string").repartition(n).mapInPandas(
-        _walk, LISTING_SCHEMA
-    )
-    if upper_files:
-        top = spark.createDataFrame(
-            [(scheme + t.path, t.path.rpartition("/")[0].rpartition("/")[2], t.path.rpartition("/")[2], t.size, t.mtime)
-             for t in upper_files],
-            LISTING_SCHEMA,
-        )
-        listed = listed.unionByName(top)
-    return listed
+    folder = new_output_dir(spark, "listing")
+    schema = f"{LISTING_SCHEMA}, is_folder boolean"
+    below, level = spark.createDataFrame([(root.rstrip("/"),)], "path string"), 0
+    while not below.isEmpty():
+        path = f"{folder}/level={level}"
+        below.repartition("path").mapInPandas(_entries, schema).write.parquet(path)
+        below, level = spark.read.schema(schema).parquet(path).where("is_folder").select("path"), level + 1
+    return spark.read.schema(schema).parquet(f"{folder}/level=*").where("not is_folder").drop("is_folder")
 
 
 def _xmp_value(xmp: str, name: str) -> str | None:

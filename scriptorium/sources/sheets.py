@@ -69,7 +69,7 @@ def _first_lines(batches):
 
 
 def scan_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Every CSV under a folder tree, each row tagged with its ``source_file``.
+    """Every CSV under a folder tree, each row tagged with its ``source_file`` and ``source_columns``, that file's header.
 
     Files may have different headers: the first line of every file is read
     inside tasks (the files are listed without reading their content), the
@@ -90,9 +90,10 @@ def scan_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFr
     for g in groups:
         df = spark.read.options(**_CSV_READ).csv(g.files)
         df = df.select(*[F.col(f"`{c}`").alias(_clean_header(c)) for c in df.columns])
-        parts.append(df.withColumn("source_file", _file_path()))
+        present = F.array(*[F.lit(c) for c in df.columns])
+        parts.append(df.withColumns({"source_file": _file_path(), "source_columns": present}))
     if not parts:
-        return spark.createDataFrame([], "source_file string")
+        return spark.createDataFrame([], "source_file string, source_columns array<string>")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 

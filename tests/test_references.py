@@ -28,14 +28,14 @@ def test_matches_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
-def test_term_labels_join_path_equals_inline_path(spark, data_dir, monkeypatch):
-    from scriptorium.plans import sheets
-
-    inline = R.resolve_term_labels(spark, data_dir).collect()
-    export = sheets.export_catalogue_sheet(spark, data_dir).collect()
-    monkeypatch.setattr(V, "MAX_INLINE_TERMS", 0)
-    assert sorted(inline) == sorted(R.resolve_term_labels(spark, data_dir).collect())
-    assert sorted(export) == sorted(sheets.export_catalogue_sheet(spark, data_dir).collect())
+def test_term_labels_keep_order_repeats_and_equal_rows(spark):
+    terms = spark.createDataFrame(
+        [("form", " b ", " Beta", 2), ("form", "b", "later", 3), ("form", "a", "Alpha", 1), ("other", "c", "C", 1)],
+        "vocabulary string, term_id string, label string, position int",
+    )
+    cells = [("1", "b, a,,b"), ("1", "b, a,,b"), ("2", "c"), ("3", None)]
+    rows = V.term_labels(spark.createDataFrame(cells, "id string, form_ids string"), terms, [("form_ids", "form", "form")])
+    assert sorted((r.id, r.form) for r in rows.collect()) == [("1", "Beta|~|Alpha|~|Beta")] * 2 + [("2", ""), ("3", "")]
 
 
 def test_related_manuscripts_cells(spark, tmp_path):

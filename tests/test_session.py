@@ -1,28 +1,8 @@
-"""Session helpers: broadcasts only behind a size check, and a shared work folder."""
+"""The shared work folder."""
 
 from __future__ import annotations
 
-from scriptorium.session import broadcast_if_small, new_output_dir, shared_root
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_small_side_is_broadcast_and_large_side_is_not(spark):
-    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(0, 5000).withColumnRenamed("id", "k")
-        small = spark.range(0, 10).withColumnRenamed("id", "k")
-        joined = big.join(broadcast_if_small(small, max_rows=100), "k")
-        assert "BroadcastHashJoin" in _plan(joined)
-        not_small = spark.range(0, 500).withColumnRenamed("id", "k")
-        joined = big.join(broadcast_if_small(not_small, max_rows=100), "k")
-        assert "BroadcastHashJoin" not in _plan(joined)
-        assert joined.count() == 500
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+from scriptorium.session import new_output_dir, shared_root
 
 
 def test_output_folders_live_under_the_shared_root(spark):
