@@ -1,7 +1,7 @@
 """Works and the manuscripts that carry them, found along the catalogue's links.
 
 A manuscript names its layers, a layer its text units, a text unit its
-witnesses and a witness its work. :func:`carried` follows these links once, as
+witnesses and a witness its work. :func:`_carried` follows these links once, as
 joins between distinct pairs, so a layer that many manuscripts share never
 multiplies the rows below it. The work index and the search entries build on it.
 """
@@ -21,7 +21,7 @@ from scriptorium.plans.sqltext import kept, trimmed
 from scriptorium.sources.catalogue import read_table
 
 
-def carried(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _carried(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Distinct pairs of a manuscript and the layers, text units and witnesses that it carries.
 
     The three tables hold ``record_id``, the manuscript's, and ``layer_id``,
@@ -52,7 +52,7 @@ def works_by_manuscript(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("record_id").alias("witness_id"), blank_to_null("work_id").alias("work_id")
     ).where("work_id is not null")
     works = titles.where(blank_to_null("work_id").isNotNull()).select("work_id").union(linked.select("work_id")).distinct()
-    _, _, ways = carried(spark, data_dir)
+    _, _, ways = _carried(spark, data_dir)
     counts = ways.join(linked, "witness_id").groupBy("work_id", "record_id").agg(
         F.count_distinct("text_unit_id").alias("text_units"), F.count_distinct("witness_id").alias("witnesses")
     )
@@ -82,7 +82,7 @@ def manuscript_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     the dates of origin of the manuscript and its layers.
     """
     ms, layers, units, witnesses = (read_table(spark, data_dir, t) for t in ("ms_objs", "layers", "text_units", "work_witnesses"))
-    ms_layers, ms_units, ms_witnesses = carried(spark, data_dir)
+    ms_layers, ms_units, ms_witnesses = _carried(spark, data_dir)
     names = entries.associated_names(spark, data_dir)
     dates = entries.associated_dates(spark, data_dir).where("type_id = 'origin'")
     years = dates.select("table_name", "record_id", F.explode(F.array("not_before", "not_after")).alias("date"))
