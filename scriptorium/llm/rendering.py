@@ -29,8 +29,10 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements nested deeper than this stand beside each other, as in browsers.
 MAX_DEPTH = 256
-UNSEEN = frozenset("head title script style template noscript iframe object svg math canvas audio video select datalist".split())
-RAW = frozenset("script style template noscript iframe textarea title".split())
+UNSEEN = frozenset("head title script style template noscript noframes iframe object svg math canvas audio video select datalist".split())
+RAW = frozenset("script style template noscript noframes iframe textarea title".split())
+#: Anything else ends an open head.
+IN_HEAD = frozenset("head base link meta title script style template noscript noframes".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer nav main address form fieldset details summary li dt dd "
@@ -49,7 +51,6 @@ CLOSED_BY = {
     "tbody": (("thead", "tbody", "tfoot", "tr", "caption"), ("table",)),
     "tfoot": (("thead", "tbody", "tfoot", "tr", "caption"), ("table",)),
     "option": (("option",), ("select",)),
-    "body": (("head",), ()),
 }
 
 
@@ -81,9 +82,14 @@ def parse(source: str) -> Node:
                 del stack[depth:]
                 return close(tags, limits)
 
+    def add_text(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            close(("head",), ())
+        stack[-1].children.append(html.unescape(text))
+
     while m := _MARKUP.search(source, at):
         if m.start() > at:
-            stack[-1].children.append(html.unescape(source[at : m.start()]))
+            add_text(source[at : m.start()])
         at = m.end()
         if m[2] is None:
             continue
@@ -92,6 +98,8 @@ def parse(source: str) -> Node:
             if any(node.tag == tag for node in stack):
                 close((tag,), () if tag in BLOCKS else ("td", "th", "table"))
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close(("head",), ())
         if tag in CLOSED_BY:
             close(*CLOSED_BY[tag])
         elif tag in BLOCKS and stack[-1].tag == "p":
@@ -108,7 +116,7 @@ def parse(source: str) -> Node:
         elif tag not in VOID and not (m[3].endswith("/") and tag not in BLOCKS):
             stack.append(node)
     if at < len(source):
-        stack[-1].children.append(html.unescape(source[at:]))
+        add_text(source[at:])
     return root
 
 

@@ -158,6 +158,11 @@ def test_rendering_keeps_layout():
     assert rendering.visible_text("") == "" and rendering.visible_text("a <b") == "a <b"
 
 
+def test_rendering_ends_a_head_without_end_tag():
+    assert rendering.visible_text("<head><title>T</title><h1>A</h1><p>text") == "A\n\ntext"
+    assert rendering.visible_text("<html><head>\n<meta charset=utf-8><style>b{}</style>\nplain <b>text</b>") == "plain text"
+
+
 def test_rendering_survives_deep_nesting():
     for start in ("<div>", "<ul><li>", "<table><tr><td>", "<b>"):
         text = rendering.visible_text(start * 5000 + "deep" + "</b></div></li></ul>" * 5000 + "end")
