@@ -3,7 +3,8 @@
 A small tree builder closes elements whose end tags html leaves out, and drops
 what a browser doesn't show. The renderer then writes blocks on lines of their
 own, paragraphs with a blank line between them, list items behind their mark,
-and table cells in aligned columns. Preformatted text keeps its spaces.
+and table cells in aligned columns. The cells of a row that lays out blocks
+stand below each other instead. Preformatted text keeps its spaces.
 
 Null and empty html give an empty text. Markup that never ends is read as far
 as it goes, and very deep nesting is flattened. Extra columns pass through; ``text`` replaces a column of that name.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,6 +41,10 @@ BLOCKS = SPACED | frozenset(
     "figcaption hr tr caption thead tbody tfoot legend center".split()
 )
 CELLS = frozenset(("td", "th"))
+SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+#: Elements that hold only parts of a table; anything else in them stands before the table.
+GRID = SECTIONS | {"table", "tr", "colgroup"}
+PARTS = SECTIONS | CELLS | {"tr", "caption", "colgroup", "col"}
 #: Elements that an opening tag closes, and the elements beyond which it closes none.
 CLOSED_BY = {
     "li": (("li",), ("ul", "ol")),
@@ -82,10 +88,42 @@ def parse(source: str) -> Node:
                 del stack[depth:]
                 return close(tags, limits)
 
+    def leave(tag: str) -> None:
+        limits = () if tag == "table" else ("table",) if tag in PARTS else ("td", "th", "caption", "table")
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth].tag == tag:
+                del stack[depth:]
+                return
+            if stack[depth].tag in limits:
+                return
+
+    def open_table() -> int:
+        return next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == "table"), 0)
+
+    def enter_grid(tag: str) -> None:
+        """Go back to where the part of a table belongs, and open the row that a cell lacks."""
+        if table := open_table():
+            around = SECTIONS | {"tr"} if tag in CELLS else SECTIONS if tag == "tr" else ()
+            depth = table + 1
+            while depth < len(stack) and stack[depth].tag in around:
+                depth += 1
+            del stack[depth:]
+            if tag in CELLS and stack[-1].tag != "tr":
+                row = Node("tr")
+                stack[-1].children.append(row)
+                stack.append(row)
+
+    def add(child: Node | str) -> None:
+        outside = child.strip() if isinstance(child, str) else child.tag not in PARTS
+        if outside and stack[-1].tag in GRID and (table := open_table()):
+            stack[table - 1].children.insert(-1, child)
+        else:
+            stack[-1].children.append(child)
+
     def add_text(text: str) -> None:
         if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
             close(("head",), ())
-        stack[-1].children.append(html.unescape(text))
+        add(html.unescape(text))
 
     while m := _MARKUP.search(source, at):
         if m.start() > at:
@@ -95,8 +133,7 @@ def parse(source: str) -> Node:
             continue
         tag = m[2].lower()
         if m[1]:
-            if any(node.tag == tag for node in stack):
-                close((tag,), () if tag in BLOCKS else ("td", "th", "table"))
+            leave(tag)
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             close(("head",), ())
@@ -104,10 +141,14 @@ def parse(source: str) -> Node:
             close(*CLOSED_BY[tag])
         elif tag in BLOCKS and stack[-1].tag == "p":
             stack.pop()
-        if len(stack) > MAX_DEPTH:
+        while len(stack) > MAX_DEPTH:
             stack.pop()
+        if tag in PARTS:
+            enter_grid(tag)
+        elif tag == "table" and stack[-1].tag in GRID and (table := open_table()):
+            del stack[table:]
         node = Node(tag, _attributes(m[3]))
-        stack[-1].children.append(node)
+        add(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, at)
             if tag == "textarea":
@@ -167,18 +208,33 @@ def _rows(table: Node) -> list[Node]:
     found = []
     for child in table.children:
         if isinstance(child, Node) and not _hidden(child):
-            found += [child] if child.tag == "tr" else _rows(child) if child.tag in ("thead", "tbody", "tfoot") else []
+            found += [child] if child.tag == "tr" else _rows(child) if child.tag in SECTIONS else []
     return found
 
 
+def _has_blocks(node: Node) -> bool:
+    return any(isinstance(c, Node) and not _hidden(c) and (c.tag in BLOCKS or _has_blocks(c)) for c in node.children)
+
+
 def _table(table: Node) -> str:
-    """Rows on lines, cells padded to the width of their column."""
-    cells = [
-        [_SPACE.sub(" ", _render(c)) for c in row.children if isinstance(c, Node) and c.tag in CELLS and not _hidden(c)]
-        for row in _rows(table)
-    ]
-    widths = [max(len(row[k]) for row in cells if k < len(row)) for k in range(max(map(len, cells), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in cells if any(row))
+    """Rows on lines, cells padded to the width of their column; cells that lay out blocks keep their lines."""
+    rows, widths = [], []
+    for row in _rows(table):
+        nodes = [c for c in row.children if isinstance(c, Node) and c.tag in CELLS and not _hidden(c)]
+        texts = [_render(c) for c in nodes]
+        blocks = any("\n" in t and _has_blocks(c) for c, t in zip(nodes, texts))
+        if not blocks:
+            texts = [_SPACE.sub(" ", t) for t in texts]
+            widths = [max(pair) for pair in zip_longest(widths, map(len, texts), fillvalue=0)]
+        if any(texts):
+            rows.append((blocks, texts))
+    parts, after = [], False
+    for blocks, texts in rows:
+        if parts:
+            parts.append("\n\n" if blocks or after else "\n")
+        parts.append("\n\n".join(filter(None, texts)) if blocks else "  ".join(map(str.ljust, texts, widths)).rstrip())
+        after = blocks
+    return "".join(parts)
 
 
 def _render(node: Node) -> str:
@@ -213,7 +269,7 @@ def _write(node: Node, page: _Page, exact: bool) -> None:
                 page.exact(_indented(mark, body))
         elif tag == "table":
             for part in child.children:
-                if isinstance(part, str) or part.tag not in ("tr", "thead", "tbody", "tfoot"):
+                if isinstance(part, str) or part.tag not in SECTIONS | {"tr"}:
                     _write(Node("caption", {}, [part]), page, False)
                     page.break_line()
             page.exact(_table(child))

@@ -163,6 +163,18 @@ def test_rendering_ends_a_head_without_end_tag():
     assert rendering.visible_text("<html><head>\n<meta charset=utf-8><style>b{}</style>\nplain <b>text</b>") == "plain text"
 
 
+def test_rendering_keeps_all_of_a_table():
+    text = rendering.visible_text
+    assert text("<table><tr><form><td>x</td></form><td>y</td> after</tr></table>") == "after\n\nx  y"
+    assert text("<table><tbody><td>a<td>b<tr><td>c</table>") == "a  b\nc"
+    assert text("<table><tr><td>a<table><tr><td>b</table>c<td>d</table>e") == "a\n\nb\n\nc\n\nd\n\ne"
+
+
+def test_rendering_keeps_blocks_in_cells():
+    page = "<div><table><tr><td><div><div>a</div>b</div><p>c</p><ul><li>d<li>e</ul></td><td>f</td></tr><tr><td>g<br>h<td>i</table></div>"
+    assert rendering.visible_text(page) == "a\nb\n\nc\n\n- d\n- e\n\nf\n\ng h  i"
+
+
 def test_rendering_survives_deep_nesting():
     for start in ("<div>", "<ul><li>", "<table><tr><td>", "<b>"):
         text = rendering.visible_text(start * 5000 + "deep" + "</b></div></li></ul>" * 5000 + "end")
