@@ -31,7 +31,11 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements nested deeper than this stand beside each other, as in browsers.
 MAX_DEPTH = 256
-UNSEEN = frozenset("head title script style template noscript noframes iframe object svg math canvas audio video select datalist".split())
+UNSEEN = frozenset(
+    "head title script style template noscript noframes iframe object canvas audio video datalist "
+    # Parts of formulas and drawings.
+    "annotation annotation-xml mphantom defs desc metadata symbol clippath mask pattern marker filter".split()
+)
 RAW = frozenset("script style template noscript noframes iframe textarea title".split())
 #: Anything else ends an open head.
 IN_HEAD = frozenset("head base link meta title script style template noscript noframes".split())
@@ -40,6 +44,8 @@ BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer nav main address form fieldset details summary li dt dd "
     "figcaption hr tr caption thead tbody tfoot legend center".split()
 )
+#: What stands between the parts of a formula that are not on one line.
+JOINTS = {"mfrac": "/", "msub": "_", "munder": "_", "msup": "^", "mover": "^", "msubsup": "_^", "munderover": "_^"}
 CELLS = frozenset(("td", "th"))
 SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 #: Elements that hold only parts of a table; anything else in them stands before the table.
@@ -57,6 +63,9 @@ CLOSED_BY = {
     "tbody": (("thead", "tbody", "tfoot", "tr", "caption"), ("table",)),
     "tfoot": (("thead", "tbody", "tfoot", "tr", "caption"), ("table",)),
     "option": (("option",), ("select",)),
+    "select": (("select",), ("table",)),
+    "input": (("select",), ("table",)),
+    "textarea": (("select",), ("table",)),
 }
 
 
@@ -70,7 +79,7 @@ class Node:
 
 
 def _attributes(text: str) -> dict[str, str]:
-    if "=" not in text and "hidden" not in text.lower():
+    if not text or text.isspace():
         return {}
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)}
 
@@ -149,7 +158,7 @@ def parse(source: str) -> Node:
             del stack[table:]
         node = Node(tag, _attributes(m[3]))
         add(node)
-        if tag in RAW:
+        if tag in RAW and not (m[3].endswith("/") and any(n.tag in ("svg", "math") for n in stack)):
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, at)
             if tag == "textarea":
                 node.children.append(html.unescape(source[at : end.start() if end else len(source)]))
@@ -243,6 +252,32 @@ def _render(node: Node) -> str:
     return page.result()
 
 
+def _options(node: Node) -> list[Node]:
+    found = []
+    for child in node.children:
+        if isinstance(child, Node) and not _hidden(child):
+            found += [child] if child.tag == "option" else _options(child)
+    return found
+
+
+def _chosen(select: Node) -> list[Node]:
+    """The options that a closed list shows, or all of a list that stands open."""
+    options = _options(select)
+    size = select.attributes.get("size", "")
+    if "multiple" in select.attributes or (size.isdecimal() and int(size) > 1):
+        return options
+    marked = [o for o in options if "selected" in o.attributes]
+    return marked[-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+
+
+def _formula(tag: str, parts: list[str]) -> str:
+    """A fraction, root, or base with its scripts, on one line."""
+    parts = [p if p.isalnum() or len(p) < 2 else f"({p})" for p in parts if p]
+    if tag == "mroot":
+        return "√".join(reversed(parts))
+    return "".join(mark + part for mark, part in zip_longest(" " + JOINTS[tag], parts, fillvalue="")).lstrip(" ")
+
+
 def _write(node: Node, page: _Page, exact: bool) -> None:
     number = int(start) if (start := node.attributes.get("start", "1")).isascii() and start.isdigit() else 1
     for child in node.children:
@@ -273,7 +308,16 @@ def _write(node: Node, page: _Page, exact: bool) -> None:
                     _write(Node("caption", {}, [part]), page, False)
                     page.break_line()
             page.exact(_table(child))
-        elif tag in CELLS:
+        elif tag == "select":
+            for option in _chosen(child):
+                page.space = True
+                _write(option, page, exact)
+            page.space = True
+        elif tag in JOINTS or tag == "mroot":
+            page.text(_formula(tag, [_render(Node("mrow", {}, [c])) for c in child.children]))
+        elif tag == "msqrt":
+            page.text(f"√({_render(child)})")
+        elif tag in CELLS or tag == "text":
             page.space = True
             _write(child, page, exact)
         else:

@@ -175,6 +175,19 @@ def test_rendering_keeps_blocks_in_cells():
     assert rendering.visible_text(page) == "a\nb\n\nc\n\n- d\n- e\n\nf\n\ng h  i"
 
 
+def test_rendering_shows_formulas_labels_and_choices():
+    text = rendering.visible_text
+    formula = "<mi>x</mi><mo>=</mo><mfrac><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow><msup><mi>b</mi><mn>2</mn></msup></mfrac>"
+    assert text(f"<math><semantics><mrow>{formula}</mrow><annotation>tex</annotation></semantics></math>") == "x=(a+1)/(b^2)"
+    assert text("<svg><title/><desc>no</desc><defs><text>no</text></defs><text>A</text><text>B</text></svg>") == "A B"
+    options = "<option>one<option selected>two<option>three</select> end"
+    assert text(f"pick <select>{options}") == "pick two end"
+    assert text(f"pick <select multiple>{options}") == "pick one two three end"
+    assert text("<mfrac>1 <mn>2</mn></mfrac> <select><option>a<input>b") == "1/2 a b"
+    assert "deep" in text("<mfrac>" * 5000 + "deep")
+    assert text("<select><option disabled>one<option>two<optgroup><option>three</select>") == "two"
+
+
 def test_rendering_survives_deep_nesting():
     for start in ("<div>", "<ul><li>", "<table><tr><td>", "<b>"):
         text = rendering.visible_text(start * 5000 + "deep" + "</b></div></li></ul>" * 5000 + "end")
