@@ -34,7 +34,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){24,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Inside strings of JSON or source code, line ends and slashes stand behind backslashes.
+_ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END \1-----")
+_BREAKS = re.compile(r"\\+[nr]|[\s\\]+")
 
 
 def _decoded(text: str) -> bytes:
@@ -100,7 +102,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     if "-----BEGIN" in text:
-        found += [("key", *m.span()) for m in _ARMOR.finditer(text) if is_private_key(_decoded("".join(m[2].split())))]
+        found += [("key", *m.span()) for m in _ARMOR.finditer(text) if is_private_key(_decoded(_BREAKS.sub("", m[2])))]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -103,6 +103,16 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds("password: abc") == []
 
 
+def test_keys_inside_strings_are_found():
+    # The key is made up for the test.
+    body = base64.encodebytes(b"\x30\x81\x87\x02\x01\x00\x04\x81\x7f" + b"\xff" * 127 + b"\x05\x00").decode()
+    pem = f"-----BEGIN PRIVATE KEY-----\n{body}-----END PRIVATE KEY-----"
+    once = json.dumps(pem + "\n")
+    for text in (pem, once, json.dumps(once), once.replace("\\n", "\\r\\n").replace("/", "\\/")):
+        (span,) = [s for s in credentials.find_spans(text) if s[0] == "key"]
+        assert text[span[1] :].startswith("-----BEGIN") and text[: span[2]].endswith("KEY-----")
+
+
 def test_mix_reaches_targets(docs):
     mixed = mixing.mix(docs).collect()
     assert len(mixed) == docs.count()
