@@ -3,9 +3,11 @@
 Every document of a source gets the same expected number of copies, the
 source's target over its size. The whole part is fixed; the fractions are
 rounded together: two documents at a time exchange words of probability mass
-until one of them holds a whole copy or none. The words taken from a source
-therefore never drift from its target by more than about one small document.
-The exchanges run inside bounded groups, whose one undecided document each
+until one of them holds a whole copy or none. Small documents can't settle a
+much larger one that way, so the large ones are rounded first, and the others
+share what is left of the source's target. The words taken from a source
+therefore never drift from its target by more than about one small document,
+unless the small ones together can't make up for a large one. The exchanges run inside bounded groups, whose one undecided document each
 meets the others' on the next level of a reduction tree.
 
 Only DataFrame functions are used. The random numbers are hashes of the rows,
@@ -26,6 +28,8 @@ from scriptorium.llm.steps import saved
 
 #: Documents that one task decides together; a level of the tree leaves one of them undecided.
 GROUP = 128
+#: Documents above this multiple of their source's mean size are rounded before the others.
+LARGE = 4
 
 
 def word_count(text: Column) -> Column:
@@ -112,25 +116,45 @@ def choose_copies(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
     the rows that share it, ``copies`` that each of them gets and ``extra``,
     the number of them that get one more; with the columns of ``targets``.
     """
-    keys = ["doc_id", "source", "size"]
+    size, rows = F.col("size"), F.col("n_rows")
+    units = _beside(sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("n_rows")), targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    is_large = size * F.col("n_docs") > LARGE * F.col("source_size")
+    units = saved(units.withColumn("rate", rate).withColumn("large", is_large).drop("n_docs"), "mix-units")
+    large = _round(units.where("large"), seed, "large")
+    taken = large.groupBy("source").agg(
+        F.sum(size * (F.col("copies") * rows + F.col("extra"))).alias("large_taken"), F.sum(size * rows).alias("large_size")
+    )
+    left = (F.col("target") - F.col("large_taken")) / (F.col("source_size") - F.col("large_size"))
+    within = F.least(F.greatest(left, F.floor("rate")), F.ceil("rate"))
+    others = _beside(units.where("not large"), saved(taken, "mix-large-taken")).withColumn(
+        "rate", F.when(F.col("source_size") > F.col("large_size"), within).otherwise(F.col("rate"))
+    )
+    rounded = _round(others.drop("large_taken", "large_size"), seed, "others")
+    return large.unionByName(rounded).drop("rate", "large")
+
+
+def _beside(units: DataFrame, facts: DataFrame) -> DataFrame:
+    """``units`` with the facts about their source, null where there are none."""
+    facts = facts.withColumnRenamed("source", "__source")
+    return units.join(facts, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
+
+
+def _round(units: DataFrame, seed: int, name: str) -> DataFrame:
+    """``units`` with ``copies`` and ``extra``, which add up to about ``rate`` times the words of each source."""
+    counts = saved(units.groupBy("source").agg(F.count("*").alias("n")), f"mix-{name}-counts")
     units = (
-        sizes.groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"))
-        .join(targets.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
-        .drop("__source")
-        .withColumn("copies", F.floor(rate))
-        .withColumn("mass", F.col("n_rows") * (rate - F.floor(rate)))
+        units.withColumn("copies", F.floor("rate"))
+        .withColumn("mass", F.col("n_rows") * (F.col("rate") - F.floor("rate")))
         .withColumn("extra", F.floor("mass"))
         .withColumn("p", F.when(F.col("size") > 0, F.col("mass") - F.floor("mass")).otherwise(0.0))
         .drop("mass")
     )
     kept = [c for c in units.columns if c not in ("size", "p", "source")]
-    units = saved(units, "mix-units")
     settled = units.where("p = 0")
     item = F.struct("size", _uniform("doc_id", "size", F.lit(seed)).alias("u"), "p", *kept)
-    undecided = units.where("p > 0").select("source", F.col("n_docs").alias("n"), item.alias("item"))
-    largest = targets.agg(F.max("n_docs")).first()[0] or 0
+    undecided = _beside(units.where("p > 0"), counts).select("source", "n", item.alias("item"))
+    largest = counts.agg(F.max("n")).first()[0] or 0
     level = 0
     while True:
         groups = F.ceil(F.col("n") / GROUP)
@@ -139,7 +163,7 @@ def choose_copies(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
             undecided.groupBy("source", "n", rank.alias("group"))
             .agg(_settle(F.collect_list("item")).alias("result"))
             .select("source", groups.alias("n"), "result.done", "result.open"),
-            f"mix-level{level}",
+            f"mix-{name}-level{level}",
         )
         done = level_rows.select("source", F.explode("done").alias("item"))
         settled = settled.unionByName(_flat(done, units.columns))
@@ -150,7 +174,7 @@ def choose_copies(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataF
     drawn = F.when(F.col("item.u") < F.col("item.p"), 1.0).otherwise(0.0)
     last = undecided.withColumn("item", F.col("item").withField("p", drawn))
     whole = settled.unionByName(_flat(last, units.columns))
-    return whole.withColumn("extra", F.col("extra") + F.col("p").cast("long")).drop("p", "n_docs")
+    return whole.withColumn("extra", F.col("extra") + F.col("p").cast("long")).drop("p")
 
 
 def _flat(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scriptorium.llm import credentials, mixing, packing, passages, quality, rendering, simhash, urls, vectors, warc
 
@@ -124,6 +125,18 @@ def test_mix_reaches_targets(docs):
     assert mixing.repeat_documents(docs).columns == docs.columns
 
 
+def test_mix_makes_up_for_large_documents(spark):
+    rng = random.Random(2)
+    rows = [(i, f"s{i % 6}", 10_000 if i < 6 else rng.randrange(80, 121)) for i in range(1206)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    chosen = mixing.choose_copies(sizes, targets.withColumn("target", F.col("source_size") * 0.5)).collect()
+    assert len(chosen) == len(rows)
+    for source in {r.source for r in chosen}:
+        own = [r for r in chosen if r.source == source]
+        assert abs(sum((r.copies + r.extra) * r.size for r in own) - own[0].target) <= 120
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((6, 16))
