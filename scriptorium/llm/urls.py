@@ -5,7 +5,7 @@ subdomains too; the longest rule that fits a url decides. Hosts with allowed
 pages start with trust and hosts with blocked pages with distrust, in
 proportion to their share of the host. Trust follows links as in a
 personalised PageRank; distrust runs against them, to the hosts that link to
-blocked ones. A url without a rule is blocked when its host carries more
+blocked ones, by the share of their links that do, however many hosts do so. A url without a rule is blocked when its host carries more
 distrust than trust and more than a host half of whose pages are blocked.
 
 A null url, or one without ``://``, has an empty host and path, no rule, and is
@@ -78,15 +78,15 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(host, trust, distrust) after both have settled, from seeds with the same columns.
 
-    Each step adds to a host's seed what its neighbours pass on: trust in
-    proportion to the links that they set, distrust to the links that they get.
+    Each step adds to a host's seed what its neighbours pass on. Trust is divided
+    among the hosts that its giver links to. Distrust is not divided: a host takes
+    the mean over its own links.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("total"))
-    into = links.groupBy("target").agg(F.sum("n").alias("total"))
     forward = links.join(out, "source").select(
         F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), (F.col("n") / F.col("total")).alias("share")
     )
-    backward = links.join(into, "target").select(
+    backward = links.join(out, "source").select(
         F.lit("distrust").alias("kind"), F.col("target").alias("giver"), F.col("source").alias("taker"), (F.col("n") / F.col("total")).alias("share")
     )
     flows = saved(forward.union(backward), "host-flows")

@@ -175,6 +175,13 @@ def test_urls_by_rule_and_by_trust(spark):
     ]
 
 
+def test_distrust_reaches_all_hosts_that_link_to_a_blocked_one(spark):
+    bad, good = '<a href="http://bad.net/x">', "".join(f'<a href="http://h{i}.org/">' for i in range(9))
+    pages = [(0, "http://bad.net/", ""), *((i, f"http://farm{i}.org/", bad) for i in range(1, 7)), (7, "http://guide.org/", bad + good)]
+    found = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**dict.fromkeys(range(7), "block"), 7: "allow"}
+
+
 def test_rendering_keeps_layout():
     page = "<title>t</title><p>One<p>Two<ul><li>a<li>b</ul><table><tr><td>long<td>1<tr><td>x<td>2</table><b hidden>no</b>"
     assert rendering.visible_text(page) == "One\n\nTwo\n\n- a\n- b\n\nlong  1\nx     2"
