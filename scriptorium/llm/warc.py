@@ -19,6 +19,7 @@ referred to. An empty table gives an empty table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -35,8 +36,10 @@ END = b"\r\n\r\n"
 MIN_SHARED = 1000
 #: Bytes of a file that one task searches, and that it holds at once.
 STRETCH = 32 << 20
-MAX_HEADER = 1 << 16
+#: Bytes read for a header at first; a longer one is read on to its end.
+HEADER = 1 << 16
 PAGE_URN = "urn:page:"
+_LENGTH = re.compile(rb"\r\n[ \t]*content-length[ \t]*:(.*?)(?=\r\n)", re.IGNORECASE | re.DOTALL)
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
@@ -70,23 +73,37 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
 def _header(data: bytes, at: int) -> tuple[dict[str, str], int] | None:
     """Fields of the record that starts at ``at`` and the offset of its content, or None if it isn't one."""
-    stop = data.find(END, at, at + MAX_HEADER)
-    if not data.startswith(MAGIC, at) or stop < 0:
+    if not data.startswith(MAGIC, at) or (stop := data.find(END, at)) < 0:
         return None
     lines = data[at + len(MAGIC) : stop].decode("utf-8", "replace").split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     return (fields, stop + len(END)) if fields.get("content-length", "").isdigit() else None
 
 
+def _read_on(file: BinaryIO, data: bytes, at: int) -> bytes:
+    """``data`` and what follows it in the file, until a header's end comes at or behind ``at``."""
+    while data.find(END, at) < 0 and (more := file.read(max(HEADER, len(data)))):
+        data += more
+    return data
+
+
 def _jumps(file: BinaryIO, start: int, end: int) -> list[tuple[int, int]]:
     """For each possible record in [start, end), the first offset at or behind ``end`` that its chain reaches."""
     file.seek(start)
-    data = file.read(end - start + MAX_HEADER)
+    data = file.read(end - start + HEADER)
     found, at = [], data.find(MAGIC, 0, end - start + len(MAGIC) - 1)
+    stop, length = -1, None
     while at >= 0:
-        head = _header(data, at)
-        if head:
-            found.append((start + at, start + head[1] + int(head[0]["content-length"]) + len(END)))
+        if stop < at:
+            # Places before the same blank line share the length stated last.
+            data = _read_on(file, data, at)
+            if (stop := data.find(END, at)) < 0:
+                break
+            length = None
+            for length in _LENGTH.finditer(data, at, stop + 2):
+                pass
+        if length and length.start() >= at and length[1].strip().isdigit():
+            found.append((start + at, start + stop + len(END) + int(length[1]) + len(END)))
         at = data.find(MAGIC, at + 1, end - start + len(MAGIC) - 1)
     leaves: dict[int, int] = {}
     for offset, successor in reversed(found):
@@ -171,7 +188,7 @@ def read_archive(spark: SparkSession, path: str, stretch: int = STRETCH) -> Data
             head = _header(data, at - base)
             if head is None:
                 file.seek(at)
-                head, base = _header(data := file.read(MAX_HEADER), 0), at
+                head, base = _header(data := _read_on(file, file.read(HEADER), 0), 0), at
             if head is None:
                 raise ValueError(f"{row['path']} has no record at {at}")
             content, size = head[1], int(head[0]["content-length"])

@@ -166,6 +166,15 @@ def test_archive_round_trip_ignores_records_inside_payloads(spark, tmp_path):
     assert (rows[1].record_type, rows[1].refers_to, rows[3].record_type) == ("revisit", 3, "response")
 
 
+def test_archive_with_very_long_urls(spark, tmp_path):
+    pages = [(1, "u", "a"), (2, "data:," + "x" * 300_000, "b"), (3, "u", "c"), (4, "data:," + "y" * 70_000, "d"), (5, "u", "e")]
+    folder = str(tmp_path / "archive")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
+    for stretch in (50_000, 1 << 20):
+        rows = warc.read_archive(spark, folder, stretch=stretch).collect()
+        assert sorted((r.target_uri, bytes(r.payload).decode()) for r in rows) == sorted((u, h) for _, u, h in pages)
+
+
 def test_urls_by_rule_and_by_trust(spark):
     link = '<a href="http://bad.net/x">'
     pages = [(1, "http://A.example.net/en/1", ""), (2, "http://bad.net/", ""), (3, "http://farm.org/en?x", link), (4, None, None)]
