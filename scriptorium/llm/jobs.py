@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import credentials, mixing, packing, passages, quality, rendering, simhash, urls, vectors, warc
+from scriptorium.llm import alignment, credentials, mixing, packing, passages, quality, rendering, simhash, urls, vectors, warc
 from scriptorium.session import new_output_dir
 from scriptorium.sources.catalogue import read_table
 
-#: Tokenizer file, in the folder that the environment variable TOKENIZER_DIR names.
+#: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,12 @@ def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document loses to passages that occur earlier, and a digest of what stays."""
     cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in all."""
+    byte_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), byte_file, piece_file)
+    return alignment.weigh_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

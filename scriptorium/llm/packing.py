@@ -53,7 +53,7 @@ _SCHEMA = pa.schema(
 _PLAIN = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)")
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, then 256 onwards."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = (b for b in range(256) if b not in shown)
@@ -70,7 +70,7 @@ class _WordIds(dict):
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
 
     def _ids(self, word: str) -> list[int]:
         plain = _PLAIN.fullmatch(word)
