@@ -37,11 +37,11 @@ from scriptorium.llm.steps import saved
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered with their ids in each Python process.
-MAX_WORDS = 800_000
+MAX_WORDS = 300_000
 #: Words encoded as one text.
 AT_A_TIME = 256
 #: Words merged as one stretch, characters of text merged at once, and links of a group listed one by one.
-STRETCH, AT_ONCE, SMALL_GROUP = 512, 2_000_000, 4096
+STRETCH, AT_ONCE, SMALL_GROUP = 512, 1_000_000, 4096
 #: Pairs whose counts every task may hold.
 MAX_FREQUENT = 1 << 18
 
