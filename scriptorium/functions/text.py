@@ -135,6 +135,12 @@ def normalize_language_list(c: Column | str) -> Column:
 
 
 def parse_one_json(text: Column | str) -> Column:
-    """The JSON value that a text consists of, as a variant; null when anything else stands before or behind it."""
-    listed = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    """The JSON value that a text consists of, as a variant; null when anything else stands before or behind it.
+
+    The text is parsed as the first item of a list whose second is a digest of
+    it, which nothing in the text can imitate: a stray bracket ends the list early.
+    """
+    text = col_of(text)
+    mark = F.sha2(text.cast("binary"), 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == mark, F.try_variant_get(listed, "$[0]", "variant"))
