@@ -1,7 +1,6 @@
-"""Table-level operators for catalogue sheets: decode, conform, fill, combine, look up.
+"""Table-level operators for catalogue sheets: conform, fill, combine, look up.
 
-These are the small, reusable steps around the jobs: decoding raw sheet
-columns by a field mapping, conforming a sheet to an expected column list,
+These are the small, reusable steps around the jobs: conforming a sheet to an expected column list,
 dropping rows without a key, filling default and constant values, unioning
 sheets whose headers differ, resolving one link to fields of another sheet,
 full outer merges with pandas-style suffixes, placing items at explicit
@@ -12,14 +11,13 @@ Each is one ``select``, ``filter`` or ``join``; none collects data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from scriptorium.functions.lists import blank_to_null, split_items, split_nested, strip
+from scriptorium.functions.lists import blank_to_null, strip
 
 
 def _q(name: str) -> Column:
@@ -27,58 +25,6 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-# --------------------------------------------------------------------------
-# Decoding by field mapping
-# --------------------------------------------------------------------------
-
-
-@dataclass(frozen=True)
-class Field:
-    """How one output field is read from a sheet.
-
-    ``header`` is the source column; ``mode`` is ``text`` (one value),
-    ``text+`` (a list), ``record`` (one link id) or ``record+`` (a list of
-    link ids); ``delimiters`` gives one delimiter per list level (one or two).
-    ``modes`` may override the mode per source kind (``csv`` or ``dump``).
-    """
-
-    header: str
-    mode: str = "text"
-    delimiters: tuple[str, ...] = (",",)
-    modes: Mapping[str, str] = field(default_factory=dict)
-
-    def mode_for(self, source_kind: str) -> str:
-        return self.modes.get(source_kind, self.mode)
-
-
-def decode_fields(df: DataFrame, spec: Mapping[str, Field], source_kind: str = "csv") -> DataFrame:
-    """Rename and shape columns by a field mapping, in one ``select``.
-
-    Blank text is null. List modes split text cells on their delimiters
-    (blank slots kept as null, two levels when two delimiters are given) and
-    pass array cells through; single-value modes take the first element of
-    an array cell. Link modes give the ids; resolving them is a join
-    (:func:`lookup_one`, or the ordered lookups of the document builders).
-    """
-    out = []
-    for name, f in spec.items():
-        mode = f.mode_for(source_kind)
-        dtype = df.schema[f.header].dataType
-        c = _q(f.header)
-        many = mode.endswith("+")
-        if isinstance(dtype, ArrayType):
-            expr = F.transform(c, blank_to_null) if many else blank_to_null(F.get(c, 0))
-        elif many:
-            if len(f.delimiters) >= 2:
-                expr = split_nested(c, f.delimiters[0], f.delimiters[1])
-            else:
-                expr = split_items(c, f.delimiters[0])
-        else:
-            expr = blank_to_null(c)
-        out.append(expr.alias(name))
-    return df.select(*out)
-
-
 # --------------------------------------------------------------------------
 # Conforming and filling
 # --------------------------------------------------------------------------
@@ -159,11 +105,6 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return joined.select(F.coalesce("__lk", "__rk").alias(key), *rest)
 
 
-def linked_or_inline(linked: Column, inline: Column) -> Column:
-    """The linked children when there are any, else the children built from the row's own cells."""
-    return F.when(F.coalesce(F.size(linked), F.lit(0)) > 0, linked).otherwise(inline)
-
-
 # --------------------------------------------------------------------------
 # Arrays and JSON cells
 # --------------------------------------------------------------------------

@@ -291,7 +291,7 @@ def witness_work_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_manuscripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of each manuscript's related-manuscripts JSON cell; unparsable cells give one invalid row."""
     ms = read_table(spark, data_dir, "ms_objs").where(blank_to_null("related_json").isNotNull())
-    v = F.try_parse_json("related_json")
+    v = parse_one_json("related_json")
     mss = F.try_variant_get(v, "$.mss", "array<variant>")
     staged = ms.select("record_id", mss.alias("mss"))
 

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from scriptorium.session import new_output_dir
 
+#: Folders that a task lists and files that it opens; waiting for the store takes most of that time.
+FOLDERS_PER_TASK, FILES_PER_TASK = 8, 200
+
 LISTING_SCHEMA = "path string, folder string, file_name string, size_bytes bigint, modified_at timestamp"
 TAGS_SCHEMA = "path string, title string, source string, description string, error string"
 
@@ -79,9 +82,10 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     folder = new_output_dir(spark, "listing")
     schema = f"{LISTING_SCHEMA}, is_folder boolean"
     below, level = spark.createDataFrame([(root.rstrip("/"),)], "path string"), 0
-    while not below.isEmpty():
+    while n := below.count():
         path = f"{folder}/level={level}"
-        below.repartition("path").mapInPandas(_entries, schema).write.parquet(path)
+        # A stated number of tasks is kept, though the rows are few and short.
+        below.repartition(-(-n // FOLDERS_PER_TASK), "path").mapInPandas(_entries, schema).write.parquet(path)
         below, level = spark.read.schema(schema).parquet(path).where("is_folder").select("path"), level + 1
     return spark.read.schema(schema).parquet(f"{folder}/level=*").where("not is_folder").drop("is_folder")
 
@@ -163,11 +167,11 @@ def _read_tags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_tiff_tags(files: DataFrame, path: str = "path") -> DataFrame:
     """Header tags of every file listed in ``files[path]``: ``(path, title, source, description, error)``.
 
-    The work is spread over tasks by path (hash-repartitioned), and each file
-    is opened once for its header only.
+    The files are counted first, so that each task gets a few hundred of them
+    however short their rows are. Each file is opened once, for its header only.
     """
     paths = files.select(F.col(path).alias("path")).distinct()
-    return paths.mapInPandas(_read_tags, TAGS_SCHEMA)
+    return paths.repartition(paths.count() // FILES_PER_TASK + 1, "path").mapInPandas(_read_tags, TAGS_SCHEMA)
 
 
 def master_tiffs(listing: DataFrame) -> DataFrame:

@@ -79,3 +79,18 @@ def test_bigtiff_headers_in_both_byte_orders():
         blob = _bigtiff(b"A long description\x00", xmp, order)
         tags = tiff_header_tags(lambda off, n, b=blob: b[off:off + n])
         assert tags == {"title": "Codex 1 f. 2r", "source": "Box & 1", "description": "A long description"}
+
+
+def test_a_store_is_listed_and_read_in_many_tasks(spark, tmp_path):
+    from scriptorium.sources.images import list_store, read_tiff_tags
+
+    for i in range(400):
+        folder = tmp_path / f"book_{i}"
+        folder.mkdir()
+        (folder / "a.tif").write_bytes(b"no image")
+    listing = list_store(spark, str(tmp_path))
+    assert listing.select(F.input_file_name()).distinct().count() > 20
+    assert listing.count() == 400
+    tags = read_tiff_tags(listing)
+    assert tags.select(F.spark_partition_id()).distinct().count() == 3
+    assert tags.where("error is not null").count() == 400

@@ -8,24 +8,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from scriptorium.operators import tables as T
 
 
-def test_decode_fields_by_source_kind(spark):
-    # Made-up sheet cells: a dotted header, a blank cell, two-level lists and dump-style arrays.
-    csv = spark.createDataFrame(
-        [("ark:/1", " a, ,b ", "x#y|~|#|~|z", " ")], "`Item.ARK` string, langs string, inks string, title string"
-    )
-    spec = {
-        "ark": T.Field("Item.ARK"),
-        "lang": T.Field("langs", "text+"),
-        "ink": T.Field("inks", "text+", ("|~|", "#")),
-        "title": T.Field("title"),
-    }
-    r = T.decode_fields(csv, spec).first()
-    assert (r.ark, r.lang, r.ink, r.title) == ("ark:/1", ["a", None, "b"], [["x", "y"], None, ["z"]], None)
-    dump = spark.createDataFrame([(["ark:/2", "ark:/3"], ["l1", " "])], "`Item.ARK` array<string>, langs array<string>")
-    r = T.decode_fields(dump, {"ark": T.Field("Item.ARK"), "lang": T.Field("langs", "text+")}, "dump").first()
-    assert (r.ark, r.lang) == ("ark:/2", ["l1", None])
-
-
 def test_conform_fill_and_drop(spark):
     df = spark.createDataFrame([("1", None, "x"), (" ", "b", "y"), (None, "c", "z")], "id string, a string, extra string")
     got = T.conform_columns(df, ["a", "id", "missing"], fill="")

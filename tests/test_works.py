@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import random
 from pathlib import Path
 
+from scriptorium.operators.groups import linked_groups
 from scriptorium.plans import pages, sheets, works
 from tests.oracle import assert_same_rows
 
@@ -19,6 +21,22 @@ def test_works_by_manuscript(spark, data_dir):
     assert_same_rows(works.works_by_manuscript(spark, data_dir), data_dir, works.WORKS_BY_MANUSCRIPT_SQL)
 
 
+def test_manuscripts_that_belong_together(spark, data_dir):
+    assert_same_rows(works.group_dispersed_manuscripts(spark, data_dir), data_dir, works.GROUP_DISPERSED_MANUSCRIPTS_SQL)
+
+
+def test_manuscripts_by_agent(spark, data_dir):
+    assert_same_rows(works.manuscripts_by_agent(spark, data_dir), data_dir, works.MANUSCRIPTS_BY_AGENT_SQL)
+
+
+def test_groups_follow_long_chains(spark):
+    order = list(range(70))
+    random.Random(1).shuffle(order)
+    links = [(f"n{a:02}", f"n{b:02}") for a, b in zip(order, order[1:])] + [("x", "y"), ("y", "x"), ("z", "z"), (None, "x")]
+    found = linked_groups(spark.createDataFrame(links, "one string, other string")).collect()
+    assert {r.node: r.root for r in found} == {f"n{i:02}": "n00" for i in order} | {"x": "x", "y": "x"}
+
+
 def test_missing_page_images(spark, data_dir):
     assert_same_rows(pages.missing_page_images(spark, data_dir), data_dir, pages.MISSING_PAGE_IMAGES_SQL)
 
