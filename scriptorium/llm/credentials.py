@@ -7,7 +7,9 @@ whose header is JSON that names an algorithm, and ``key`` for base64 or hex
 text that decodes to a private key, recognised by lengths that nest exactly.
 
 Spans count code points and exclude their end. A null or empty text has none.
-Other columns pass through unchanged; ``spans`` replaces a column of that name.
+Texts of any length are searched whole and repeated rows each. Other columns
+pass through unchanged; ``spans`` replaces a column of that name. An empty
+table gives an empty table.
 """
 
 from __future__ import annotations
@@ -33,7 +35,10 @@ _RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ANY_HEX = re.compile(r"(?:[0-9a-fA-F]{2}){24,}")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: A token starts where its word does, or inside one where its header opens.
+_SIGNED = tuple(
+    re.compile(start + r"[A-Za-z0-9_-]{9,}+\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*") for start in ("(?<![A-Za-z0-9_-])", "eyJ")
+)
 #: Inside strings of JSON or source code, line ends and slashes stand behind backslashes.
 _ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END \1-----")
 _BREAKS = re.compile(r"\\+[nr]|[\s\\]+")
@@ -66,10 +71,32 @@ def _items(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _is_openssh_key(data: bytes) -> bool:
+    """Whether length-prefixed fields follow the mark: cipher, key derivation and its options, then the keys and the secret part."""
+    at, fields = 15, []
+    while at < len(data):
+        if len(fields) == 3:
+            fields.append(data[at : at + 4])
+            at += 4
+            continue
+        size = int.from_bytes(data[at : at + 4], "big")
+        if at + 4 + size > len(data):
+            return False
+        fields.append(data[at + 4 : at + 4 + size])
+        at += 4 + size
+    return len(fields) >= 6 and len(fields) == 5 + int.from_bytes(fields[3], "big") and len(fields[-1]) >= 8
+
+
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key: one sequence that starts with a version number and nests exactly."""
+    """Whether ``data`` is a private key: one sequence that starts with a version number and nests exactly.
+
+    The armoured text of such a key counts too, as when it is encoded once more.
+    """
     if data.startswith(b"openssh-key-v1\0"):
-        return True
+        return _is_openssh_key(data)
+    if data.startswith(b"-----BEGIN"):
+        armor = _ARMOR.match(data.decode("latin-1"))
+        return bool(armor) and is_private_key(_decoded(_BREAKS.sub("", armor[2])))
     outer = _items(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
@@ -99,10 +126,12 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         found += [("key", *m.span()) for m in _ANY_HEX.finditer(text, start, end) if is_private_key(bytes.fromhex(m[0]))]
         if end - start >= 40 and is_private_key(_decoded(run[0])):
             found.append(("key", start, end))
-    if "eyJ" in text:
-        found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+    if "." in text:
+        found += [("signed", *m.span()) for pattern in _SIGNED for m in pattern.finditer(text) if is_signed_token(m[0])]
     if "-----BEGIN" in text:
-        found += [("key", *m.span()) for m in _ARMOR.finditer(text) if is_private_key(_decoded(_BREAKS.sub("", m[2])))]
+        armored = [m.span() for m in _ARMOR.finditer(text) if is_private_key(_decoded(_BREAKS.sub("", m[2])))]
+        found = [s for s in found if s[0] != "key" or not any(start <= s[1] and s[2] <= end for start, end in armored)]
+        found += [("key", *span) for span in armored]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -110,28 +110,30 @@ class _Windows:
         self.next_id += 1
 
     def add(self, doc_id: int | None, start: int, ids: bytes, total: int) -> None:
-        while len(ids) >= LENGTH * WIDTH:
-            self.emit([(doc_id, start, ids[: LENGTH * WIDTH], total)])
-            start, ids = start + LENGTH, ids[LENGTH * WIDTH :]
-        if not ids:
-            return
-        size = len(ids) // WIDTH
-        fitting = [w for w in self.open if w[0] >= size]
-        if fitting:
-            window = min(fitting, key=lambda w: w[0])
-        elif len(self.open) < OPEN_WINDOWS:
-            window = [LENGTH, []]
-            self.open.append(window)
-        else:
-            window = min(self.open, key=lambda w: w[0])
-        cut = min(window[0], size)
-        window[0] -= cut
-        window[1].append((doc_id, start, ids[: cut * WIDTH], total))
-        if not window[0]:
-            self.emit(window[1])
-            self.open.remove(window)
-        if cut < size:
-            self.add(doc_id, start + cut, ids[cut * WIDTH :], total)
+        at, end = 0, len(ids) // WIDTH
+
+        def part(size: int) -> tuple:
+            return doc_id, start + at, ids[at * WIDTH : (at + size) * WIDTH], total
+
+        while end - at >= LENGTH:
+            self.emit([part(LENGTH)])
+            at += LENGTH
+        while size := end - at:
+            fitting = [w for w in self.open if w[0] >= size]
+            if fitting:
+                window = min(fitting, key=lambda w: w[0])
+            elif len(self.open) < OPEN_WINDOWS:
+                window = [LENGTH, []]
+                self.open.append(window)
+            else:
+                window = min(self.open, key=lambda w: w[0])
+            cut = min(window[0], size)
+            window[0] -= cut
+            window[1].append(part(cut))
+            at += cut
+            if not window[0]:
+                self.emit(window[1])
+                self.open.remove(window)
 
     def join_open(self) -> list[tuple]:
         """Fill windows from the open ones and return the pieces of the last, short one."""

@@ -165,5 +165,6 @@ def keep_good(docs: DataFrame, rules: list[Rule] | None = None, text: str = "tex
     The row number holds the filter above the measures. Pushed below them, it
     would evaluate each measure once for every rule that mentions it.
     """
-    judged = apply_rules(docs, rules, text).withColumn("__row", F.monotonically_increasing_id())
-    return judged.where("kept and __row >= 0").select(*docs.columns)
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__own")
+    judged = apply_rules(docs.select(F.col(text).alias("text"), own), rules).withColumn("__row", F.monotonically_increasing_id())
+    return judged.where("kept and __row >= 0").select("__own.*")

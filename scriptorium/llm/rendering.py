@@ -7,13 +7,16 @@ and table cells in aligned columns. The cells of a row that lays out blocks
 stand below each other instead. Preformatted text keeps its spaces.
 
 Null and empty html give an empty text. Markup that never ends is read as far
-as it goes, and very deep nesting is flattened. Extra columns pass through; ``text`` replaces a column of that name.
+as it goes. Pages of any length are rendered whole; what is nested very deeply is flattened,
+and stays hidden where it was. Repeated rows are rendered each, extra columns pass through,
+``text`` replaces a column of that name, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from itertools import zip_longest
 
@@ -21,16 +24,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
-)
+#: A comment, a declaration, or the start of a tag.
+_MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)", re.DOTALL)
+_VALUE_OR_END = re.compile(r">|=[ \t\n\r\f]*([\"']?)")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements nested deeper than this stand beside each other, as in browsers.
+#: What is nested deeper than this is laid out as a part of the element at this depth.
 MAX_DEPTH = 256
+#: The most columns that a cell spans, as in browsers.
+MAX_SPAN = 1000
 UNSEEN = frozenset(
     "head title script style template noscript noframes iframe object canvas audio video datalist "
     # Parts of formulas and drawings.
@@ -84,95 +89,128 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)}
 
 
-def parse(source: str) -> Node:
-    """The tree of a page. Wrong or missing end tags never lose text."""
-    root = Node("#root")
-    stack, at = [root], 0
-
-    def close(tags: tuple[str, ...], limits: tuple[str, ...]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in limits:
-                return
-            if stack[depth].tag in tags:
-                del stack[depth:]
-                return close(tags, limits)
-
-    def leave(tag: str) -> None:
-        limits = () if tag == "table" else ("table",) if tag in PARTS else ("td", "th", "caption", "table")
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag == tag:
-                del stack[depth:]
-                return
-            if stack[depth].tag in limits:
-                return
+def _tag_end(source: str, at: int) -> int:
+    """The place of the ``>`` that ends a tag, or -1. Quotes enclose a value only right after its ``=``."""
+    while m := _VALUE_OR_END.search(source, at):
+        if m[0] == ">":
+            return m.start()
+        closing = source.find(m[1], m.end()) if m[1] else -1
+        at = closing + 1 if closing >= 0 else m.end()
+    return -1
 
-    def open_table() -> int:
-        return next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == "table"), 0)
 
-    def enter_grid(tag: str) -> None:
+class _Open:
+    """The elements that are open, the innermost last, and where those of each tag stand."""
+
+    def __init__(self) -> None:
+        self.nodes, self.places = [Node("#root")], {}
+
+    def nearest(self, *tags: str) -> int:
+        """The depth of the innermost element with one of ``tags``, 0 if none is open."""
+        return max((places[-1] for tag in tags if (places := self.places.get(tag))), default=0)
+
+    def cut(self, depth: int) -> None:
+        """Close all elements from ``depth`` on."""
+        while len(self.nodes) > depth:
+            self.places[self.nodes.pop().tag].pop()
+
+    def close(self, tags: tuple[str, ...], limits: tuple[str, ...]) -> None:
+        while (depth := self.nearest(*tags)) > self.nearest(*limits):
+            self.cut(depth)
+
+    def leave(self, tag: str) -> None:
+        limits = () if tag == "table" else ("table",) if tag in PARTS else ("td", "th", "caption", "table")
+        if (depth := self.nearest(tag)) > self.nearest(*(x for x in limits if x != tag)):
+            if depth > MAX_DEPTH and tag in BLOCKS:
+                self.nodes[depth].children.append(Node("div"))
+            self.cut(depth)
+
+    def add(self, child: Node | str) -> None:
+        outside = child.strip() if isinstance(child, str) else child.tag not in PARTS
+        if outside and self.nodes[-1].tag in GRID and (table := self.nearest("table")):
+            self.nodes[table - 1].children.insert(-1, child)
+        else:
+            self.nodes[-1].children.append(child)
+
+    def enter(self, node: Node) -> None:
+        """Add an element and open it. A very deep one writes into the element around it, unless it is hidden."""
+        if len(self.nodes) <= MAX_DEPTH:
+            self.add(node)
+        elif not _hidden(node):
+            node.children = self.nodes[-1].children
+            if node.tag in BLOCKS:
+                node.children.append(Node("div"))
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def enter_grid(self, tag: str) -> None:
         """Go back to where the part of a table belongs, and open the row that a cell lacks."""
-        if table := open_table():
+        if table := self.nearest("table"):
             around = SECTIONS | {"tr"} if tag in CELLS else SECTIONS if tag == "tr" else ()
             depth = table + 1
-            while depth < len(stack) and stack[depth].tag in around:
+            while depth < len(self.nodes) and self.nodes[depth].tag in around:
                 depth += 1
-            del stack[depth:]
-            if tag in CELLS and stack[-1].tag != "tr":
-                row = Node("tr")
-                stack[-1].children.append(row)
-                stack.append(row)
+            self.cut(depth)
+            if tag in CELLS and self.nodes[-1].tag != "tr":
+                self.enter(Node("tr"))
 
-    def add(child: Node | str) -> None:
-        outside = child.strip() if isinstance(child, str) else child.tag not in PARTS
-        if outside and stack[-1].tag in GRID and (table := open_table()):
-            stack[table - 1].children.insert(-1, child)
-        else:
-            stack[-1].children.append(child)
+
+def parse(source: str) -> Node:
+    """The tree of a page. Wrong or missing end tags never lose text."""
+    tree = _Open()
+    root, at, written, last = tree.nodes[0], 0, 0, source.rfind(">")
 
     def add_text(text: str) -> None:
-        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
-            close(("head",), ())
-        add(html.unescape(text))
+        if tree.nodes[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            tree.close(("head",), ())
+        tree.add(html.unescape(text))
 
     while m := _MARKUP.search(source, at):
-        if m.start() > at:
-            add_text(source[at : m.start()])
-        at = m.end()
+        end = m.end()
+        if m[2] is not None:
+            end = _tag_end(source, end) if end <= last else -1
+            if end < 0:
+                at = m.end()
+                continue
+            own, end = source[m.end() : end], end + 1
+        if m.start() > written:
+            add_text(source[written : m.start()])
+        at = written = end
         if m[2] is None:
             continue
         tag = m[2].lower()
         if m[1]:
-            leave(tag)
+            tree.leave(tag)
             continue
-        if stack[-1].tag == "head" and tag not in IN_HEAD:
-            close(("head",), ())
+        if tree.nodes[-1].tag == "head" and tag not in IN_HEAD:
+            tree.close(("head",), ())
         if tag in CLOSED_BY:
-            close(*CLOSED_BY[tag])
-        elif tag in BLOCKS and stack[-1].tag == "p":
-            stack.pop()
-        while len(stack) > MAX_DEPTH:
-            stack.pop()
+            tree.close(*CLOSED_BY[tag])
+        elif tag in BLOCKS and tree.nodes[-1].tag == "p":
+            tree.cut(len(tree.nodes) - 1)
         if tag in PARTS:
-            enter_grid(tag)
-        elif tag == "table" and stack[-1].tag in GRID and (table := open_table()):
-            del stack[table:]
-        node = Node(tag, _attributes(m[3]))
-        add(node)
-        if tag in RAW and not (m[3].endswith("/") and any(n.tag in ("svg", "math") for n in stack)):
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, at)
+            tree.enter_grid(tag)
+        elif tag == "table" and tree.nodes[-1].tag in GRID and (table := tree.nearest("table")):
+            tree.cut(table)
+        node = Node(tag, _attributes(own))
+        if tag in RAW and not (own.endswith("/") and tree.nearest("svg", "math")):
+            tree.add(node)
+            stop = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, at)
             if tag == "textarea":
-                node.children.append(html.unescape(source[at : end.start() if end else len(source)]))
-            at = end.end() if end else len(source)
-        elif tag not in VOID and not (m[3].endswith("/") and tag not in BLOCKS):
-            stack.append(node)
-    if at < len(source):
-        add_text(source[at:])
+                node.children.append(html.unescape(source[at : stop.start() if stop else len(source)]))
+            at = written = stop.end() if stop else len(source)
+        elif tag in VOID or (own.endswith("/") and tag not in BLOCKS):
+            tree.add(node)
+        else:
+            tree.enter(node)
+    if written < len(source):
+        add_text(source[written:])
     return root
 
 
 def _hidden(node: Node) -> bool:
     seen = node.attributes
-    return node.tag in UNSEEN or "hidden" in seen or bool(_HIDING.search(seen.get("style", "")))
+    return node.tag in UNSEEN or "hidden" in seen or (node.tag == "dialog" and "open" not in seen) or bool(_HIDING.search(seen.get("style", "")))
 
 
 class _Page:
@@ -225,23 +263,60 @@ def _has_blocks(node: Node) -> bool:
     return any(isinstance(c, Node) and not _hidden(c) and (c.tag in BLOCKS or _has_blocks(c)) for c in node.children)
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    value = cell.attributes.get(name, "").strip()
+    return min(int(value), most) if value.isascii() and value.isdigit() and len(value) < 9 else 1
+
+
+def _placed(rows: list[Node]) -> list[list[tuple[int, int, Node]]]:
+    """The visible cells of each row as (first column, column behind it, cell), beside those that reach down from rows above."""
+    taken: dict[int, int] = {}
+    found = []
+    for left, row in zip(range(len(rows), 0, -1), rows):
+        column, cells, reaching = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in row.children:
+            if isinstance(cell, Node) and cell.tag in CELLS and not _hidden(cell):
+                while column in taken:
+                    column += 1
+                end = column + max(_span(cell, "colspan", MAX_SPAN), 1)
+                if (down := _span(cell, "rowspan", left) or left) > 1:
+                    reaching |= dict.fromkeys(range(column, end), down - 1)
+                cells.append((column, end, cell))
+                column = end
+        taken = reaching
+        found.append(cells)
+    return found
+
+
 def _table(table: Node) -> str:
-    """Rows on lines, cells padded to the width of their column; cells that lay out blocks keep their lines."""
-    rows, widths = [], []
-    for row in _rows(table):
-        nodes = [c for c in row.children if isinstance(c, Node) and c.tag in CELLS and not _hidden(c)]
-        texts = [_render(c) for c in nodes]
-        blocks = any("\n" in t and _has_blocks(c) for c, t in zip(nodes, texts))
-        if not blocks:
-            texts = [_SPACE.sub(" ", t) for t in texts]
-            widths = [max(pair) for pair in zip_longest(widths, map(len, texts), fillvalue=0)]
+    """Rows on lines, each cell at the start of its column; cells that lay out blocks keep their lines."""
+    rows = []
+    for cells in _placed(_rows(table)):
+        texts = [_render(cell) for _, _, cell in cells]
+        blocks = any("\n" in t and _has_blocks(cell) for t, (_, _, cell) in zip(texts, cells))
         if any(texts):
-            rows.append((blocks, texts))
+            rows.append((blocks, [(start, end, t if blocks else _SPACE.sub(" ", t)) for t, (start, end, _) in zip(texts, cells)]))
+    lines = [cells for blocks, cells in rows if not blocks]
+    columns = sorted({start for cells in lines for start, _, _ in cells})
+    needed: dict[int, dict[int, int]] = {}
+    for cells in lines:
+        for start, end, text in cells:
+            until = needed.setdefault(bisect_left(columns, end), {})
+            until[start] = max(until.get(start, 0), len(text) + 2)
+    starts: dict[int, int] = {}
+    for i in range(len(columns) + 1):
+        at = max((starts[start] + width for start, width in needed.get(i, {}).items()), default=0)
+        at = max(at, starts[columns[i - 1]] + 2 if i else 0)
+        if i < len(columns):
+            starts[columns[i]] = at
     parts, after = [], False
-    for blocks, texts in rows:
+    for blocks, cells in rows:
         if parts:
             parts.append("\n\n" if blocks or after else "\n")
-        parts.append("\n\n".join(filter(None, texts)) if blocks else "  ".join(map(str.ljust, texts, widths)).rstrip())
+        line = ""
+        for start, _, text in () if blocks else cells:
+            line = line.ljust(starts[start]) + text if text else line
+        parts.append("\n\n".join(t for _, _, t in cells if t) if blocks else line)
         after = blocks
     return "".join(parts)
 

@@ -61,6 +61,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit(f"WARC-Record-ID: <{PAGE_URN}"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), address),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{PAGE_URN}"), "first", F.lit(">"))),

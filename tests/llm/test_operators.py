@@ -7,6 +7,8 @@ import hashlib
 import json
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -114,6 +116,45 @@ def test_keys_inside_strings_are_found():
         assert text[span[1] :].startswith("-----BEGIN") and text[: span[2]].endswith("KEY-----")
 
 
+def test_keys_and_tokens_in_other_wrappings():
+    # All credentials here are made up for the test.
+    encode = lambda data: base64.b64encode(data).decode()
+    kinds = lambda text: [s[0] for s in credentials.find_spans(text)]
+    body = encode(b"\x30\x27\x02\x01\x00\x04\x20" + b"k" * 32 + b"\x05\x00")
+    pem = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----\n"
+    assert kinds(pem) == kinds(f"data: {encode(pem.encode())}") == ["key"]
+    header = base64.urlsafe_b64encode(b'{ \n"alg" : "HS256"}').decode().rstrip("=")
+    spaced = base64.urlsafe_b64encode(b' {"alg": "HS256"}').decode().rstrip("=")
+    assert kinds(f"x {header}.e30.abc {spaced}.e30.abc a.b.c {'x' * 30}.y.z") == ["signed", "signed"]
+    assert kinds(f"jwt-{base64.urlsafe_b64encode(json.dumps({'alg': 'none'}).encode()).decode().rstrip('=')}.e30.abc") == ["signed"]
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    key = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"s" * 136)
+    assert kinds(f"x {encode(key)} y {encode(key[:-3])}") == ["key"]
+    assert kinds(encode(b"openssh-key-v1\0 is the mark of a key file, not a key")) == []
+
+
+def test_redaction_leaves_all_else(spark):
+    # The key id is made up for the test.
+    secret = "AKIA" + "Z" * 16
+    docs = spark.createDataFrame([(1, f"é {secret}, {secret}."), (2, None), (3, "none")], "doc_id long, text string")
+    assert [r.text for r in credentials.redact(docs).orderBy("doc_id").collect()] == ["é [redacted], [redacted].", None, "none"]
+
+
+def test_quality_keeps_columns_with_the_names_of_its_counts(spark):
+    text = "The ship went out to sea with the wind, and the crew sang of home until night came over them.\n" * 1
+    rows = spark.createDataFrame([(1, text + "They had bread and water for the week, but not much more than that.", "mine", "own")], "doc_id long, text string, kept string, n_words string")
+    kept = quality.keep_good(rows, rules=[])
+    assert kept.columns == rows.columns and [tuple(r)[2:] for r in kept.collect()] == [("mine", "own")]
+
+
+def test_packing_takes_time_in_proportion():
+    windows = packing._Windows(0)
+    start = time.process_time()
+    windows.add(1, 0, bytes(4 * 10_000_000), 10_000_000)
+    assert time.process_time() - start < 3
+    assert sum(len(row[2]) for row in windows.out) + sum(len(p[2]) for w in windows.open for p in w[1]) == 4 * 10_000_000
+
+
 def test_mix_reaches_targets(docs):
     mixed = mixing.mix(docs).collect()
     assert len(mixed) == docs.count()
@@ -158,6 +199,8 @@ def test_archive_round_trip_ignores_records_inside_payloads(spark, tmp_path):
     folder = str(tmp_path / "archive")
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
     records = warc.read_archive(spark, folder, stretch=500)
+    written = "".join(r.value for r in spark.read.text(folder).collect())
+    assert len(re.findall(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", written)) == len(pages)
     rows = {r.page_id: r for r in warc.page_digests(records).collect()}
     assert len(rows) == records.count() == 5
     for page_id, _, html in pages:
@@ -233,6 +276,32 @@ def test_rendering_survives_deep_nesting():
         assert "deep" in text and text.endswith("end")
 
 
+def test_rendering_reads_quotes_only_as_values():
+    text = rendering.visible_text
+    assert text("<p class=it's>Hello</p> <p>I don't know</p>") == "Hello\n\nI don't know"
+    assert text('<a href="x"">link</a> <b title=">">bold</b> <i title = \'<p>\'>it</i>') == "link bold it"
+    assert text("a<!-->b<p>c") == "ab\n\nc" and text("a<!--->b<!-- <p> --!>c") == "abc"
+    assert text("<dialog>no</dialog><dialog open>yes</dialog>") == "yes"
+    start = time.process_time()
+    for tags in ('<a href="x>' * 8001, "<a href='x>" + '<b title="' * 8000, "<b " * 8000, "<b><table><td>" + "<i>" * 20000 + "</b>" * 20000):
+        text(tags)
+    assert time.process_time() - start < 4
+
+
+def test_rendering_keeps_hidden_what_is_nested_deeply():
+    for depth in (10, 255, 256, 257, 300, 3000):
+        page = "<div>" * depth + "a<div hidden><p>no</p>no<b>no</b></div>b<p>c" + "</div>" * depth + "d"
+        assert rendering.visible_text(page).split() == ["ab", "c", "d"]
+
+
+def test_rendering_aligns_cells_that_span():
+    text = rendering.visible_text
+    assert text("<table><tr><th colspan=2>Name<th>Age<tr><td>Ann<td>Lee<td>7</table>") == "Name      Age\nAnn  Lee  7"
+    assert text("<table><tr><td rowspan=2>x<td>one<td>1<tr><td>two<td>2<tr><td>y<td>three<td>3</table>") == "x  one    1\n   two    2\ny  three  3"
+    assert text("<table><tr><td colspan=2>a very long heading<td>z<tr><td>a<td>b<td>c</table>") == "a very long heading  z\na  b                 c"
+    assert text("<table><tr><td colspan=9999999999999>a<tr><td rowspan=0>b<td>c<tr><td>d</table>") == "a\nb  c\n   d"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (quality.apply_rules(none), simhash.near_duplicates(none), mixing.mix(none), passages.remove_repeated_passages(none)):
