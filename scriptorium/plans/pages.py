@@ -44,7 +44,7 @@ from scriptorium.operators.assets import (
     without_source,
 )
 from scriptorium.plans.sqltext import WS, trimmed
-from scriptorium.session import new_output_dir
+from scriptorium.session import new_output_dir, written
 from scriptorium.sources.catalogue import read_table
 from scriptorium.sources.sheets import scan_csv_tree
 from scriptorium.sources.sinks import write_csv, write_entries, write_split_by_key
@@ -118,9 +118,15 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folders whose TIFFs all carry Title and Source pass; any miss rejects the folder."""
-    return quarantine(spark, data_dir)
+def quarantine_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Folders whose TIFFs all carry Title and Source pass; any miss rejects the folder.
+
+    Writes the rejected ones to ``errors.csv`` under ``out_dir``, by default a fresh folder under the session's shared folder.
+    """
+    target = out_dir or new_output_dir(spark, "quarantine")
+    checked = written(quarantine(spark, data_dir), f"{target}/rows")
+    write_entries(rejected_entries(checked), f"{target}/errors.csv")
+    return checked
 
 
 def rejected_entries(quarantined: DataFrame) -> DataFrame:

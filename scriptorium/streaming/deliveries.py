@@ -1,10 +1,11 @@
 """Streaming page manifests: build each folder's page sheet as its delivery arrives.
 
 Deliveries are read as a stream of Parquet files; the inventory and the tag
-dump are static tables. A folder is processed once, the first time it is
-delivered: ``dropDuplicates`` on the trimmed folder name keeps the seen
-folders in the query's checkpointed state, so a restart neither repeats
-nor loses folders. Each micro-batch builds the manifest of its new folders
+dump are static tables. A folder is processed when it is delivered, until it has passed
+once: each micro-batch notes the folders that passed, and later ones leave
+these out. One that failed is tried again with its next delivery, and its
+error goes when it passes. The query's checkpoint keeps a restart from
+repeating or losing deliveries. Each micro-batch builds the manifest of its new folders
 with the batch job's code (:func:`scriptorium.plans.pages.page_manifest`)
 and writes the pages partitioned by folder (one write per folder) and the
 failed folders to an error table. Writes overwrite only their own
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.lists import strip
 from scriptorium.plans.pages import PAGE_COLUMNS, page_manifest
-from scriptorium.session import new_output_dir
+from scriptorium.session import new_output_dir, path_exists
 from scriptorium.sources.catalogue import read_table
 
 
+ENTRIES = "entry string, batch long"
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,7 +49,12 @@ def manifest_writer(assets: DataFrame, image_tags: DataFrame, out_dir: str, pref
     """The ``foreachBatch`` function: page rows and error rows of one batch of new folders."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pages, errors = page_manifest(batch, assets, image_tags, prefix)
+        spark = batch.sparkSession
+        folders = batch.select(strip("folder_name").alias("folder_name")).distinct()
+        # What this very batch passed before a restart is done again, so that no folder stays half written.
+        done = passed_folders(spark, out_dir).where(F.col("batch") < batch_id)
+        todo = folders.join(done, folders["folder_name"] == done["entry"], "left_anti")
+        pages, errors = page_manifest(todo, assets, image_tags, prefix)
         (
             pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("folder").parquet(f"{out_dir}/pages")
@@ -54,6 +63,12 @@ def manifest_writer(assets: DataFrame, image_tags: DataFrame, out_dir: str, pref
             errors.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/errors")
         )
+        failed = spark.read.schema(ENTRIES).parquet(f"{out_dir}/errors").where(F.col("batch") == batch_id)
+        fine = todo.select(F.col("folder_name").alias("entry")).join(failed, "entry", "left_anti")
+        (
+            fine.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/passed")
+        )
 
     return write
 
@@ -69,9 +84,8 @@ def run_delivery_manifests(
 ) -> None:
     """Process every delivery available now, then stop; state and progress live under ``out_dir``."""
     deliveries = stream_table(spark, deliveries_path, max_files)
-    new_folders = deliveries.select(strip("folder_name").alias("folder_name")).dropDuplicates(["folder_name"])
     query = (
-        new_folders.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+        deliveries.select("folder_name").writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(manifest_writer(assets, image_tags, out_dir, prefix))
         .trigger(availableNow=True)
         .start()
@@ -85,18 +99,24 @@ def manifest_pages(spark: SparkSession, out_dir: str) -> DataFrame:
         f"{c} {'int' if c == 'item_sequence' else 'string'}" for c in PAGE_COLUMNS
     )
     # The schema is given so that folder names are read back as text, never inferred as numbers.
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/pages").select(*PAGE_COLUMNS)
-    except Exception:
+    if not path_exists(spark, f"{out_dir}/pages"):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/pages").select(*PAGE_COLUMNS)
+
+
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ENTRIES).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], ENTRIES)
+
+
+def passed_folders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The folders (column ``entry``) that needed no further try, with the micro-batch that settled each."""
+    return _entries(spark, f"{out_dir}/passed")
 
 
 def manifest_errors(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The failed folders written so far (column ``entry``); empty before any folder failed."""
-    try:
-        return spark.read.parquet(f"{out_dir}/errors").select("entry")
-    except Exception:
-        return spark.createDataFrame([], "entry string")
+    """The folders (column ``entry``) that have failed and not passed since."""
+    failed = _entries(spark, f"{out_dir}/errors").select("entry").distinct()
+    return failed.join(passed_folders(spark, out_dir), "entry", "left_anti")
 
 
 def stream_delivery_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ the files it has committed and so writes each row once across restarts.
 
 The other rows feed a streaming aggregation keyed by trimmed ARK: the
 winner is the row with the latest ``last_modified`` (ties to the largest
-``record_id``) and ``versions`` counts the distinct rows seen. The state
+``record_id``) and ``versions`` counts the distinct rows seen, as they were exported. The state
 lives in the query's checkpoint, so feeding the same export again, or
 restarting after a stop, changes nothing.
 
@@ -36,10 +36,10 @@ def current_rows(rows: DataFrame) -> DataFrame:
     keyed = rows.select(strip("item_ark").alias("item_ark"), "record_id", "label", "last_modified")
     grouped = keyed.where(F.col("item_ark") != "").groupBy("item_ark").agg(
         F.max_by(F.struct("record_id", "label", "last_modified"), F.struct("last_modified", "record_id")).alias("w"),
-        F.collect_set("record_id").alias("ids"),
+        F.collect_set(F.xxhash64("record_id", "label", "last_modified")).alias("seen"),
     )
     return grouped.select(
-        "item_ark", "w.record_id", "w.label", "w.last_modified", F.size("ids").cast("int").alias("versions")
+        "item_ark", "w.record_id", "w.label", "w.last_modified", F.size("seen").cast("int").alias("versions")
     )
 
 
@@ -103,6 +103,6 @@ UPSERT_TEXT_UNIT_RECORDS_SQL = f"""
 SELECT item_ark, w.r AS record_id, w.l AS label, w.m AS last_modified, versions FROM (
   SELECT {trimmed('item_ark')} AS item_ark,
     arg_max({{'r': record_id, 'l': label, 'm': last_modified}}, (last_modified, record_id)) AS w,
-    count(DISTINCT record_id)::INTEGER AS versions
+    count(DISTINCT (record_id, label, last_modified))::INTEGER AS versions
   FROM text_units WHERE coalesce({trimmed('item_ark')}, '') <> '' GROUP BY 1)
 """

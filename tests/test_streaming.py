@@ -51,6 +51,29 @@ def test_deliveries_arriving_in_steps_and_restarts(spark, odd_dir, tmp_path):
     assert errors == sorted(r.entry for r in P.page_manifest_errors(spark, odd_dir).collect())
 
 
+def test_a_repaired_folder_is_tried_again(spark, small_dir, tmp_path):
+    deliveries = spark.read.parquet(f"{small_dir}/deliveries.parquet")
+    assets, tags = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("asset_files", "image_tags"))
+    want = P.build_page_manifest(spark, small_dir)
+    folder = want.first().folder
+    source, out = tmp_path / "source", str(tmp_path / "out")
+    source.mkdir()
+
+    def deliver(name, rows, files):
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+        for part in (tmp_path / name).glob("part-*.parquet"):
+            shutil.copy(part, source / f"{name}.parquet")
+        D.run_delivery_manifests(spark, str(source), files, tags, out)
+        return {r.entry for r in D.manifest_errors(spark, out).collect()}
+
+    # At first the folder's files are missing from the inventory.
+    failed = deliver("first", deliveries, assets.where(F.col("folder") != folder))
+    assert folder in failed and D.manifest_pages(spark, out).where(F.col("folder") == folder).count() == 0
+    again = deliver("again", deliveries.where(F.trim("folder_name") == folder), assets)
+    assert again == failed - {folder}
+    assert _rows(D.manifest_pages(spark, out)) == _rows(want)
+
+
 def test_upsert_equals_latest_row_per_ark(spark, data_dir, tmp_path):
     got = U.upsert_text_unit_records(spark, data_dir, str(tmp_path / "t"))
     assert_same_rows(got, data_dir, U.UPSERT_TEXT_UNIT_RECORDS_SQL)
