@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,13 @@ _SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "file:///": "file:///", "file:
 
 
 def arrow_uri(uri: str) -> str:
-    """A Spark/Hadoop path as PyArrow's filesystem layer names it."""
+    """A Spark/Hadoop path as PyArrow's filesystem layer names it: that wants spaces and the like encoded."""
     for hadoop, arrow in _SCHEMES.items():
         if uri.startswith(hadoop):
-            return arrow + uri[len(hadoop):]
-    return uri
+            uri = arrow + uri[len(hadoop):]
+            break
+    scheme, mark, place = uri.partition("://")
+    return scheme + mark + quote(place, safe="/:@") if mark else uri
 
 
 def _filesystem(uri: str):

@@ -9,12 +9,19 @@ turn each into a DataFrame without type inference, so values such as
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
+import io
+from collections.abc import Iterator
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from scriptorium.session import new_output_dir, written
+from scriptorium.sources.images import arrow_uri
+
 _CSV_READ = {
     "header": "true",
     "multiLine": "true",
@@ -46,55 +53,68 @@ def scan_keyed_csv(spark: SparkSession, path: str, key: str | None = None) -> Da
     return df
 
 
-def _first_lines(batches):
-    """The first line of each listed file, read in small chunks (the rest of the file is not read)."""
-    import pandas as pd
-    from pyarrow import fs
+def _column_names(cells: list[str]) -> list[str]:
+    """The names of a sheet's columns: blank ones are named by position, and so are later ones of the same name."""
+    names, seen = [], set()
+    for i, cell in enumerate(map(_clean_header, cells)):
+        name = cell or f"_c{i}"
+        names.append(f"{name}{i}" if name.lower() in seen else name)
+        seen.add(names[-1].lower())
+    return names
 
-    from scriptorium.sources.images import arrow_uri
 
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The column names of each file; of its content, only the start is read."""
     for batch in batches:
-        out = []
-        for path in batch["file"]:
-            filesystem, p = fs.FileSystem.from_uri(arrow_uri(path))
-            head = b""
-            with filesystem.open_input_stream(p) as fh:
-                while b"\n" not in head:
-                    chunk = fh.read(65536)
-                    if not chunk:
-                        break
-                    head += chunk
-            out.append((path, head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace")))
-        yield pd.DataFrame(out, columns=["file", "header"])
+        names = []
+        for path in batch["path"]:
+            filesystem, place = fs.FileSystem.from_uri(arrow_uri(path))
+            with filesystem.open_input_stream(place) as stream:
+                lines = csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline=""))
+                names.append(_column_names(next(filter(None, lines), [])))
+        yield pd.DataFrame({"source_file": batch["source_file"], "source_columns": names})
 
 
 def scan_csv_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every CSV under a folder tree, each row tagged with its ``source_file`` and ``source_columns``, that file's header.
 
-    Files may have different headers: the first line of every file is read
-    inside tasks (the files are listed without reading their content), the
-    files are grouped by header, each group
-    is read with its own header, and the groups are unioned by column name.
-    So a value never lands under another file's column. Hidden files and
-    names starting with ``_`` are skipped, as Spark's file sources do. The
-    driver holds the distinct headers and their file paths (as Spark's file
-    index holds the paths of any read), never rows.
+    Files may have different headers. Tasks read the header of every file and
+    write it to the session's shared folder. One scan then reads the cells of
+    all files by position, and each cell gets the name that its own file's
+    header has there, so a value never lands under another file's column. The
+    driver holds the distinct column names, whatever the number of files.
+
+    Names that differ only in case are one column. Columns that a file lacks
+    are null, and cells beyond its header are left out, as are columns called
+    ``source_file`` or ``source_columns``. Hidden files and names starting with
+    ``_`` are skipped, as Spark's file sources do.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-        .load(root).select(F.col("path").alias("file"))
+    tree = {"recursiveFileLookup": "true", "pathGlobFilter": glob}
+    files = spark.read.format("binaryFile").options(**tree).load(root).select("path", _file_path().alias("source_file"))
+    headers = written(
+        files.mapInPandas(_headers, "source_file string, source_columns array<string>"), new_output_dir(spark, "sheet-headers")
+    )
+    columns = (
+        headers.select(F.posexplode("source_columns").alias("place", "name"))
+        .groupBy(F.lower("name").alias("key")).agg(F.min(F.struct("place", "name")).alias("first"), F.max("place").alias("last"))
+        .orderBy("first").collect()
     )
-    heads = files.mapInPandas(_first_lines, "file string, header string")
-    groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
-    parts = []
-    for g in groups:
-        df = spark.read.options(**_CSV_READ).csv(g.files)
-        df = df.select(*[F.col(f"`{c}`").alias(_clean_header(c)) for c in df.columns])
-        present = F.array(*[F.lit(c) for c in df.columns])
-        parts.append(df.withColumns({"source_file": _file_path(), "source_columns": present}))
-    if not parts:
-        return spark.createDataFrame([], "source_file string, source_columns array<string>")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    named = [c for c in columns if c.key not in ("source_file", "source_columns")]
+    if not named:
+        return spark.createDataFrame([], headers.schema)
+    width = max(c.last for c in columns) + 1
+    # With a schema of its own, Spark skips each file's header and reads the cells by position.
+    rows = spark.read.schema(", ".join(f"_c{i} string" for i in range(width))).options(**_CSV_READ, **tree).csv(root)
+    cells = rows.select(_file_path().alias("source_file"), F.array(*rows.columns).alias("cells"))
+    own = F.transform("source_columns", F.lower)
+    places = F.transform(F.array(*[F.lit(c.key) for c in named]), lambda key: (F.array_position(own, key) - 1).cast("int"))
+    found = cells.join(headers.withColumn("places", places), "source_file")
+
+    def cell(i: int) -> Column:
+        # A place below zero, for a column that the file lacks, gives null.
+        return F.get("cells", F.get("places", i))
+
+    return found.select(*[cell(i).alias(c.first.name) for i, c in enumerate(named)], "source_file", "source_columns")
 
 
 def _file_path() -> Column:

@@ -36,6 +36,35 @@ def test_csv_tree_binds_columns_by_name(spark, tmp_path):
     assert got == {("t1", "s1", None, "one.csv"), ("t2", "s2", "e", "two.csv")}
 
 
+def test_csv_tree_reads_many_headers_in_one_scan(spark, tmp_path):
+    # Made-up sheets: each has a column of its own, and a name of a column with a line break in it.
+    for i in range(300):
+        (tmp_path / f"sheet {i}%+.csv").write_text(f'\ufeff"Title ","own {i}","two\nlines"\r\n"007","v{i}","a ""b"",\nc"\r\n', encoding="utf-8")
+    sheets = S.scan_csv_tree(spark, str(tmp_path))
+    assert sheets._jdf.queryExecution().optimizedPlan().toString().count("Relation [_c0") == 1
+    rows = sheets.collect()
+    assert len(rows) == 300 and {r.Title for r in rows} == {"007"} and {r["two\nlines"] for r in rows} == {'a "b",\nc'}
+    for r in rows:
+        i = os.path.basename(r.source_file).split("%")[0].removeprefix("sheet ")
+        assert r[f"own {i}"] == f"v{i}" and r.source_columns == ["Title", f"own {i}", "two\nlines"]
+        assert sum(r[f"own {j}"] is not None for j in range(300)) == 1
+
+
+def test_csv_tree_with_odd_sheets(spark, tmp_path):
+    # Made-up sheets: an empty file, a header alone, short and long lines, blank and repeated names, other case.
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "head.csv").write_text("title,more\n")
+    (tmp_path / "odd.csv").write_text("Title,,Title\na\nb,c,d,e\n")
+    (tmp_path / "case.csv").write_text("TITLE,source_file\nf,g\n")
+    sheets = S.scan_csv_tree(spark, str(tmp_path))
+    assert {c.lower() for c in sheets.columns} == {"title", "_c1", "title2", "more", "source_file", "source_columns"}
+    assert sorted(sheets.select("title", "_c1", "title2", "more").collect(), key=lambda r: r[0]) == [
+        ("a", None, None, None), ("b", "c", "d", None), ("f", None, None, None)
+    ]
+    (tmp_path / "none").mkdir()
+    assert S.scan_csv_tree(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_record_dump_round_trip(spark, data_dir, tmp_path):
     bibs = spark.read.parquet(f"{data_dir}/bibs.parquet")
     out = str(tmp_path / "dump")
@@ -85,12 +114,12 @@ def test_a_store_is_listed_and_read_in_many_tasks(spark, tmp_path):
     from scriptorium.sources.images import list_store, read_tiff_tags
 
     for i in range(400):
-        folder = tmp_path / f"book_{i}"
+        folder = tmp_path / f"book {i}% f#1?"
         folder.mkdir()
         (folder / "a.tif").write_bytes(b"no image")
-    listing = list_store(spark, str(tmp_path))
+    listing = list_store(spark, f"file://{tmp_path}")
     assert listing.select(F.input_file_name()).distinct().count() > 20
     assert listing.count() == 400
     tags = read_tiff_tags(listing)
     assert tags.select(F.spark_partition_id()).distinct().count() == 3
-    assert tags.where("error is not null").count() == 400
+    assert tags.where("error like 'ValueError: not a TIFF file'").count() == 400
