@@ -605,69 +605,57 @@ def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-# Length of the substrings used to index texts for containment search.
-GRAM = 8
-# Wanted names are looked up by every STRIDE-th of their substrings (and the last one).
-STRIDE = 4
+#: Texts are indexed by substrings of this length, of which one in each row of so many neighbours is kept.
+GRAM, WINDOW = 8, 4
+#: Names of this length or more hold a whole row of neighbours.
+INDEXED = GRAM + WINDOW - 1
 
 
-def _grams(text: Column, n: Column | int, allow_slash: bool = False) -> Column:
-    """Distinct substrings of length ``n`` of a text (without ``/`` unless allowed)."""
-    n = F.lit(n) if isinstance(n, int) else n
-    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(
-        F.array().cast("array<int>")
-    )
-    grams = F.transform(starts, lambda i: F.substring(text, i, n))
-    if not allow_slash:
-        grams = F.filter(grams, lambda g: ~g.contains("/"))
-    return F.array_distinct(grams)
+def _substrings(text: Column, size: int) -> Column:
+    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.substring(text, i, size))
 
 
-def _key_grams(text: Column, n: int, stride: int) -> Column:
-    """Every ``stride``-th substring of length ``n`` of a text, and its last one."""
-    last = F.length(text) - n + 1
-    starts = F.when(last >= 1, F.array_distinct(F.concat(F.sequence(F.lit(1), last, F.lit(stride)), F.array(last)))).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(starts, lambda i: F.substring(text, i, n))
+def _anchors(text: Column) -> Column:
+    """The smallest hash among each :data:`WINDOW` neighbouring substrings of a text.
+
+    A text that contains a name has all anchors of that name, as it holds the same neighbours.
+    """
+    def smallest(hashes: Column) -> Column:
+        rows = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW))
+        return F.array_distinct(F.transform(rows, lambda i: F.least(*[F.get(hashes, i + k) for k in range(WINDOW)])))
 
+    # As the item of a list, the hashes are computed once and not for each row of neighbours.
+    return F.transform(F.array(F.transform(_substrings(text, GRAM), lambda g: F.xxhash64(g))), smallest)[0]
 
-def _with_length(n: int, allow_slash: bool):
-    return lambda g: F.struct(F.lit(n).alias("n"), g.alias("wanted"))
+
+def candidates(wanted: DataFrame, texts: DataFrame, text: str) -> DataFrame:
+    """``(wanted, <text>)``: for each name of :data:`INDEXED` characters or more, the texts with its rarest anchor.
+
+    A name with an anchor that no text has lies in none of them, and gets no candidates.
+    """
+    index = texts.select(text, F.explode(_anchors(F.col(text))).alias("anchor"))
+    known = index.groupBy("anchor").agg(F.count("*").alias("n"))
+    names = wanted.where(F.length("wanted") >= INDEXED).select("wanted", F.explode(_anchors(F.col("wanted"))).alias("anchor"))
+    rarest = names.join(known, "anchor", "left").groupBy("wanted").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "anchor")).alias("rarest")
+    )
+    return rarest.where("rarest.n > 0").select("wanted", "rarest.anchor").join(index, "anchor").select("wanted", text)
 
 
-def containing(wanted: DataFrame, texts: DataFrame, text: str, allow_slash: bool = False) -> DataFrame:
+def containing(wanted: DataFrame, texts: DataFrame, text: str) -> DataFrame:
     """``(wanted, <text>)`` for every text that contains a wanted name, found without comparing all pairs.
 
-    Texts are indexed by their substrings of length :data:`GRAM`; a name of
-    that length or longer looks up only the texts sharing its rarest such
-    substring, and each candidate is confirmed with ``contains``, so the
-    answer is exact. Shorter names are joined on the texts' substrings of
-    their own length (at most ``GRAM - 1`` distinct lengths). Every step is
-    an equi-join or an aggregation.
+    The candidates of longer names are confirmed with ``contains``, so the
+    answer is exact. Shorter names are joined with the texts' substrings of
+    their own length. Every step is an equi-join or an aggregation.
     """
-    tgrams = texts.select(text, F.explode(_grams(F.col(text), GRAM, allow_slash)).alias("gram"))
-    freq = tgrams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    longer = wanted.where(F.length("wanted") >= GRAM)
-    # Any substring of a name is a valid key (every text containing the name
-    # contains all of them), so a sample of them is enough to pick a rare one.
-    wgrams = longer.select("wanted", F.explode(_key_grams(F.col("wanted"), GRAM, STRIDE)).alias("gram"))
-    rarest = wgrams.join(freq, "gram").groupBy("wanted").agg(
-        F.min(F.struct("freq", "gram")).getField("gram").alias("gram")
-    )
-    hits = rarest.join(tgrams, "gram").where(F.col(text).contains(F.col("wanted"))).select("wanted", text)
-
-    shorter = wanted.where((F.length("wanted") > 0) & (F.length("wanted") < GRAM)).select(
-        "wanted", F.length("wanted").alias("n")
-    )
-    # At most GRAM - 1 distinct short lengths exist, so this list is bounded.
-    lengths = sorted(r.n for r in shorter.select("n").distinct().collect())
-    if lengths:
-        tagged = F.flatten(F.array(*[
-            F.transform(_grams(F.col(text), n, allow_slash), _with_length(n, allow_slash)) for n in lengths
-        ]))
-        sgrams = texts.select(text, F.explode(tagged).alias("g")).select(text, "g.n", "g.wanted")
-        hits = hits.unionByName(shorter.join(sgrams, ["wanted", "n"]).select("wanted", text))
+    hits = candidates(wanted, texts, text).where(F.col(text).contains(F.col("wanted")))
+    shorter = wanted.where((F.length("wanted") > 0) & (F.length("wanted") < INDEXED))
+    # There are fewer than INDEXED such lengths, so this list is bounded.
+    for (size,) in shorter.select(F.length("wanted")).distinct().collect():
+        pieces = texts.select(text, F.explode(F.array_distinct(_substrings(F.col(text), size))).alias("wanted"))
+        hits = hits.unionByName(shorter.where(F.length("wanted") == size).join(pieces, "wanted").select("wanted", text))
     return hits
 
 
@@ -688,7 +676,7 @@ def smallest_containing_path(wanted: DataFrame, paths: DataFrame) -> DataFrame:
     by_seg = containing(plain, seg_min.select("seg"), "seg").join(seg_min, "seg").select("wanted", "path")
     slashed = wanted.where(F.col("wanted").contains("/"))
     if slashed.limit(1).count() > 0:
-        by_seg = by_seg.unionByName(containing(slashed, paths.select("path"), "path", allow_slash=True))
+        by_seg = by_seg.unionByName(containing(slashed, paths.select("path"), "path"))
     # The empty name lies inside every path: its answer is the smallest path of all (one value).
     empty = wanted.where(F.col("wanted") == "")
     if empty.limit(1).count() > 0:

@@ -72,6 +72,27 @@ def test_containment_search_is_exact(spark):
     assert got == brute
 
 
+def test_containment_search_at_every_length(spark):
+    # Made-up names: every piece of a path's last part, and the same with a letter changed.
+    names = ["sld_gr_001_f_12r.tif", "sld_gr_001_f_12v.tif", "aaaaaaaaaaaaaaaaaaaaaaaa", "\u0721\u072b\u071d\u071a\u0710 \U0001d11e codex.tif"]
+    paths = [f"/m/{i}/{n}" for i, n in enumerate(names)]
+    pieces = {n[i:j] for n in names for i in range(len(n)) for j in range(i + 1, len(n) + 1)}
+    wanted = sorted(pieces | {p[:-1] + "#" for p in pieces} | {"#" + p for p in pieces})
+    found = P.smallest_containing_path(
+        spark.createDataFrame([(w,) for w in wanted], "wanted string"), spark.createDataFrame([(p,) for p in paths], "path string")
+    )
+    assert {tuple(r) for r in found.collect()} == {(w, min(p for p in paths if w in p)) for w in wanted if any(w in p for p in paths)}
+
+
+def test_candidates_stay_few_as_paths_grow(spark):
+    # Made-up file names; those wanted from outside are in no path.
+    name = "concat('sld_', id % 1000, '_', sha1(string(id)), '_f_1r.tif')"
+    wanted = spark.range(50).selectExpr(f"{name} AS wanted").union(spark.range(50).selectExpr("concat(md5(string(id)), '.tif')"))
+    for n in (1_000, 10_000):
+        found = P.candidates(wanted, spark.range(n).selectExpr(f"{name} AS path"), "path")
+        assert found.count() == 50
+
+
 def test_page_files_round_trip(spark, small_dir, tmp_path):
     out = str(tmp_path / "run")
     got = {(r.folder, r.file_name): r.row_count for r in P.split_pages_by_folder(spark, small_dir, out).collect()}
