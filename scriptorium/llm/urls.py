@@ -5,8 +5,9 @@ subdomains too; the longest rule that fits a url decides. Hosts with allowed
 pages start with trust and hosts with blocked pages with distrust, in
 proportion to their share of the host. Trust follows links as in a
 personalised PageRank; distrust runs against them, to the hosts that link to
-blocked ones, by the share of their links that do, however many hosts do so. A url without a rule is blocked when its host carries more
-distrust than trust and more than a host half of whose pages are blocked.
+blocked ones, by the share of their links that do, however many hosts do so. A
+url without a rule is blocked when its host carries more distrust than trust
+and more than a host half of whose pages are blocked.
 
 A null url, or one without ``://``, has an empty host and path, no rule, and is
 allowed. Null html has no links. An empty table gives an empty table.
@@ -15,6 +16,7 @@ allowed. Null html has no links. An empty table gives an empty table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,6 @@ from scriptorium.llm.steps import saved
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 DAMPING = 0.85
-MAX_STEPS = 30
 SETTLED = 1e-3
 LIMIT = 0.5
 
@@ -80,7 +81,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     Each step adds to a host's seed what its neighbours pass on. Trust is divided
     among the hosts that its giver links to. Distrust is not divided: a host takes
-    the mean over its own links.
+    the mean over its own links. What is passed on shrinks by :data:`DAMPING` with
+    each step, so the steps go on until a step adds next to nothing.
     """
     out = links.groupBy("source").agg(F.sum("n").alias("total"))
     forward = links.join(out, "source").select(
@@ -94,7 +96,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = saved(start.where("seed > 0"), "host-seeds")
     scores = start.withColumnRenamed("seed", "score")
     total = None
-    for step in range(MAX_STEPS):
+    for step in count():
         passed = flows.join(scores.withColumnRenamed("host", "giver"), ["kind", "giver"]).select(
             F.col("taker").alias("host"), "kind", (DAMPING * F.col("share") * F.col("score")).alias("score")
         )

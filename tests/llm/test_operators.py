@@ -234,6 +234,22 @@ def test_distrust_reaches_all_hosts_that_link_to_a_blocked_one(spark):
     assert found == {**dict.fromkeys(range(7), "block"), 7: "allow"}
 
 
+def test_trust_in_a_ring_of_hosts_settles(spark):
+    # Made-up hosts in a ring, with a shortcut: the exact scores solve a linear system.
+    share = np.roll(np.eye(5), 1, axis=1)
+    share[0] = [0, 0.25, 0, 0.75, 0]
+    links = [(f"h{i}", f"h{j}", int(4 * share[i, j])) for i, j in zip(*np.nonzero(share))]
+    trust, distrust = np.array([1.0, 0, 0, 0, 0.5]), np.array([0, 0, 1.0, 0, 0])
+    seeds = [(f"h{i}", float(trust[i]), float(distrust[i])) for i in range(5)]
+    found = urls.spread(
+        spark.createDataFrame(links, "source string, target string, n long"),
+        spark.createDataFrame(seeds, "host string, trust double, distrust double"),
+    ).orderBy("host").collect()
+    for name, seed, passed in (("trust", trust, share.T), ("distrust", distrust, share)):
+        exact = np.linalg.solve(np.eye(5) - urls.DAMPING * passed, seed)
+        assert np.allclose([r[name] for r in found], exact, atol=0.01 * (trust + distrust).sum() / (1 - urls.DAMPING))
+
+
 def test_rendering_keeps_layout():
     page = "<title>t</title><p>One<p>Two<ul><li>a<li>b</ul><table><tr><td>long<td>1<tr><td>x<td>2</table><b hidden>no</b>"
     assert rendering.visible_text(page) == "One\n\nTwo\n\n- a\n- b\n\nlong  1\nx     2"
