@@ -536,23 +536,22 @@ def audit_page_sheets(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def duplicate_values(df: DataFrame, group: str, column: str) -> DataFrame:
-    """Per group, values held by more than one row with their counts, ranked most frequent first.
+def duplicate_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page titles that occur more than once in a folder's page sheet, with their counts, ranked most frequent first.
 
-    Blank and null values count as values. Counting is one aggregation
-    keyed by ``(group, value)``, combined map-side; only the duplicated
-    values are ranked.
+    Titles are counted without ordering any page, blank ones included; only
+    those that repeat are ranked.
     """
-    counts = (
-        df.groupBy(group, column).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-    )
-    ranked = number_within_groups(counts, group, [-F.col("row_count"), F.col(column).asc_nulls_first()], "rank")
-    return ranked.select(group, column, "row_count", "rank")
-
-
-def duplicate_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page titles that occur more than once in a folder's page sheet, most frequent first."""
-    return duplicate_values(build_page_manifest(spark, data_dir), "folder", "title")
+    _, tagged = _delivered_pages(*[read_table(spark, data_dir, t) for t in ("deliveries", "asset_files", "image_tags")])
+    title, _ = _title_and_hint(F.col("file_name"), F.col("title"), F.col("source"), "sld")
+    titles = (
+        tagged.select("folder", title, F.expr(_INCOMPLETE).alias("bad"))
+        .groupBy("folder", "title").agg(F.count("*").alias("row_count"), F.bool_or("bad").alias("bad"))
+    )
+    failed = titles.where("bad").select("folder").distinct()
+    repeated = titles.where("row_count > 1").join(failed, "folder", "left_anti")
+    ranked = number_within_groups(repeated, "folder", [-F.col("row_count"), F.col("title").asc_nulls_first()], "rank")
+    return ranked.select("folder", "title", "row_count", "rank")
 
 
 def summarise_deliveries(deliveries: DataFrame, counts: DataFrame) -> DataFrame:
