@@ -14,10 +14,11 @@ def _hang(edges: DataFrame, larger_only: bool) -> DataFrame:
     ``edges`` are rows (a, b). For each ``a`` with smallest neighbour ``m``
     (itself included) every ``b`` that takes part becomes an edge (b, m). The
     minimum is aggregated before the join, so a node with very many edges is
-    spread like any large join key.
+    spread like any large join key. The graph can have as many nodes as there
+    are rows, so no side of the join is broadcast.
     """
     least = edges.groupBy(F.col("a").alias("c")).agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    joined = edges.join(least, F.col("a") == F.col("c"))
+    joined = edges.join(least.hint("merge"), F.col("a") == F.col("c"))
     moved = joined.where("b > a") if larger_only else joined
     ends = moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
     if not larger_only:

@@ -7,7 +7,9 @@ with the codeword nearest to that segment is the key on one side of the join;
 the other side looks up the block with each codeword near its own segment.
 Candidates are verified bit by bit, so the join finds every link and no other.
 
-Equal fingerprints are joined once, whatever their number of texts.
+Equal fingerprints are joined once, whatever their number of texts. The tables
+of fingerprints grow with the texts, so their joins are sorted merges and none
+is broadcast through the driver.
 
 A null or empty text has the fingerprint zero and is linked like any other.
 Rows that share a document id are separate texts of one node. Extra columns
@@ -94,7 +96,7 @@ def near_pairs(prints: DataFrame) -> DataFrame:
 
     index, query = side(True).withColumnRenamed("fingerprint", "a"), side(False).withColumnRenamed("fingerprint", "b")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return index.join(query, (index["key"] == query["key"]) & close).select("a", "b").distinct()
+    return index.join(query.hint("merge"), (index["key"] == query["key"]) & close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -106,12 +108,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     prints = saved(fingerprints(docs, shingle), "simhash-prints")
     first = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     groups = connected_components(near_pairs(first.select("fingerprint")), "simhash")
-    linked = first.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    linked = first.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = linked.join(smallest, "root").select("fingerprint", "root", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "row_key", "fingerprint", "root", "component_id")
+    labels = linked.join(smallest.hint("merge"), "root").select("fingerprint", "root", "component_id")
+    return prints.join(labels.hint("merge"), "fingerprint").select("doc_id", "row_key", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -123,4 +125,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     kept = near_duplicates(docs, shingle).groupBy("root").agg(F.min(rank).alias("best")).select(F.col("best.row_key").alias("__key"))
     distinct = docs.withColumn("__key", row_key()).dropDuplicates(["__key"])
-    return distinct.join(kept, "__key", "left_semi").select(*docs.columns)
+    return distinct.join(kept.hint("merge"), "__key", "left_semi").select(*docs.columns)

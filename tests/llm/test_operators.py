@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scriptorium.llm import credentials, mixing, packing, passages, quality, rendering, simhash, urls, vectors, warc
+from scriptorium.llm import components, credentials, mixing, packing, passages, quality, rendering, simhash, urls, vectors, warc
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -57,6 +57,16 @@ def test_one_row_of_each_group_stays(docs):
     assert kept.count() == simhash.near_duplicates(docs).select("root").distinct().count()
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_that_grow_with_the_texts_are_not_broadcast(spark, docs):
+    assert "Broadcast" not in _plan(simhash.near_duplicates(docs))
+    assert "Broadcast" not in _plan(simhash.drop_near_duplicates(docs))
+    assert "Broadcast" not in _plan(components._hang(spark.createDataFrame([(1, 2), (2, 1)], "a long, b long"), larger_only=False))
+
+
 def test_passages_match_a_search_of_all_windows(docs):
     rows = [r for r in docs.collect() if r.doc_id is not None]
     seen, wanted = {}, {}
