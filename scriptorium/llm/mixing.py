@@ -197,7 +197,10 @@ def mix(docs: DataFrame, **options: object) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``."""
+    """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``.
+
+    The plan has a row for each document, so it is not broadcast.
+    """
     keys = ["doc_id", "source", "size"]
     sized = docs.withColumn("__size", word_count(F.col("text")))
     sizes = saved(sized.select("doc_id", "source", F.col("__size").alias("size")), "mix-sizes")
@@ -209,7 +212,7 @@ def repeat_documents(docs: DataFrame, **options: object) -> DataFrame:
     copies = F.col("__of_copies") + (F.col("__row") <= F.col("__of_extra")).cast("long")
     return (
         sized.withColumn("__row", row)
-        .join(plan, same[0] & same[1] & same[2])
+        .join(plan.hint("merge"), same[0] & same[1] & same[2])
         .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
         .select(*docs.columns)
     )

@@ -67,6 +67,10 @@ def test_tables_that_grow_with_the_texts_are_not_broadcast(spark, docs):
     assert "Broadcast" not in _plan(components._hang(spark.createDataFrame([(1, 2), (2, 1)], "a long, b long"), larger_only=False))
 
 
+def test_plan_of_a_mix_is_not_broadcast(docs):
+    assert "SortMergeJoin" in _plan(mixing.repeat_documents(docs))
+
+
 def test_passages_match_a_search_of_all_windows(docs):
     rows = [r for r in docs.collect() if r.doc_id is not None]
     seen, wanted = {}, {}
