@@ -111,6 +111,12 @@ def test_page_files_round_trip(spark, small_dir, tmp_path):
         assert next(csv.reader(fh)) == ["entry"]
 
 
+def test_file_search_broadcasts_nothing(spark, small_dir):
+    assets, tags = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("asset_files", "image_tags"))
+    found = P.locate(assets.selectExpr("file_name AS wanted").distinct(), assets, tags)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_located_files_sheet(spark, small_dir, tmp_path):
     import csv
 
