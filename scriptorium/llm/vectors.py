@@ -1,15 +1,15 @@
 """Near-duplicate embeddings: every pair with a cosine of at least 0.95.
 
-Unit vectors with that cosine lie within a squared distance of 0.1. They are
-rotated at random, so that the distance spreads evenly, and split into four
-blocks. In one block at least, two such vectors are within a quarter of that
-distance. Each block is joined by range on its first coordinate, candidates
-within the block's share are verified on the whole vector, and a pair that
-several blocks find counts in the first of them.
+Distinct vectors are packed into parts of a few thousand, and each part meets
+itself and every later one. A part is stored once and read again for each
+meeting, so storage grows with the number of vectors, though the comparisons
+grow with its square. A task holds two parts at a time.
 
-A task gets the vectors of one range of one block. Ranges with many vectors
-are split into parts that meet pair by pair, so no task holds more than two
-parts. Tasks return a link count and one edge per vector, never the pairs.
+Unit vectors with that cosine lie within a squared distance of 0.1. They are
+rotated at random, which spreads a distance evenly, so a quarter of the
+coordinates rules out nearly all pairs that lie further apart. The others are
+verified on the whole vector in double precision. Meetings return a link count
+and one edge per vector, never the pairs.
 
 A vector that is null, zero, or holds null, NaN or infinity has no links, and
 vectors of different length don't link. Equal vectors are joined once. An
@@ -29,11 +29,10 @@ from pyspark.sql import functions as F
 from scriptorium.llm.components import connected_components
 from scriptorium.llm.steps import saved
 
-BLOCKS = 4
-SLACK = 1e-9
-#: Vectors that a range may hold before it is split.
-PART = 16_384
-ROWS_AT_ONCE = 512
+#: Vectors in a part, and rows of one part that are compared with the other at once.
+PART, ROWS_AT_ONCE = 8192, 512
+#: Above this share of candidates, whole vectors are compared at once and not pair by pair.
+MANY = 0.005
 
 
 @lru_cache(maxsize=8)
@@ -41,85 +40,94 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
 
 
-def _unit(vector: np.ndarray | None) -> bytes | None:
-    """The rotated vector of length one as 64-bit floats, or None if it has no direction."""
-    if vector is None or not len(vector):
-        return None
-    values = np.asarray(vector, np.float64)
-    largest = np.abs(values).max()
-    if not np.isfinite(largest) or largest == 0:
-        return None
-    values = values / largest
-    return (_rotation(len(values)) @ (values / np.linalg.norm(values))).tobytes()
-
-
-def _blocks(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors, min(BLOCKS, vectors.shape[1]), axis=1)
+def _directions(packed: bytes, kind: str, rows: int) -> np.ndarray:
+    """The rotated vectors of length one behind the packed values of a part."""
+    values = np.frombuffer(packed, kind).reshape(rows, -1).astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    return values @ _rotation(values.shape[1]).T
 
 
-def _budget(cosine: float, blocks: int) -> float:
-    return (2 - 2 * cosine) / blocks * (1 + SLACK)
-
-
-def _ranges(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
-    """Rows (node, size, block, cell, home): the ranges of each vector, its own and the next one if it reaches into that."""
+def _pack(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[pd.DataFrame]:
+    """One row for each part of the vectors that have a direction, all of one length."""
     for batch in batches:
-        for size, rows in batch.groupby(batch["vector"].str.len() // 8):
-            vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(-1, size)
-            blocks = _blocks(vectors)
-            reach = np.sqrt(_budget(cosine, len(blocks)))
-            for block, part in enumerate(blocks):
-                place = part[:, 0] / (2 * reach)
-                cell = np.floor(place).astype(np.int64)
-                over = np.floor(place + 0.5 + SLACK).astype(np.int64) > cell
-                for home, chosen, at in ((True, np.ones(len(cell), bool), cell), (False, over, cell + 1)):
-                    yield pd.DataFrame(
-                        {"node": rows["node"].to_numpy()[chosen], "size": size, "block": block, "cell": at[chosen], "home": home}
-                    ).assign(copies=rows["copies"].to_numpy()[chosen], vector=rows["vector"].to_numpy()[chosen])
-
-
-def _linked(a: np.ndarray, b: np.ndarray, block: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the pairs between ``a`` and ``b`` that reach ``cosine`` and are found in ``block`` first."""
-    budget = _budget(cosine, len(_blocks(a[:1])))
-    right = _blocks(b)[block].astype(np.float32)
-    lengths = (right**2).sum(axis=1)
+        known = batch[batch["embedding"].notna()]
+        for size, rows in known.groupby(known["embedding"].map(len)):
+            for start in range(0, len(rows) if size else 0, PART):
+                some = rows.iloc[start : start + PART]
+                values = np.stack(some["embedding"].to_list()).astype(kind)
+                good = np.isfinite(values).all(axis=1) & values.any(axis=1)
+                if good.any():
+                    columns = {c: [some[c][good].to_list()] for c in ("node", "first_id", "copies")}
+                    yield pd.DataFrame({"size": size, **columns, "vectors": [values[good].tobytes()]})
+
+
+def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs between ``a`` and ``b`` that reach ``cosine``."""
+    some = -(-a.shape[1] // 4)
+    # The product of these rows is minus half the squared distance over the first coordinates.
+    half_a, half_b = ((x[:, :some] ** 2).sum(axis=1, keepdims=True) / -2 for x in (a, b))
+    left = np.hstack([a[:, :some], half_a, np.ones_like(half_a)]).astype(np.float32)
+    right = np.hstack([b[:, :some], np.ones_like(half_b), half_b]).astype(np.float32).T
+    whole_a, whole_b = a.astype(np.float32), b.astype(np.float32).T
     for start in range(0, len(a), ROWS_AT_ONCE):
-        left = _blocks(a[start : start + ROWS_AT_ONCE])[block].astype(np.float32)
-        distance = (left**2).sum(axis=1)[:, None] + lengths - 2 * (left @ right.T)
-        rows, columns = np.nonzero(distance <= budget + 1e-5)
-        for at in range(0, len(rows), 1 << 16):
-            i, j = rows[at : at + (1 << 16)] + start, columns[at : at + (1 << 16)]
-            x, y = a[i], b[j]
-            near = np.stack([((p - q) ** 2).sum(axis=1) <= budget for p, q in zip(_blocks(x), _blocks(y))])
-            good = near[block] & ~near[:block].any(axis=0) & (np.einsum("ij,ij->i", x, y) >= cosine - 1e-15)
+        near = left[start : start + ROWS_AT_ONCE] @ right >= cosine - 1 - 1e-5
+        if np.count_nonzero(near) > MANY * near.size:
+            near = whole_a[start : start + ROWS_AT_ONCE] @ whole_b >= cosine - 1e-5
+        found = np.flatnonzero(near)
+        for at in range(0, len(found), 1 << 16):
+            i, j = np.divmod(found[at : at + (1 << 16)], len(b))
+            i += start
+            good = np.einsum("ij,ij->i", a[i], b[j]) >= cosine - 1e-15
             yield i[good], j[good]
 
 
-def _join_parts(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """(node, n_links, mate) from all pairs between the two parts of a range; ``mate`` connects what is linked."""
-    first, second = rows["first"].iloc[0], rows["second"].iloc[0]
-    rows = rows.reset_index(drop=True)
-    part, home = rows["part"].to_numpy(), rows["home"].to_numpy()
-    vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
-    copies, links, root = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64), np.arange(len(rows))
-    left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
-    for i, j in _linked(vectors[left], vectors[right], int(rows["block"].iloc[0]), cosine):
-        i, j = left[i], right[j]
-        wanted = (home[i] | home[j]) & ((i < j) if first == second else True)
-        i, j = i[wanted], j[wanted]
-        np.add.at(links, i, copies[j])
-        np.add.at(links, j, copies[i])
-        while True:
-            a, b = root[i], root[j]
-            apart = a != b
-            if not apart.any():
-                break
-            np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-            while (root != root[root]).any():
-                root = root[root]
-    found = links > 0
-    node = rows["node"].to_numpy()
-    return pd.DataFrame({"node": node[found], "n_links": links[found], "mate": node[root[found]]})
+def _meet(batches: Iterator[pd.DataFrame], kind: str, cosine: float) -> Iterator[pd.DataFrame]:
+    """(node, n_links, mate) from all pairs between two parts; ``mate`` connects what is linked."""
+    last, a = None, None
+    for batch in batches:
+        for pair in batch.itertuples(index=False):
+            if pair.size_a != pair.size_b:
+                continue
+            same = pair.part_a == pair.part_b
+            if pair.part_a != last:
+                last, a = pair.part_a, _directions(pair.vectors_a, kind, len(pair.node_a))
+            b = a if same else _directions(pair.vectors_b, kind, len(pair.node_b))
+            node, copies = (x if same else np.concatenate([x, y]) for x, y in ((pair.node_a, pair.node_b), (pair.copies_a, pair.copies_b)))
+            links, root = np.zeros(len(node), np.int64), np.arange(len(node))
+            for i, j in _linked(a, b, cosine):
+                i, j = (i[i < j], j[i < j]) if same else (i, j + len(a))
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                while True:
+                    x, y = root[i], root[j]
+                    apart = x != y
+                    if not apart.any():
+                        break
+                    np.minimum.at(root, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+                    while (root != root[root]).any():
+                        root = root[root]
+            found = links > 0
+            yield pd.DataFrame({"node": node[found], "n_links": links[found], "mate": node[root[found]]})
+
+
+def packed_parts(rows: DataFrame) -> tuple[DataFrame, str]:
+    """The distinct vectors of ``rows`` in parts, each vector in one of them, and the type of their values."""
+    kind = "<f4" if rows.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
+    vectors = rows.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    vectors = vectors.withColumn("node", F.xxhash64("embedding")).repartition(rows.count() // PART + 1)
+    id_type = rows.schema["vec_id"].dataType.simpleString()
+    schema = f"size int, node array<long>, first_id array<{id_type}>, copies array<long>, vectors binary"
+    parts = vectors.mapInPandas(lambda batches: _pack(batches, kind), schema)
+    return saved(parts.withColumn("part", F.monotonically_increasing_id()), "vector-parts"), kind
+
+
+def links_between(parts: DataFrame, kind: str, cosine: float) -> DataFrame:
+    """(node, n_links, mate) for each meeting of two parts in which a vector has links."""
+    columns = ("part", "size", "node", "copies", "vectors")
+    a, b = (parts.select(*[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    pairs = a.join(b.hint("shuffle_replicate_nl"), F.col("part_a") <= F.col("part_b"))
+    return pairs.mapInPandas(lambda batches: _meet(batches, kind, cosine), "node long, n_links long, mate long")
 
 
 def near_duplicates(rows: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -128,39 +136,18 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.95) -> DataFrame:
     ``component_id`` is the smallest id reachable over links, the row's own
     included; ``kept`` marks the rows that have it.
     """
-    @F.pandas_udf("binary")
-    def unit(vectors: pd.Series) -> pd.Series:
-        return vectors.map(_unit)
-
-    vectors = rows.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    vectors = vectors.select(F.xxhash64("embedding").alias("node"), "first_id", "copies", unit("embedding").alias("vector"))
-    vectors = saved(vectors.where("vector is not null"), "vectors")
-    schema = "node long, size int, block int, cell long, home boolean, copies long, vector binary"
-    ranges = saved(
-        vectors.select("node", "copies", "vector").mapInPandas(lambda batches: _ranges(batches, cosine), schema), "vector-ranges"
-    )
-    # Unit vectors fall into a handful of ranges per block, whatever their number.
-    key = ["size", "block", "cell"]
-    parts = ranges.groupBy(*key).agg(F.ceil(F.count("*") / PART).alias("parts"))
-    split = ranges.join(F.broadcast(parts), key).withColumn("part", F.pmod(F.xxhash64("node", "block"), "parts"))
-    met = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumns(
-        {"first": F.least("part", "other"), "second": F.greatest("part", "other")}
-    )
-    links = saved(
-        met.groupBy(*key, "first", "second").applyInPandas(
-            lambda group: _join_parts(group, cosine), "node long, n_links long, mate long"
-        ),
-        "vector-links",
-    )
+    parts, kind = packed_parts(rows)
+    links = saved(links_between(parts, kind, cosine), "vector-links")
     groups = connected_components(links.select("node", "mate"), "vectors")
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    labelled = vectors.drop("vector").join(groups, "node", "left").join(counts, "node", "left")
+    vectors = parts.select(F.inline(F.arrays_zip("node", "first_id", "copies")))
+    labelled = vectors.join(groups.hint("merge"), "node", "left").join(counts.hint("merge"), "node", "left")
     labelled = labelled.withColumn("root", F.coalesce("component", "node"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = labelled.join(smallest, "root").select(
+    known = labelled.join(smallest.hint("merge"), "root").select(
         "node", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
-    result = rows.select("vec_id", F.xxhash64("embedding").alias("node")).join(known, "node", "left")
+    result = rows.select("vec_id", F.xxhash64("embedding").alias("node")).join(known.hint("merge"), "node", "left")
     component = F.coalesce("component_id", "vec_id")
     return result.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

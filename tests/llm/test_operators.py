@@ -206,6 +206,15 @@ def test_vectors_match_all_pairs(spark):
     assert [found[i].kept for i in (120, 121, 122)] == [True] * 3
 
 
+def test_vectors_are_stored_once_and_meet_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PART", 10)
+    rows = spark.range(95).selectExpr("id AS vec_id", "array(cos(id), sin(id), 0.5D) AS embedding")
+    parts, kind = vectors.packed_parts(rows)
+    assert parts.count() >= 10
+    assert sorted(r.first_id for r in parts.selectExpr("explode(first_id) AS first_id").collect()) == list(range(95))
+    assert "Exchange" not in _plan(vectors.links_between(parts, kind, 0.95))
+
+
 def test_archive_round_trip_ignores_records_inside_payloads(spark, tmp_path):
     # The second payload imitates a record to mislead the reader.
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
