@@ -123,3 +123,44 @@ def test_a_store_is_listed_and_read_in_many_tasks(spark, tmp_path):
     tags = read_tiff_tags(listing)
     assert tags.select(F.spark_partition_id()).distinct().count() == 3
     assert tags.where("error like 'ValueError: not a TIFF file'").count() == 400
+
+
+def test_large_stores_are_read_in_larger_tasks():
+    from scriptorium.sources import images
+
+    assert [images._tasks(n, 200) for n in (0, 400, 350_000, 20_000_000)] == [1, 3, 100, 4001]
+
+
+def test_few_requests_read_a_header_and_long_tags_are_whole(tmp_path, monkeypatch):
+    import pandas as pd
+    from pyarrow import fs
+
+    from scriptorium.sources import images
+
+    reads = []
+
+    class Counted:
+        def __init__(self, file):
+            self.file, self.seek = file, file.seek
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            self.file.close()
+
+        def read(self, size):
+            reads.append(size)
+            return self.file.read(size)
+
+    class Store:
+        def open_input_file(self, path):
+            return Counted(fs.LocalFileSystem().open_input_file(path))
+
+    monkeypatch.setattr(images, "filesystem_of", lambda path: (Store(), path))
+    for size, requests in ((100, 1), (10_000, 2)):
+        path = tmp_path / f"{size}.tif"
+        path.write_bytes(_bigtiff(b"d" * size + b"\x00", b"", "<"))
+        reads.clear()
+        [tags] = images._read_tags([pd.DataFrame({"path": [str(path)]})])
+        assert (tags["description"][0], len(reads)) == ("d" * size, requests)
