@@ -93,6 +93,20 @@ def test_candidates_stay_few_as_paths_grow(spark):
         assert found.count() == 50
 
 
+def test_titles_are_derived_after_the_numbering(spark, small_dir, monkeypatch):
+    number, given = P.number_within_groups, []
+
+    def noted(files, *args):
+        given.append(files)
+        return number(files, *args)
+
+    monkeypatch.setattr(P, "number_within_groups", noted)
+    titles = {r.title for r in P.build_page_manifest(spark, small_dir).collect()}
+    assert given[0].columns == ["folder", "route", "file_name", "title", "source"]
+    derived = {t for t in titles if t.startswith("f. ")}
+    assert derived and not derived & {r.title for r in given[0].collect()}
+
+
 def test_page_files_round_trip(spark, small_dir, tmp_path):
     out = str(tmp_path / "run")
     got = {(r.folder, r.file_name): r.row_count for r in P.split_pages_by_folder(spark, small_dir, out).collect()}
