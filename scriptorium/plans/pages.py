locate_files: search by longer pieces of names and shuffle fewer of them

Symptom: Looking up file names shuffled about fifteen times the size of the tables it read.
Evidence: At 0.04 GB input, 590 MB were written and 497 MB read in shuffles, with 1901 JVM CPU and 42 GC seconds a GB. Two short names such as Thumbs.db made every piece of every path segment of their length travel (235 MB), and each longer name travelled twice with about seven hashes (166 MB).
Fix: Pieces are now nearly as long as the names that are looked up by them, so a name has two or three. Pieces that no wanted name can have are dropped before the shuffle, the index carries the path so segments need no second join, and only lines that can hold a title are grouped. The results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1641 -> 1352 s, shuffle 7.63 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.99 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1955 -> 1988 MB; at 6 GB of input CPU 7406 -> 6434 s, shuffle 49.32 -> 20.49 GB, spill 1.37 -> 1.45 GB, read 6.79 -> 6.31 GB, longest task 109 -> 105 s, peak JVM execution memory of a task 10603 -> 10603 MB; with hot keys, at 1 GB of input CPU 1415 -> 1319 s, shuffle 7.63 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.96 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1955 -> 1988 MB.

@@ -602,58 +602,87 @@ def image_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-#: Texts are indexed by substrings of this length, of which one in each row of so many neighbours is kept.
-GRAM, WINDOW = 8, 4
-#: Names of this length or more hold a whole row of neighbours.
-INDEXED = GRAM + WINDOW - 1
+#: Texts are indexed by some of their pieces: of so many neighbouring ones, that with the smallest hash.
+WINDOW = 4
+#: Names of this length or more are looked up by pieces of theirs, shorter ones as a whole.
+INDEXED = 11
+#: Pieces are told apart by so many remainders of their hashes before they are shuffled.
+REMAINDERS = 1024
 
 
-def _substrings(text: Column, size: int) -> Column:
+def _size(name: Column) -> Column:
+    """The shortest length that is looked up like a name: its own, or :data:`INDEXED` doubled as often as it fits."""
+    length = F.length(name)
+    doubled = F.pow(F.lit(2), F.length(F.bin(F.floor(length / INDEXED))) - 1)
+    return F.when(length < INDEXED, length).otherwise((INDEXED * doubled).cast("int"))
+
+
+def _substrings(text: Column, size: Column) -> Column:
     starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1))
     return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.substring(text, i, size))
 
 
-def _anchors(text: Column) -> Column:
-    """The smallest hash among each :data:`WINDOW` neighbouring substrings of a text.
+def _anchors(text: Column, size: Column) -> Column:
+    """The hashes by which names of a size (see :func:`_size`) are found in a text.
 
-    A text that contains a name has all anchors of that name, as it holds the same neighbours.
+    They are those of all pieces of a short size. Of a longer size, pieces are
+    just so long that each name holds :data:`WINDOW` neighbours, and the
+    smallest hash among each such row counts. A text that contains a name has
+    all anchors of that name, as it holds the same neighbours.
     """
     def smallest(hashes: Column) -> Column:
         rows = F.when(F.size(hashes) >= WINDOW, F.sequence(F.lit(0), F.size(hashes) - WINDOW))
-        return F.array_distinct(F.transform(rows, lambda i: F.least(*[F.get(hashes, i + k) for k in range(WINDOW)])))
+        least = F.transform(F.coalesce(rows, F.array().cast("array<int>")), lambda i: F.least(*[F.get(hashes, i + k) for k in range(WINDOW)]))
+        return F.array_distinct(F.when(size < INDEXED, hashes).otherwise(least))
 
     # As the item of a list, the hashes are computed once and not for each row of neighbours.
-    return F.transform(F.array(F.transform(_substrings(text, GRAM), lambda g: F.xxhash64(g))), smallest)[0]
+    length = F.when(size < INDEXED, size).otherwise(size - WINDOW + 1)
+    return F.transform(F.array(F.transform(_substrings(text, length), lambda g: F.xxhash64(g))), smallest)[0]
+
+
+def _wanted_anchors(names: DataFrame, text: Column) -> Column:
+    """The anchors of a text for the sizes that ``names`` have, without most of those that no name has.
+
+    Where few names have a size, few remainders of hashes occur, and they
+    rule out nearly all pieces. There are few sizes, so the list is short.
+    """
+    remainder = F.pmod("anchor", F.lit(REMAINDERS))
+    found = names.groupBy("size").agg(F.collect_set(remainder).alias("remainders")).collect()
+
+    def anchors(size: int, remainders: list[int]) -> Column:
+        every = _anchors(text, F.lit(size))
+        if len(remainders) == REMAINDERS:
+            return every
+        return F.filter(every, lambda a: F.pmod(a, F.lit(REMAINDERS)).isin(remainders))
+
+    return F.flatten(F.array(F.array().cast("array<bigint>"), *[anchors(*row) for row in found]))
 
 
 def candidates(wanted: DataFrame, texts: DataFrame, text: str) -> DataFrame:
-    """``(wanted, <text>)``: for each name of :data:`INDEXED` characters or more, the texts with its rarest anchor.
+    """``(wanted, path)``: for each name the paths of the texts with its rarest anchor.
 
     A name with an anchor that no text has lies in none of them, and gets no candidates.
     """
-    index = texts.select(text, F.explode(_anchors(F.col(text))).alias("anchor"))
-    known = index.groupBy("anchor").agg(F.count("*").alias("n"))
-    names = wanted.where(F.length("wanted") >= INDEXED).select("wanted", F.explode(_anchors(F.col("wanted"))).alias("anchor"))
+    names = wanted.where(F.length("wanted") > 0).select("wanted", _size(F.col("wanted")).alias("size"))
+    names = names.select("wanted", "size", F.explode(_anchors(F.col("wanted"), F.col("size"))).alias("anchor"))
+    index = texts.select("path", F.explode(_wanted_anchors(names, F.col(text))).alias("anchor"))
+    known = index.groupBy("anchor").agg(F.count("path").alias("n"))
     rarest = names.join(known.hint("merge"), "anchor", "left").groupBy("wanted").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "anchor")).alias("rarest")
     )
-    return rarest.where("rarest.n > 0").select("wanted", "rarest.anchor").join(index.hint("merge"), "anchor").select("wanted", text)
+    sought = rarest.where("rarest.n > 0").select("wanted", "rarest.anchor")
+    # The names are held while texts pass by: a short name can lie in very many texts, but its anchor is its own.
+    return index.join(sought.hint("merge"), "anchor").select("wanted", "path")
 
 
 def containing(wanted: DataFrame, texts: DataFrame, text: str) -> DataFrame:
-    """``(wanted, <text>)`` for every text that contains a wanted name, found without comparing all pairs.
+    """``(wanted, path)`` for every text that contains a wanted name, found without comparing all pairs.
 
-    The candidates of longer names are confirmed with ``contains``, so the
-    answer is exact. Shorter names are joined with the texts' substrings of
-    their own length. Every step is an equi-join or an aggregation.
+    ``texts`` has a column ``path`` whose values contain those of the column
+    ``text``. The candidates are confirmed with ``contains``, so each path
+    does hold the name. Every step is an equi-join or an aggregation.
     """
-    hits = candidates(wanted, texts, text).where(F.col(text).contains(F.col("wanted")))
-    shorter = wanted.where((F.length("wanted") > 0) & (F.length("wanted") < INDEXED))
-    # There are fewer than INDEXED such lengths, so this list is bounded.
-    for (size,) in shorter.select(F.length("wanted")).distinct().collect():
-        pieces = texts.select(text, F.explode(F.array_distinct(_substrings(F.col(text), size))).alias("wanted"))
-        hits = hits.unionByName(shorter.where(F.length("wanted") == size).join(pieces.hint("merge"), "wanted").select("wanted", text))
-    return hits
+    return candidates(wanted, texts, text).where(F.col("path").contains(F.col("wanted")))
 
 
 def smallest_containing_path(wanted: DataFrame, paths: DataFrame) -> DataFrame:
@@ -670,7 +699,7 @@ def smallest_containing_path(wanted: DataFrame, paths: DataFrame) -> DataFrame:
     )
     seg_min = segs.groupBy("seg").agg(F.min("path").alias("path"))
     plain = wanted.where(~F.col("wanted").contains("/"))
-    by_seg = containing(plain, seg_min.select("seg"), "seg").join(seg_min.hint("merge"), "seg").select("wanted", "path")
+    by_seg = containing(plain, seg_min, "seg")
     slashed = wanted.where(F.col("wanted").contains("/"))
     if slashed.limit(1).count() > 0:
         by_seg = by_seg.unionByName(containing(slashed, paths.select("path"), "path"))
@@ -693,7 +722,8 @@ def locate(wanted: DataFrame, assets: DataFrame, image_tags: DataFrame) -> DataF
     paths = assets.select("path").distinct()
     hits = smallest_containing_path(wanted, paths)
     first_id = assets.groupBy("path").agg(F.min("file_id").alias("file_id"))
-    tags = pivot_tags(image_tags).select("file_id", "title")
+    # Only the lines that can hold a title are grouped.
+    tags = pivot_tags(image_tags.where(F.col("line").contains("Title"))).select("file_id", "title")
     found = hits.join(first_id.hint("merge"), "path", "left").join(tags.hint("merge"), "file_id", "left")
     out = wanted.join(found.hint("merge"), "wanted", "left")
     hit = F.col("path").isNotNull()

@@ -93,6 +93,51 @@ def test_candidates_stay_few_as_paths_grow(spark):
         assert found.count() == 50
 
 
+def _shuffled_rows(df):
+    """The rows that all shuffles of a query write."""
+    def rows(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return rows(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return rows(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(rows(children.apply(i)) for i in range(children.size()))
+
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return rows(execution.executedPlan())
+
+
+def test_file_search_shuffles_few_rows_per_name(spark):
+    # Made-up file names, and one short name.
+    names = spark.range(3000).selectExpr("concat('sld_', substr(sha1(string(id)), 1, 16), '_1r.tif') AS wanted")
+    paths = names.selectExpr("concat('/m/', wanted) AS path").union(spark.createDataFrame([("/m/Thumbs.db",)], "path string"))
+    found = P.smallest_containing_path(names.union(spark.createDataFrame([("Thumbs.db",)], "wanted string")), paths)
+    assert _shuffled_rows(found) < 20 * 3000
+    assert found.count() == 3001
+
+
+def test_file_search_with_null_and_repeated_rows(spark):
+    # Made-up rows: names and paths that are null, empty or listed twice, and a file without tags.
+    wanted = spark.createDataFrame([(None,), ("",), ("a.tif",), ("a.tif",), ("page_0001_f_1r.tif",), ("xpage_0001_f_1r.tif",)], "wanted string")
+    assets = spark.createDataFrame(
+        [(3, None), (2, "/m/b/a.tif"), (1, "/m/b/a.tif"), (1, "/m/b/a.tif"), (5, "/m/c/page_0001_f_1r.tif"), (4, "")], "file_id long, path string"
+    )
+    tags = spark.createDataFrame(
+        [(1, "m", "a.tif", 1, "Title : old"), (1, "m", "a.tif", 2, " Title: new: one"), (1, "m", "a.tif", 3, "Subtitle: Title"), (2, "m", "a.tif", 1, "Title: no"), (5, "m", "p", 1, None)],
+        "file_id long, folder string, file_name string, line_no int, line string",
+    )
+    got = sorted((tuple(r) for r in P.locate(wanted, assets, tags).collect()), key=str)
+    hit = ("a.tif", True, "/m/b/a.tif", "new: one", "/m/b")
+    assert got == sorted([
+        (None, False, None, "File not found", "Folder not found"), ("", True, "", None, ""), hit, hit,
+        ("page_0001_f_1r.tif", True, "/m/c/page_0001_f_1r.tif", None, "/m/c"),
+        ("xpage_0001_f_1r.tif", False, "No match found for xpage_0001_f_1r.tif", "File not found", "Folder not found"),
+    ], key=str)
+
+
 def test_titles_are_derived_after_the_numbering(spark, small_dir, monkeypatch):
     number, given = P.number_within_groups, []
 
