@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +154,33 @@ def test_titles_are_derived_after_the_numbering(spark, small_dir, monkeypatch):
     assert derived and not derived & {r.title for r in given[0].collect()}
 
 
+def test_the_inventory_is_searched_once_for_page_files(spark, small_dir):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("deliveries", "asset_files", "image_tags")]
+    plan = P.page_counts(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan.*asset_files\.parquet", plan)) == 1
+
+
+def test_page_manifest_with_null_and_repeated_rows(spark):
+    # Made-up rows: a file and a tag line listed twice, files and lines without ids, null lines, tags of other files.
+    deliveries = spark.createDataFrame([("ara_1",), (" ara_1",), ("ara_2",), ("ara_3",), (None,)], "folder_name string")
+    assets = spark.createDataFrame(
+        [(i, f"/s/Masters/ara/{f}/{n}", n) for i, f, n in [
+            (1, "ara_1", "sld_a_b_f_1r.tif"), (1, "ara_1", "sld_a_b_f_1r.tif"), (2, "ara_1", "cover.tif"), (3, "ara_2", "p1.tif"),
+            (None, "ara_2", "p2.tif"), (4, "ara_4", "p3.tif"),
+        ]] + [(5, None, None)],
+        "file_id long, path string, file_name string",
+    )
+    lines = [(1, 1, "Title : Ar 1 1r"), (1, 2, "Source: Ar 1"), (1, 2, "Source: Ar 1"), (1, 3, None), (2, 1, "Title: old"), (2, 2, "Title: Cover"), (2, 3, "Source: Ar 1")]
+    lines += [(3, 1, "Title: x"), (3, 2, "Source: y"), (None, 1, "Title: x"), (None, 2, "Source: y"), (4, 1, "Title: x"), (4, 2, "Source: y")]
+    tags = spark.createDataFrame([(i, "f", "n", no, line) for i, no, line in lines], "file_id long, folder string, file_name string, line_no int, line string")
+    pages, errors = P.page_manifest(deliveries, assets, tags)
+    assert sorted(tuple(r) for r in pages.collect()) == [
+        ("ara_1", "cover.tif", "ara/ara_1/cover.tif", 2, "Cover", "", "non-paged", "Ar 1"),
+        ("ara_1", "sld_a_b_f_1r.tif", "ara/ara_1/sld_a_b_f_1r.tif", 1, "f. 1r", "Text", "", "Ar 1"),
+    ]
+    assert sorted(r.entry for r in errors.collect()) == ["ara_2", "ara_3"]
+
+
 def test_page_files_round_trip(spark, small_dir, tmp_path):
     out = str(tmp_path / "run")
     got = {(r.folder, r.file_name): r.row_count for r in P.split_pages_by_folder(spark, small_dir, out).collect()}
