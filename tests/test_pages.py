@@ -160,6 +160,11 @@ def test_the_inventory_is_searched_once_for_page_files(spark, small_dir):
     assert len(re.findall(r"FileScan.*asset_files\.parquet", plan)) == 1
 
 
+def test_numbered_pages_are_not_shuffled_again(spark, small_dir):
+    plan = P.build_page_manifest(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_page_manifest_with_null_and_repeated_rows(spark):
     # Made-up rows: a file and a tag line listed twice, files and lines without ids, null lines, tags of other files.
     deliveries = spark.createDataFrame([("ara_1",), (" ara_1",), ("ara_2",), ("ara_3",), (None,)], "folder_name string")
